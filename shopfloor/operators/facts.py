@@ -68,11 +68,7 @@ def load_production_records(
 
 
 # Values an omitted feed column takes: what its fact column defaults to.
-FEED_DEFAULTS = {
-    **{c: F.lit(0) for c in QUANTITY_COLUMNS},
-    "total_value": F.lit(0).cast(MONEY_VALUE),
-    "repeat_flag": F.lit(0),
-}
+FEED_DEFAULTS = {**{c: 0 for c in QUANTITY_COLUMNS}, "total_value": 0, "repeat_flag": 0}
 
 
 def apply_feed_defaults(df: DataFrame) -> DataFrame:
@@ -88,7 +84,7 @@ def apply_feed_defaults(df: DataFrame) -> DataFrame:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name in FEED_DEFAULTS:
-            cols.append(FEED_DEFAULTS[field.name].cast(field.dataType).alias(field.name))
+            cols.append(F.lit(FEED_DEFAULTS[field.name]).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -177,12 +177,19 @@ def department_name_resolution(feed: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition, batch-wise over Arrow."""
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def nfc(c: Column) -> Column:
+    """Unicode NFC composition, as a vectorised UDF over Arrow batches.
+
+    Spark has no built-in normalisation; this small helper is the only Python
+    on the path, and it sees one string column at a time.
+    """
+    return F.pandas_udf(_nfc_batch, "string")(c)
+
+
 def fold_name(c: Column) -> Column:
     """NFC, upper case, white-space runs made one space, ends trimmed."""
     return fold_spacing_upper(nfc(c))

@@ -1,3 +1,522 @@
-"""DuckDB SQL stating what some queries return, used to test them."""
+"""DuckDB SQL stating what the queries return, over the input tables registered
+as views under their names.  The tests run each statement in DuckDB and
+compare it with the Spark job of the same name.
 
-REFERENCE_SQL: dict[str, str] = {}
+Rates are rounded half away from zero with integer arithmetic, so DuckDB's
+double division cannot tip a value that lies exactly on a rounding boundary.
+"""
+
+from __future__ import annotations
+
+
+def _exact(n: str, d: str, k: int, scale: int = 100) -> str:
+    """round(scale * n / d, k) half away from zero, as a DOUBLE; n, d integers."""
+    p = 10**k
+    nn, dd = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
+    return (
+        f"CAST(sign({nn}) * sign({dd}) * ((2 * abs({nn}) * {scale} * {p} + abs({dd})) // (2 * abs({dd}))) AS DOUBLE) / {p}"
+    )
+
+
+def pct(n: str, d: str, k: int) -> str:
+    """100 * n / d rounded to k places; NULL when d = 0."""
+    return f"(CASE WHEN ({d}) = 0 THEN NULL ELSE {_exact(n, d, k)} END)"
+
+
+def pct_pos(n: str, d: str, k: int) -> str:
+    """100 * n / d rounded to k places when d > 0, else 0."""
+    return f"(CASE WHEN ({d}) > 0 THEN {_exact(n, d, k)} ELSE 0.0 END)"
+
+
+def money_ratio(v: str, d: str, k: int) -> str:
+    """money v / integer d rounded to k places; NULL when d = 0."""
+    cents = f"CAST(round(({v}) * 100) AS HUGEINT)"
+    return f"(CASE WHEN ({d}) = 0 THEN NULL ELSE {_exact(cents, f'({d}) * 100', k, 1)} END)"
+
+
+def money_ratio_pos(v: str, d: str, k: int) -> str:
+    cents = f"CAST(round(({v}) * 100) AS HUGEINT)"
+    return f"(CASE WHEN ({d}) > 0 THEN {_exact(cents, f'({d}) * 100', k, 1)} ELSE 0.0 END)"
+
+
+def pooled(r: str, p: str) -> str:
+    """100 * ΣR / Σ(P + R) to 2 places; NULL on a zero denominator."""
+    return pct(r, f"({p}) + ({r})", 2)
+
+
+DOC_DATE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+
+FACTS = f"""facts AS (
+  SELECT seq, arrived_at, doc_num,
+    CAST(try_strptime(substr(doc_date, 1, 10), '%Y-%m-%d') AS DATE) AS doc_date,
+    NULLIF(cust_code, '') AS cust_code, NULLIF(emp_code, '') AS emp_code,
+    NULLIF(item_code, '') AS item_code, NULLIF(machine_code, '') AS machine_code,
+    NULLIF(operation_code, '') AS operation_code,
+    department_name, designer, delivery_period,
+    COALESCE(press_qty, 0) AS press_qty, COALESCE(processed_qty, 0) AS processed_qty,
+    COALESCE(produced_qty, 0) AS produced_qty, COALESCE(rejected_qty, 0) AS rejected_qty,
+    COALESCE(today_manufactured_qty, 0) AS today_manufactured_qty,
+    COALESCE(total_qty, 0) AS total_qty, COALESCE(wo_qty, 0) AS wo_qty,
+    CAST(COALESCE(total_value, 0) AS DECIMAL(12,2)) AS total_value,
+    COALESCE(repeat_flag = 1, false) AS repeat_order
+  FROM raw_manufacturing_data
+  WHERE doc_num IS NOT NULL AND doc_num <> ''
+    AND regexp_matches(doc_date, '{DOC_DATE_RE}')
+    AND try_strptime(substr(doc_date, 1, 10), '%Y-%m-%d') IS NOT NULL
+),
+numbered AS (SELECT row_number() OVER (ORDER BY seq) AS record_id, * FROM facts)"""
+
+
+def _latest(key: str, attrs: list[str], out: list[str] | None = None) -> str:
+    out = out or attrs
+    sel = ", ".join(f"{a} AS {o}" for a, o in zip(attrs, out))
+    return (
+        f"SELECT {key}, {', '.join(out)} FROM (SELECT {key}, {sel}, "
+        f"row_number() OVER (PARTITION BY {key} ORDER BY seq DESC) AS rn FROM raw_manufacturing_data "
+        f"WHERE {key} IS NOT NULL AND {key} <> '') WHERE rn = 1"
+    )
+
+
+def _merged(name: str, key: str, attrs: list[str], out: list[str], master: str) -> str:
+    return (
+        f"feed_{name} AS ({_latest(key, attrs, out)}),\n"
+        f"{name} AS (SELECT * FROM feed_{name} UNION ALL "
+        f"SELECT {key}, {', '.join(out)} FROM {master} m WHERE NOT EXISTS "
+        f"(SELECT 1 FROM feed_{name} f WHERE f.{key} = m.{key}))"
+    )
+
+
+DIMS = ",\n".join(
+    [
+        _merged("customers", "cust_code", ["cust_name", "buyer"], ["cust_name", "buyer"], "customer_master"),
+        _merged("employees", "emp_code", ["emp_name"], ["emp_name"], "employee_master"),
+        _merged("items", "item_code", ["item_name"], ["item_name"], "item_master"),
+        _merged("machines", "machine_code", ["per_day_machine_cost"], ["per_day_cost"], "machine_master"),
+        _merged("operations", "operation_code", ["operation_name"], ["operation_name"], "operation_master"),
+    ]
+)
+
+WITH = f"WITH {FACTS},\n{DIMS}\n"
+
+P, R = "produced_qty", "rejected_qty"
+
+
+def _sum(c: str) -> str:
+    return f"CAST(SUM({c}) AS BIGINT)"
+
+
+def _money(c: str) -> str:
+    return f"CAST(SUM({c}) AS DECIMAL(22,2))"
+
+
+def _avg_rate(n: str, d: str, positive: bool = True) -> str:
+    cond = f"{d} > 0" if positive else f"{d} <> 0"
+    other = "0" if positive else "NULL"
+    return f"round(AVG(CASE WHEN {cond} THEN 100.0 * {n} / {d} ELSE {other} END), 8)"
+
+
+RECORD_COLUMNS = f"""n.record_id, n.doc_num, n.doc_date, c.cust_name, c.buyer, e.emp_name, i.item_name,
+  m.machine_code, m.per_day_cost AS machine_cost, o.operation_name, n.department_name, n.designer,
+  n.delivery_period, n.press_qty, n.processed_qty, n.produced_qty, n.rejected_qty,
+  n.today_manufactured_qty, n.total_qty, n.wo_qty, n.total_value, n.repeat_order"""
+
+RECORD_JOINS = """FROM numbered n
+  LEFT JOIN customers c ON n.cust_code = c.cust_code
+  LEFT JOIN employees e ON n.emp_code = e.emp_code
+  LEFT JOIN items i ON n.item_code = i.item_code
+  LEFT JOIN machines m ON n.machine_code = m.machine_code
+  LEFT JOIN operations o ON n.operation_code = o.operation_code"""
+
+MANUFACTURING_DASHBOARD_NULLABLE = f"""{WITH}
+SELECT {RECORD_COLUMNS},
+  {pct('n.rejected_qty', 'n.produced_qty', 4)} AS rejection_rate_percent,
+  {pct('n.produced_qty', 'n.wo_qty', 4)} AS production_efficiency_percent,
+  {money_ratio('n.total_value', 'n.total_qty', 6)} AS value_per_unit,
+  CAST(year(n.doc_date) AS INTEGER) AS production_year, CAST(month(n.doc_date) AS INTEGER) AS production_month,
+  dayname(n.doc_date) AS production_day_name
+{RECORD_JOINS}"""
+
+MANUFACTURING_DASHBOARD = f"""{WITH}
+SELECT {RECORD_COLUMNS},
+  {pct_pos('n.rejected_qty', 'n.produced_qty', 4)} AS rejection_rate_percent,
+  {pct_pos('n.produced_qty', 'n.wo_qty', 4)} AS production_efficiency_percent,
+  {money_ratio_pos('n.total_value', 'n.total_qty', 6)} AS value_per_unit,
+  CAST(year(n.doc_date) AS INTEGER) AS production_year, CAST(month(n.doc_date) AS INTEGER) AS production_month,
+  monthname(n.doc_date) AS production_month_name, dayname(n.doc_date) AS production_day_name
+{RECORD_JOINS}"""
+
+QUALITY_METRICS = f"""{WITH}
+SELECT c.cust_name, i.item_name, o.operation_name, f.department_name,
+  {_sum('f.produced_qty')} AS total_produced, {_sum('f.rejected_qty')} AS total_rejected,
+  {_avg_rate('f.rejected_qty', 'f.produced_qty', positive=False)} AS avg_rejection_rate,
+  COUNT(*) AS total_orders
+FROM facts f
+  LEFT JOIN customers c ON f.cust_code = c.cust_code
+  LEFT JOIN items i ON f.item_code = i.item_code
+  LEFT JOIN operations o ON f.operation_code = o.operation_code
+GROUP BY ALL"""
+
+PRODUCTION_SUMMARY = f"""{WITH}
+SELECT f.doc_date AS production_date, f.department_name, e.emp_name,
+  {_sum('f.produced_qty')} AS daily_production, {_sum('f.rejected_qty')} AS daily_rejections,
+  {_money('f.total_value')} AS daily_value, COUNT(DISTINCT f.item_code) AS unique_items_produced
+FROM facts f LEFT JOIN employees e ON f.emp_code = e.emp_code
+GROUP BY ALL"""
+
+MACHINE_UTILIZATION = f"""{WITH}
+SELECT m.machine_code, m.per_day_cost, o.operation_name,
+  COUNT(*) AS total_operations, {_sum('f.produced_qty')} AS total_units_produced,
+  {_money('f.total_value')} AS total_value_generated,
+  {pct('SUM(f.produced_qty)', 'COUNT(*) * 100', 4)} AS avg_units_per_operation
+FROM facts f
+  LEFT JOIN machines m ON f.machine_code = m.machine_code
+  LEFT JOIN operations o ON f.operation_code = o.operation_code
+GROUP BY ALL"""
+
+MANUFACTURING_KPIS = f"""WITH {FACTS}
+SELECT COUNT(*) AS total_orders, COUNT(DISTINCT cust_code) AS unique_customers,
+  COUNT(DISTINCT item_code) AS unique_items, COUNT(DISTINCT emp_code) AS active_employees,
+  {_sum(P)} AS total_production, {_sum(R)} AS total_rejections, {_money('total_value')} AS total_revenue,
+  {_avg_rate(R, P)} AS avg_rejection_rate, {_avg_rate(P, 'wo_qty')} AS avg_efficiency
+FROM facts"""
+
+DAILY_DEPARTMENT_SUMMARY = f"""WITH {FACTS}
+SELECT doc_date AS production_date, department_name, COUNT(*) AS orders_processed,
+  {_sum(P)} AS daily_production, {_sum(R)} AS daily_rejections, {_money('total_value')} AS daily_revenue,
+  COUNT(DISTINCT emp_code) AS employees_active
+FROM facts GROUP BY ALL ORDER BY production_date DESC"""
+
+CUSTOMER_ANALYSIS = f"""{WITH}
+SELECT c.cust_name, c.buyer, COUNT(*) AS total_orders, {_money('f.total_value')} AS total_revenue,
+  {_sum('f.produced_qty')} AS total_units,
+  round(AVG(CASE WHEN f.produced_qty > 0 THEN 100.0 * f.rejected_qty / f.produced_qty ELSE 0 END), 8) AS avg_rejection_rate,
+  MAX(f.doc_date) AS last_order_date, COUNT(DISTINCT f.item_code) AS unique_items_ordered
+FROM customers c LEFT JOIN facts f ON c.cust_code = f.cust_code
+GROUP BY c.cust_code, c.cust_name, c.buyer
+ORDER BY total_revenue DESC NULLS LAST"""
+
+CUSTOMER_SUMMARY = f"""WITH {FACTS}
+SELECT cust_code, COUNT(*) AS total_orders, {_sum(P)} AS total_production, {_sum(R)} AS total_rejected,
+  {_money('total_value')} AS total_business_value, {money_ratio('SUM(total_value)', 'COUNT(*)', 6)} AS avg_order_value
+FROM facts GROUP BY cust_code"""
+
+DAILY_PRODUCTION_SUMMARY = f"""WITH {FACTS}
+SELECT doc_date AS production_date, cust_code, department_name, COUNT(*) AS total_records,
+  {_sum(P)} AS total_produced, {_sum(R)} AS total_rejected, {_sum('today_manufactured_qty')} AS daily_manufactured,
+  {_money('total_value')} AS total_value, {money_ratio('SUM(total_value)', 'COUNT(*)', 6)} AS avg_value
+FROM facts GROUP BY ALL"""
+
+MONTHLY_PRODUCTION_TRENDS = f"""WITH {FACTS}
+SELECT CAST(year(doc_date) AS INTEGER) AS year, CAST(month(doc_date) AS INTEGER) AS month,
+  monthname(doc_date) AS month_name, COUNT(*) AS total_operations,
+  {_sum(P)} AS total_produced, {_sum(R)} AS total_rejected, {_money('total_value')} AS monthly_revenue,
+  {money_ratio('SUM(total_value)', 'COUNT(*)', 2)} AS avg_order_value
+FROM facts GROUP BY ALL ORDER BY year, month"""
+
+
+def _scorecard(where: str) -> str:
+    return f"""WITH {FACTS}
+SELECT department_name, COUNT(*) AS total_operations, COUNT(DISTINCT cust_code) AS unique_customers,
+  COUNT(DISTINCT emp_code) AS unique_employees, {_sum(P)} AS total_produced, {_sum(R)} AS total_rejected,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent,
+  {_money('total_value')} AS department_revenue
+FROM facts WHERE department_name IS NOT NULL {where} GROUP BY department_name"""
+
+
+DEPARTMENT_PERFORMANCE = _scorecard("")
+
+SLICED_DEPARTMENT_PERFORMANCE = _scorecard(
+    "AND doc_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' "
+    "AND item_code IN (SELECT watch_code FROM quality_watch_list WHERE code_kind = 'item')"
+)
+
+QUALITY_ANALYSIS = f"""WITH {FACTS}
+SELECT doc_date, cust_code, department_name, machine_code, operation_code, produced_qty, rejected_qty,
+  {pct_pos('rejected_qty', 'CAST(produced_qty AS BIGINT) + rejected_qty', 2)} AS rejection_rate_percent,
+  total_value,
+  CASE WHEN rejected_qty = 0 THEN 'Perfect'
+    WHEN CAST(produced_qty AS BIGINT) + rejected_qty <> 0 AND 20 * CAST(rejected_qty AS HUGEINT) * sign(CAST(produced_qty AS BIGINT) + rejected_qty) <= abs(CAST(produced_qty AS HUGEINT) + rejected_qty) THEN 'Excellent'
+    WHEN CAST(produced_qty AS BIGINT) + rejected_qty <> 0 AND 10 * CAST(rejected_qty AS HUGEINT) * sign(CAST(produced_qty AS BIGINT) + rejected_qty) <= abs(CAST(produced_qty AS HUGEINT) + rejected_qty) THEN 'Good'
+    WHEN CAST(produced_qty AS BIGINT) + rejected_qty <> 0 AND 5 * CAST(rejected_qty AS HUGEINT) * sign(CAST(produced_qty AS BIGINT) + rejected_qty) <= abs(CAST(produced_qty AS HUGEINT) + rejected_qty) THEN 'Needs Improvement'
+    ELSE 'Critical' END AS quality_grade
+FROM facts WHERE produced_qty > 0 OR rejected_qty > 0"""
+
+QUANTITY_KPIS = f"""WITH {FACTS}
+SELECT {_sum('today_manufactured_qty')} AS manufactured_qty, {_sum('processed_qty')} AS processed_qty,
+  {_sum(R)} AS rejected_qty,
+  CAST(SUM(greatest(CAST(processed_qty AS BIGINT) - produced_qty - rejected_qty, 0)) AS BIGINT) AS wastage_qty
+FROM facts"""
+
+
+def _rejections_by(code: str, dim: str, attr: str) -> str:
+    return f"""{WITH}
+SELECT f.{code}, d.{attr}, COUNT(*) AS n_records, {_sum('f.produced_qty')} AS total_produced,
+  {_sum('f.rejected_qty')} AS total_rejected,
+  {pooled('SUM(f.rejected_qty)', 'SUM(f.produced_qty)')} AS rejection_rate_percent,
+  {_avg_rate('f.produced_qty', 'f.wo_qty')} AS avg_efficiency
+FROM facts f LEFT JOIN {dim} d ON f.{code} = d.{code}
+GROUP BY f.{code}, d.{attr}"""
+
+
+REJECTIONS_BY_EMPLOYEE = _rejections_by("emp_code", "employees", "emp_name")
+REJECTIONS_BY_MACHINE = _rejections_by("machine_code", "machines", "per_day_cost")
+REJECTIONS_BY_PRODUCT = _rejections_by("item_code", "items", "item_name")
+
+TOP_REJECTION_SOURCES = f"""WITH {FACTS},
+src AS (
+  SELECT 'employee' AS source_kind, emp_code AS code, {_sum(R)} AS total_rejected, {_sum(P)} AS total_produced
+  FROM facts WHERE emp_code IS NOT NULL GROUP BY emp_code
+  UNION ALL
+  SELECT 'machine', machine_code, {_sum(R)}, {_sum(P)} FROM facts WHERE machine_code IS NOT NULL GROUP BY machine_code),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY source_kind ORDER BY total_rejected DESC, code) AS INTEGER) AS rank FROM src)
+SELECT source_kind, rank, code, total_rejected, total_produced,
+  {pooled('total_rejected', 'total_produced')} AS rejection_rate_percent
+FROM ranked WHERE rank <= 10"""
+
+QUARTERLY_PRODUCTION = f"""WITH {FACTS}
+SELECT CAST(year(doc_date) AS INTEGER) AS year, CAST(quarter(doc_date) AS INTEGER) AS quarter, COUNT(*) AS n_records,
+  {_sum('today_manufactured_qty')} AS manufactured_qty, {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent
+FROM facts GROUP BY ALL"""
+
+MANUFACTURED_VS_REJECTED = f"""WITH {FACTS}
+SELECT 'day' AS grain, doc_date AS period_start, {_sum('today_manufactured_qty')} AS manufactured_qty, {_sum(R)} AS rejected_qty FROM facts GROUP BY ALL
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', doc_date) AS DATE), {_sum('today_manufactured_qty')}, {_sum(R)} FROM facts GROUP BY ALL
+UNION ALL
+SELECT 'quarter', CAST(date_trunc('quarter', doc_date) AS DATE), {_sum('today_manufactured_qty')}, {_sum(R)} FROM facts GROUP BY ALL"""
+
+PRODUCTION_COMPARISON = f"""WITH {FACTS},
+q AS (SELECT department_name, CAST(year(doc_date) AS INTEGER) AS year, CAST(quarter(doc_date) AS INTEGER) AS quarter,
+  {_sum(P)} AS produced_qty FROM facts GROUP BY ALL)
+SELECT a.department_name, a.year, a.quarter, a.produced_qty, b.produced_qty AS prev_produced_qty,
+  a.produced_qty - b.produced_qty AS change_qty,
+  {pct('a.produced_qty - b.produced_qty', 'b.produced_qty', 2)} AS change_percent
+FROM q a LEFT JOIN q b ON a.department_name IS NOT DISTINCT FROM b.department_name
+  AND a.year * 4 + a.quarter = b.year * 4 + b.quarter + 1"""
+
+PRODUCTION_FUNNEL = f"""WITH {FACTS},
+t AS (SELECT {_sum('wo_qty')} AS o, {_sum('press_qty')} AS pr, {_sum('processed_qty')} AS pc, {_sum(P)} AS pd FROM facts)
+SELECT 1 AS stage_order, 'ordered' AS stage, o AS total_qty, {pct('o', 'o', 2)} AS percent_of_ordered FROM t
+UNION ALL SELECT 2, 'pressed', pr, {pct('pr', 'o', 2)} FROM t
+UNION ALL SELECT 3, 'processed', pc, {pct('pc', 'o', 2)} FROM t
+UNION ALL SELECT 4, 'produced', pd, {pct('pd', 'o', 2)} FROM t"""
+
+REJECTION_SHARE = f"""WITH {FACTS},
+g AS (SELECT department_name, {_sum(R)} AS rejected_qty FROM facts GROUP BY department_name)
+SELECT department_name, rejected_qty, {pct('rejected_qty', '(SELECT SUM(rejected_qty) FROM g)', 4)} AS share_percent FROM g"""
+
+WATCH_LIST_MONITOR = f"""WITH {FACTS},
+hits AS (
+  SELECT w.watch_code, w.code_kind, f.* FROM quality_watch_list w JOIN facts f
+    ON (w.code_kind = 'machine' AND f.machine_code = w.watch_code) OR (w.code_kind = 'item' AND f.item_code = w.watch_code))
+SELECT watch_code, code_kind, CAST(year(doc_date) AS INTEGER) AS year, CAST(quarter(doc_date) AS INTEGER) AS quarter,
+  COUNT(*) AS n_records, {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent
+FROM hits GROUP BY ALL"""
+
+MACHINE_COST_PER_UNIT = f"""{WITH},
+g AS (SELECT machine_code, CAST(date_trunc('month', doc_date) AS DATE) AS month_start,
+  COUNT(DISTINCT doc_date) AS active_days, {_sum(P)} AS produced_qty FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL)
+SELECT g.machine_code, g.month_start, g.active_days, g.produced_qty, m.per_day_cost,
+  CAST(m.per_day_cost * g.active_days AS DECIMAL(20,2)) AS machine_cost,
+  CASE WHEN m.per_day_cost IS NOT NULL AND g.produced_qty > 0
+    THEN {_exact('round(m.per_day_cost * 100) * g.active_days', 'g.produced_qty * 100', 6, 1)} END AS cost_per_unit
+FROM g LEFT JOIN machines m ON g.machine_code = m.machine_code"""
+
+EMPLOYEE_QUARTERLY_RANKING = f"""WITH {FACTS},
+g AS (SELECT CAST(year(doc_date) AS INTEGER) AS year, CAST(quarter(doc_date) AS INTEGER) AS quarter, department_name, emp_code,
+  {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty
+  FROM facts WHERE emp_code IS NOT NULL AND department_name IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY year, quarter, department_name ORDER BY produced_qty DESC) AS INTEGER) AS rank FROM g"""
+
+DOCUMENT_SUMMARY = f"""WITH {FACTS}
+SELECT doc_num, COUNT(*) AS n_lines, MIN(doc_date) AS first_date, MAX(doc_date) AS last_date,
+  COUNT(DISTINCT cust_code) AS n_customers, {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {_money('total_value')} AS total_value, bool_or(repeat_order) AS any_repeat
+FROM facts GROUP BY doc_num"""
+
+REPEAT_ORDER_ANALYSIS = f"""WITH {FACTS}
+SELECT CAST(year(doc_date) AS INTEGER) AS year, CAST(quarter(doc_date) AS INTEGER) AS quarter, repeat_order,
+  COUNT(*) AS n_records, COUNT(DISTINCT cust_code) AS n_customers, {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent, {_money('total_value')} AS revenue
+FROM facts GROUP BY ALL"""
+
+DELIVERY_PERIOD_ANALYSIS = f"""WITH {FACTS}
+SELECT delivery_period, COUNT(*) AS n_records, COUNT(DISTINCT doc_num) AS n_documents,
+  {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent, {_money('total_value')} AS revenue
+FROM facts GROUP BY delivery_period"""
+
+DESIGNER_QUALITY = f"""WITH {FACTS}
+SELECT designer, COUNT(*) AS n_records, COUNT(DISTINCT item_code) AS n_items, {_sum(P)} AS produced_qty,
+  {_sum(R)} AS rejected_qty, {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent
+FROM facts GROUP BY designer"""
+
+WASTAGE_BY_DEPARTMENT_MONTH = f"""WITH {FACTS},
+g AS (SELECT department_name, CAST(date_trunc('month', doc_date) AS DATE) AS month_start,
+  {_sum('processed_qty')} AS processed_qty,
+  CAST(SUM(greatest(CAST(processed_qty AS BIGINT) - produced_qty - rejected_qty, 0)) AS BIGINT) AS wastage_qty
+  FROM facts GROUP BY ALL)
+SELECT *, CASE WHEN processed_qty > 0 THEN {pct('wastage_qty', 'processed_qty', 2)} END AS wastage_percent FROM g"""
+
+ROLLING_REJECTION_RATE = f"""WITH {FACTS},
+d AS (SELECT department_name, doc_date AS production_date, SUM(produced_qty) AS p, SUM(rejected_qty) AS r
+  FROM facts WHERE department_name IS NOT NULL GROUP BY ALL),
+w AS (SELECT a.department_name, a.production_date, CAST(SUM(b.p) AS BIGINT) AS produced_7d, CAST(SUM(b.r) AS BIGINT) AS rejected_7d
+  FROM d a JOIN d b ON a.department_name = b.department_name
+    AND b.production_date BETWEEN a.production_date - INTERVAL 6 DAY AND a.production_date
+  GROUP BY ALL)
+SELECT *, {pooled('rejected_7d', 'produced_7d')} AS rate_7d_percent FROM w"""
+
+CUMULATIVE_PRODUCTION_YTD = f"""WITH {FACTS},
+m AS (SELECT department_name, CAST(date_trunc('month', doc_date) AS DATE) AS month_start, {_sum(P)} AS produced_qty
+  FROM facts GROUP BY ALL)
+SELECT *, CAST(SUM(produced_qty) OVER (PARTITION BY department_name, year(month_start) ORDER BY month_start) AS BIGINT) AS ytd_produced_qty FROM m"""
+
+EMPLOYEE_MACHINE_REJECTIONS = f"""WITH {FACTS}
+SELECT emp_code, machine_code, COUNT(*) AS n_records, {_sum(P)} AS produced_qty, {_sum(R)} AS rejected_qty,
+  {pooled('SUM(rejected_qty)', 'SUM(produced_qty)')} AS rejection_rate_percent
+FROM facts WHERE emp_code IS NOT NULL AND machine_code IS NOT NULL GROUP BY ALL"""
+
+LATE_ARRIVALS_BY_MONTH = f"""WITH {FACTS},
+l AS (SELECT doc_date, CAST(CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) - doc_date AS INTEGER) AS days_late FROM facts)
+SELECT CAST(date_trunc('month', doc_date) AS DATE) AS month_start, COUNT(*) AS n_facts,
+  COUNT(*) FILTER (WHERE days_late > 7) AS n_late, CAST(MAX(days_late) AS INTEGER) AS max_days_late
+FROM l GROUP BY ALL"""
+
+CHECK_TYPES_LIMITS = {
+    "doc_num": 50, "cust_code": 20, "cust_name": 100, "buyer": 100, "emp_code": 20, "emp_name": 100,
+    "item_code": 50, "item_name": 200, "machine_code": 50, "operation_code": 50, "operation_name": 100,
+    "department_name": 100, "designer": 100, "delivery_period": 50,
+}
+
+CHECK_TYPES = (
+    "WITH o AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'too_long' AS rule, '{c}' AS column_name, {c} AS value FROM raw_manufacturing_data WHERE length({c}) > {n}"
+        for c, n in CHECK_TYPES_LIMITS.items()
+    )
+    + f"""
+UNION ALL
+SELECT 'bad_date', 'doc_date', doc_date FROM raw_manufacturing_data
+WHERE doc_date <> '' AND NOT (regexp_matches(doc_date, '{DOC_DATE_RE}')
+  AND try_strptime(substr(doc_date, 1, 10), '%Y-%m-%d') IS NOT NULL))
+SELECT 'raw_manufacturing_data' AS table_name, rule, column_name, value, COUNT(*) AS n_rows FROM o GROUP BY ALL"""
+)
+
+CHECK_FOREIGN_KEYS = f"""WITH {FACTS}
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'production_records' AS table_name, 'foreign_key' AS rule, '{c}' AS column_name, {c} AS value, COUNT(*) AS n_rows "
+    f"FROM facts WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {m}) GROUP BY {c}"
+    for c, m in [("cust_code", "customer_master"), ("emp_code", "employee_master"), ("item_code", "item_master"),
+                 ("machine_code", "machine_master"), ("operation_code", "operation_master")]
+)
+
+DIMENSION_CONFLICTS = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dimension, code, COUNT(*) AS n_versions, CAST(SUM(n) AS BIGINT) AS n_rows, MAX(s) AS winner_seq FROM (
+  SELECT {k} AS code, COUNT(*) AS n, MAX(seq) AS s FROM raw_manufacturing_data WHERE {k} IS NOT NULL AND {k} <> ''
+  GROUP BY {k}, {a}) GROUP BY code HAVING COUNT(*) > 1"""
+    for t, k, a in [("customers", "cust_code", "cust_name, buyer"), ("employees", "emp_code", "emp_name"),
+                    ("items", "item_code", "item_name"), ("machines", "machine_code", "per_day_machine_cost"),
+                    ("operations", "operation_code", "operation_name")]
+)
+
+DUPLICATE_FEED_LINES = """SELECT MIN(seq) AS first_seq, MAX(seq) AS last_seq, COUNT(*) AS n_rows, doc_num
+FROM raw_manufacturing_data
+GROUP BY doc_num, doc_date, cust_code, cust_name, buyer, emp_code, emp_name, item_code, item_name, machine_code,
+  per_day_machine_cost, operation_code, operation_name, department_name, designer, delivery_period, press_qty,
+  processed_qty, produced_qty, rejected_qty, today_manufactured_qty, total_qty, wo_qty, total_value, repeat_flag
+HAVING COUNT(*) > 1"""
+
+QUARANTINE_FEED_ROWS = f"""SELECT seq, 'missing_doc_num' AS reason, 'doc_num' AS column_name, doc_num AS value
+  FROM raw_manufacturing_data WHERE doc_num IS NULL OR doc_num = ''
+UNION ALL SELECT seq, 'missing_doc_date', 'doc_date', doc_date FROM raw_manufacturing_data WHERE doc_date IS NULL OR doc_date = ''
+UNION ALL SELECT seq, 'bad_doc_date', 'doc_date', doc_date FROM raw_manufacturing_data
+  WHERE doc_date <> '' AND NOT (regexp_matches(doc_date, '{DOC_DATE_RE}')
+    AND try_strptime(substr(doc_date, 1, 10), '%Y-%m-%d') IS NOT NULL)
+""" + "".join(
+    f"UNION ALL SELECT seq, 'empty_code', '{c}', {c} FROM raw_manufacturing_data WHERE {c} = ''\n"
+    for c in ["cust_code", "emp_code", "item_code", "machine_code", "operation_code"]
+)
+
+LOAD_DIMENSIONS = {
+    "load_customers": _latest("cust_code", ["cust_name", "buyer"]),
+    "load_employees": _latest("emp_code", ["emp_name"]),
+    "load_items": _latest("item_code", ["item_name"]),
+    "load_machines": _latest("machine_code", ["per_day_machine_cost"], ["per_day_cost"]),
+    "load_operations": _latest("operation_code", ["operation_name"]),
+}
+
+
+def _upsert(key: str, attrs: list[str], out: list[str], master: str) -> str:
+    cols = ", ".join(out)
+    return f"""WITH f AS ({_latest(key, attrs, out)})
+SELECT f.{key}, {', '.join('f.' + c for c in out)}, CASE WHEN m.{key} IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM f LEFT JOIN {master} m ON f.{key} = m.{key}
+UNION ALL
+SELECT {key}, {cols}, 'kept' FROM {master} m WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.{key} = m.{key})"""
+
+
+UPSERTS = {
+    "upsert_customer_master": _upsert("cust_code", ["cust_name", "buyer"], ["cust_name", "buyer"], "customer_master"),
+    "upsert_employee_master": _upsert("emp_code", ["emp_name"], ["emp_name"], "employee_master"),
+    "upsert_item_master": _upsert("item_code", ["item_name"], ["item_name"], "item_master"),
+    "upsert_machine_master": _upsert("machine_code", ["per_day_machine_cost"], ["per_day_cost"], "machine_master"),
+    "upsert_operation_master": _upsert("operation_code", ["operation_name"], ["operation_name"], "operation_master"),
+}
+
+LOAD_DEPARTMENTS = """WITH n AS (SELECT DISTINCT department_name FROM raw_manufacturing_data
+  WHERE department_name IS NOT NULL AND department_name <> ''
+  AND department_name NOT IN (SELECT department_name FROM department_master))
+SELECT CAST(department_id AS BIGINT) AS department_id, department_name FROM department_master
+UNION ALL
+SELECT (SELECT MAX(department_id) FROM department_master) + row_number() OVER (ORDER BY department_name),
+  department_name FROM n"""
+
+REFERENCE_SQL: dict[str, str] = {
+    **LOAD_DIMENSIONS,
+    **UPSERTS,
+    "load_departments": LOAD_DEPARTMENTS,
+    "manufacturing_dashboard_nullable": MANUFACTURING_DASHBOARD_NULLABLE,
+    "manufacturing_dashboard": MANUFACTURING_DASHBOARD,
+    "quality_metrics": QUALITY_METRICS,
+    "production_summary": PRODUCTION_SUMMARY,
+    "machine_utilization": MACHINE_UTILIZATION,
+    "manufacturing_kpis": MANUFACTURING_KPIS,
+    "daily_department_summary": DAILY_DEPARTMENT_SUMMARY,
+    "customer_analysis": CUSTOMER_ANALYSIS,
+    "customer_summary": CUSTOMER_SUMMARY,
+    "daily_production_summary": DAILY_PRODUCTION_SUMMARY,
+    "monthly_production_trends": MONTHLY_PRODUCTION_TRENDS,
+    "department_performance": DEPARTMENT_PERFORMANCE,
+    "sliced_department_performance": SLICED_DEPARTMENT_PERFORMANCE,
+    "quality_analysis": QUALITY_ANALYSIS,
+    "quantity_kpis": QUANTITY_KPIS,
+    "rejections_by_employee": REJECTIONS_BY_EMPLOYEE,
+    "rejections_by_machine": REJECTIONS_BY_MACHINE,
+    "rejections_by_product": REJECTIONS_BY_PRODUCT,
+    "top_rejection_sources": TOP_REJECTION_SOURCES,
+    "quarterly_production": QUARTERLY_PRODUCTION,
+    "manufactured_vs_rejected": MANUFACTURED_VS_REJECTED,
+    "production_comparison": PRODUCTION_COMPARISON,
+    "production_funnel": PRODUCTION_FUNNEL,
+    "rejection_share": REJECTION_SHARE,
+    "watch_list_monitor": WATCH_LIST_MONITOR,
+    "machine_cost_per_unit": MACHINE_COST_PER_UNIT,
+    "employee_quarterly_ranking": EMPLOYEE_QUARTERLY_RANKING,
+    "document_summary": DOCUMENT_SUMMARY,
+    "repeat_order_analysis": REPEAT_ORDER_ANALYSIS,
+    "delivery_period_analysis": DELIVERY_PERIOD_ANALYSIS,
+    "designer_quality": DESIGNER_QUALITY,
+    "wastage_by_department_month": WASTAGE_BY_DEPARTMENT_MONTH,
+    "rolling_rejection_rate": ROLLING_REJECTION_RATE,
+    "cumulative_production_ytd": CUMULATIVE_PRODUCTION_YTD,
+    "employee_machine_rejections": EMPLOYEE_MACHINE_REJECTIONS,
+    "late_arrivals_by_month": LATE_ARRIVALS_BY_MONTH,
+    "check_types": CHECK_TYPES,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "dimension_conflicts": DIMENSION_CONFLICTS,
+    "duplicate_feed_lines": DUPLICATE_FEED_LINES,
+    "quarantine_feed_rows": QUARANTINE_FEED_ROWS,
+}
