@@ -26,13 +26,15 @@ def assign_ids(
     start: int = 1,
     *,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     ``order_by`` must be unique and non-NULL (a sequence number or a key).
-    Ties would still get distinct ids but in an unspecified order.
+    Ties would still get distinct ids but in an unspecified order.  ``n_rows``,
+    when the caller already knows it, saves the counting pass.
     """
-    bucketed, n = range_buckets(df, order_by, "_bucket", rows_per_bucket=rows_per_bucket)
+    bucketed, n = range_buckets(df, order_by, "_bucket", rows_per_bucket=rows_per_bucket, n_rows=n_rows)
     if n == 1:
         # At most rows_per_bucket rows: one sort task is fine.
         w = Window.orderBy(F.col(order_by))

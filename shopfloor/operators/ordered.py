@@ -42,7 +42,8 @@ def _bucket_of(order: Column, boundaries: list) -> Column:
 
 
 def range_buckets(
-    df: DataFrame, order_by: str, name: str = "_bucket", *, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, order_by: str, name: str = "_bucket", *, rows_per_bucket: int = ROWS_PER_BUCKET,
+    n_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Add ``name``, a range number of ``order_by`` that grows with it.
 
@@ -51,7 +52,8 @@ def range_buckets(
     assignment is deterministic and survives task retries.  Returns the frame
     and the number of ranges.
     """
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
     if buckets == 1:
         return df.withColumn(name, F.lit(0)), 1
