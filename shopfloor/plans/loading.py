@@ -7,10 +7,11 @@ write under a new folder inside the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +19,11 @@ from shopfloor.functions.dates import utc_date
 from shopfloor.operators import checks
 from shopfloor.operators import reports as rep
 from shopfloor.operators.dimensions import add_departments, department_names, latest_by_code, merge_into_master
-from shopfloor.operators.facts import CODE_COLUMNS, keep_condition, load_production_records, quarantine_rows
+from shopfloor.operators.facts import CODE_COLUMNS, fact_rows, keep_condition, load_production_records, quarantine_rows
 from shopfloor.operators.ids import add_row_id, assign_ids
 from shopfloor.plans.star import build_star, merged_dimensions
 from shopfloor.schema import CODE_DIMENSIONS, CUSTOMERS, EMPLOYEES, ITEMS, MACHINES, OPERATIONS
-from shopfloor.session import work_dir
+from shopfloor.session import sized, work_dir
 from shopfloor.sources import star_io
 from shopfloor.sources.feed import Tables
 
@@ -65,7 +66,7 @@ def upsert_master(spark: SparkSession, feed: DataFrame, master: DataFrame, dim,
     """Merge the feed's dimension rows into ``master`` and write the result as
     a new snapshot at ``out``; the input master is never written."""
     merged = merge_into_master(master, latest_by_code(feed, dim), dim.key)
-    merged.write.mode("errorifexists").parquet(out)
+    sized(merged).write.mode("errorifexists").parquet(out)
     schema = T.StructType([*dim.schema.fields, T.StructField("change", T.StringType())])
     return spark.read.schema(schema).parquet(out)
 
@@ -113,7 +114,7 @@ def load_star_full_to(spark: SparkSession, feed: DataFrame, out: str) -> DataFra
         .unionByName(checks.check_required(written))
         .unionByName(checks.check_types(feed))
     )
-    report.write.mode("overwrite").parquet(f"{out.rstrip('/')}/quality_report")
+    sized(report).write.mode("overwrite").parquet(f"{out.rstrip('/')}/quality_report")
     return written["production_records"]
 
 
@@ -129,10 +130,48 @@ LOG_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
         T.StructField("batch_month", T.DateType()),
         T.StructField("max_record_id", T.LongType()),
-        T.StructField("max_department_id", T.LongType()),
+        T.StructField("snapshot", T.StringType()),
     ]
 )
-ARRIVAL_MONTH = "_arrival_month"
+
+# One snapshot folder per batch holds all six dimension tables, partitioned by
+# table name, so a batch publishes its dimensions with a single write.
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("buyer", T.StringType()),
+        T.StructField("per_day_cost", T.DecimalType(10, 2)),
+        T.StructField("department_id", T.LongType()),
+        T.StructField("table", T.StringType()),
+    ]
+)
+# Snapshot column of each table column.
+SNAPSHOT_COLUMNS = {
+    "customers": {"cust_code": "code", "cust_name": "name", "buyer": "buyer"},
+    "employees": {"emp_code": "code", "emp_name": "name"},
+    "items": {"item_code": "code", "item_name": "name"},
+    "machines": {"machine_code": "code", "per_day_cost": "per_day_cost"},
+    "operations": {"operation_code": "code", "operation_name": "name"},
+    "departments": {"department_id": "department_id", "department_name": "name"},
+}
+
+
+def _to_snapshot(table: str, df: DataFrame) -> DataFrame:
+    mapping = SNAPSHOT_COLUMNS[table]
+    cols = []
+    for field in SNAPSHOT_SCHEMA.fields[:-1]:
+        src = next((c for c, dst in mapping.items() if dst == field.name), None)
+        cols.append((F.col(src) if src else F.lit(None)).cast(field.dataType).alias(field.name))
+    return df.select(*cols, F.lit(table).alias("table"))
+
+
+def _from_snapshot(snapshot: DataFrame, table: str) -> DataFrame:
+    schema = star_io.TABLE_SCHEMAS[table]
+    mapping = SNAPSHOT_COLUMNS[table]
+    return snapshot.where(F.col("table") == table).select(
+        *[F.col(mapping[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 @dataclass
@@ -145,10 +184,6 @@ class IncrementalState:
         return self.applied[max(self.applied)] if self.applied else None
 
 
-def _arrival_month(feed: DataFrame):
-    return F.trunc(utc_date("arrived_at"), "month")
-
-
 def _read_log(spark: SparkSession, path: str) -> IncrementalState:
     log_path = f"{path}/_log"
     try:
@@ -160,8 +195,86 @@ def _read_log(spark: SparkSession, path: str) -> IncrementalState:
     return IncrementalState(path, {r["batch"]: r for r in rows})
 
 
-def _snapshot_path(path: str, table: str, batch: int, attempt: str) -> str:
-    return f"{path}/{table}/batch={batch:05d}-{attempt}"
+def _month_bounds(month):
+    start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    nxt = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return start, nxt
+
+
+def _stacked_masters(masters: dict[str, DataFrame]) -> DataFrame:
+    parts = [_to_snapshot(d.table, masters[d.master]) for d in CODE_DIMENSIONS]
+    parts.append(
+        _to_snapshot(
+            "departments",
+            masters["department_master"].select(F.col("department_id").cast("long"), "department_name"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stacked_latest(feed: DataFrame) -> DataFrame:
+    """The five code dimensions of a feed in snapshot layout, from one pass.
+
+    Each feed row contributes one entry per non-empty code; one grouped
+    ``max_by`` over (table, code) then keeps the latest-arriving entry, with
+    map-side combining, for all five dimensions at once.
+    """
+    entries = []
+    for d in CODE_DIMENSIONS:
+        mapping = SNAPSHOT_COLUMNS[d.table]
+        src = dict(zip(d.columns, d.feed_columns))
+        fields = []
+        for f in SNAPSHOT_SCHEMA.fields[1:-1]:
+            dim_col = next((c for c, dst in mapping.items() if dst == f.name and c != d.key), None)
+            col = F.col(src[dim_col]) if dim_col else F.lit(None)
+            fields.append(col.cast(f.dataType).alias(f.name))
+        entries.append(
+            F.when(
+                F.col(d.key).isNotNull() & (F.col(d.key) != ""),
+                F.struct(F.lit(d.table).alias("table"), F.col(d.key).alias("code"), F.struct(*fields).alias("attrs")),
+            )
+        )
+    exploded = feed.select("seq", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    latest = exploded.groupBy(F.col("e.table").alias("table"), F.col("e.code").alias("code")).agg(
+        F.max_by("e.attrs", "seq").alias("a")
+    )
+    return latest.select("code", "a.*", "table")
+
+
+def merge_stacked(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert stacked code-dimension rows: batch rows replace equal (table, code)."""
+    attrs = [f.name for f in SNAPSHOT_SCHEMA.fields[1:-1]]
+    cur = current.where(F.col("table") != "departments")
+    b = batch.select("table", "code", *[F.col(a).alias(f"_b_{a}") for a in attrs], F.lit(True).alias("_in_batch"))
+    j = cur.join(b, ["table", "code"], "full_outer")
+    pick = F.col("_in_batch").isNotNull()
+    return j.select(
+        "code", *[F.when(pick, F.col(f"_b_{a}")).otherwise(F.col(a)).alias(a) for a in attrs], "table"
+    )
+
+
+def add_stacked_departments(current: DataFrame, part: DataFrame) -> DataFrame:
+    """Departments of the current snapshot plus the batch's unseen names, which
+    take the next ids in code-point order.  The window spans the department
+    table only (one row per department), never the feed."""
+    known = _from_snapshot(current, "departments")
+    new = department_names(part).join(known.select("department_name"), "department_name", "left_anti")
+    both = known.select("department_id", "department_name", F.lit(False).alias("_new")).unionByName(
+        new.select(F.lit(None).cast("long").alias("department_id"), "department_name", F.lit(True).alias("_new"))
+    )
+    top = F.coalesce(F.max("department_id").over(Window.partitionBy(F.lit(0))), F.lit(0))
+    rank = F.row_number().over(Window.partitionBy("_new").orderBy("department_name"))
+    ids = both.select(F.coalesce("department_id", top + rank).cast("long").alias("department_id"), "department_name")
+    return _to_snapshot("departments", ids)
+
+
+def _current_snapshot(spark: SparkSession, state: IncrementalState, masters: dict[str, DataFrame]) -> DataFrame:
+    if state.last is None:
+        return _stacked_masters(masters)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.last["snapshot"])
 
 
 def load_star_incremental_to(
@@ -171,18 +284,21 @@ def load_star_incremental_to(
 
     Each batch upserts the five code dimensions, adds new department names
     (next ids, code-point order within the batch) and appends its facts with
-    record ids continuing from the stored maximum.  Every batch writes its
-    dimensions as a new snapshot folder before its facts, tagged with a fresh
-    attempt id, and commits by appending one row to the ``_log`` table.
-    Readers see only committed attempts, so a stop at any point leaves the
-    star as of the last committed batch, and a re-run resumes at the first
-    uncommitted batch.  ``max_batches`` limits how many batches this call
-    applies (to stop on purpose).
+    record ids continuing from the stored maximum.  A batch writes its six
+    dimension tables as one new snapshot folder before its facts, tags its
+    facts with a fresh attempt id, and commits by appending one row to the
+    ``_log`` table.  Readers see only committed attempts, so a stop at any
+    point leaves the star as of the last committed batch, and a re-run resumes
+    at the first uncommitted batch.  ``max_batches`` limits how many batches
+    this call applies (to stop on purpose).
+
+    Per batch the work is one snapshot write (one grouped pass over the batch
+    and one join with the previous snapshot), one count and one write of
+    facts, and the log row; the month filter on ``arrived_at`` is pushed into
+    the scan.
     """
     state = _read_log(spark, out)
-    months = [
-        r[0] for r in feed.select(_arrival_month(feed).alias("m")).distinct().orderBy("m").collect()
-    ]
+    months = [r[0] for r in feed.select(F.trunc(utc_date("arrived_at"), "month").alias("m")).distinct().orderBy("m").collect()]
     applied_now = 0
     for batch, month in enumerate(months, start=1):
         if batch in state.applied:
@@ -191,44 +307,34 @@ def load_star_incremental_to(
             break
         prev = state.last
         attempt = uuid.uuid4().hex[:12]
-        part = feed.where(_arrival_month(feed) == F.lit(month))
-        for dim in CODE_DIMENSIONS:
-            current = _previous_dimension(spark, state, dim, masters)
-            merged = merge_into_master(current, latest_by_code(part, dim), dim.key, change=None)
-            merged.write.parquet(_snapshot_path(out, dim.table, batch, attempt))
-        current_depts = _previous_departments(spark, state, masters)
-        depts = add_departments(part, current_depts)
-        depts.write.parquet(_snapshot_path(out, "departments", batch, attempt))
+        lo, hi = _month_bounds(month)
+        part = feed.where((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
+        current = _current_snapshot(spark, state, masters)
+        snapshot_df = merge_stacked(current, stacked_latest(part)).unionByName(add_stacked_departments(current, part))
+        snapshot = f"{out}/dimensions/batch={batch:05d}-{attempt}"
+        snapshot_df.write.partitionBy("table").parquet(snapshot)
         start_id = (prev["max_record_id"] if prev is not None else 0) + 1
-        facts = load_production_records(part, start_id=start_id).withColumn("load_batch", F.lit(batch)).withColumn(
-            "load_attempt", F.lit(attempt)
+        rows = fact_rows(part).drop("arrived_at")
+        n_facts = rows.count()
+        facts = (
+            assign_ids(rows, "seq", "record_id", start_id, n_rows=n_facts)
+            .withColumn("created_at", F.current_timestamp())
+            .withColumn("load_batch", F.lit(batch))
+            .withColumn("load_attempt", F.lit(attempt))
         )
         star_io.write_facts(facts, f"{out}/production_records", mode="append", extra=["load_batch", "load_attempt"])
-        written = _committed_facts(spark, out, {(batch, attempt)})
-        top = written.agg(F.max("record_id").alias("m")).first()["m"]
-        max_rec = top if top is not None else start_id - 1
-        max_dep = star_io.read_dimension(
-            spark, "departments", _snapshot_path(out, "departments", batch, attempt)
-        ).agg(F.max("department_id")).first()[0]
-        row = (batch, attempt, month, int(max_rec), int(max_dep or 0))
+        row = (batch, attempt, month, start_id - 1 + n_facts, snapshot)
         spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{out}/_log")
-        state = _read_log(spark, out)
+        state.applied[batch] = _LogRow(dict(zip(LOG_SCHEMA.fieldNames(), row)))
         applied_now += 1
     return state
 
 
-def _previous_dimension(spark, state: IncrementalState, dim, masters):
-    if state.last is None:
-        return masters[dim.master]
-    b, a = state.last["batch"], state.last["attempt"]
-    return star_io.read_dimension(spark, dim.table, _snapshot_path(state.path, dim.table, b, a))
-
+class _LogRow(dict):
+    """A committed log row, readable like a Row."""
 
-def _previous_departments(spark, state: IncrementalState, masters):
-    if state.last is None:
-        return masters["department_master"]
-    b, a = state.last["batch"], state.last["attempt"]
-    return star_io.read_dimension(spark, "departments", _snapshot_path(state.path, "departments", b, a))
+    def asDict(self):
+        return dict(self)
 
 
 def _committed_facts(spark: SparkSession, out: str, attempts: set) -> DataFrame:
@@ -241,14 +347,10 @@ def _committed_facts(spark: SparkSession, out: str, attempts: set) -> DataFrame:
 
 def incremental_star(spark: SparkSession, state: IncrementalState) -> dict[str, DataFrame]:
     """The star as of the last committed batch."""
-    last = state.last
-    if last is None:
+    if state.last is None:
         raise ValueError("no batch has been committed")
-    b, a = last["batch"], last["attempt"]
-    out = {
-        t: star_io.read_dimension(spark, t, _snapshot_path(state.path, t, b, a))
-        for t in ["customers", "employees", "items", "machines", "operations", "departments"]
-    }
+    snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.last["snapshot"])
+    out = {t: _from_snapshot(snap, t) for t in SNAPSHOT_COLUMNS}
     committed = {(r["batch"], r["attempt"]) for r in state.applied.values()}
     out["production_records"] = _committed_facts(spark, state.path, committed).drop("load_batch", "load_attempt")
     return out
@@ -494,6 +596,6 @@ def export_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
     """Write the quarantine rows as their own table and read them back."""
-    quarantine_rows(feed).write.mode("errorifexists").parquet(out)
+    sized(quarantine_rows(feed)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

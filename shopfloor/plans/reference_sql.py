@@ -520,3 +520,109 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_feed_lines": DUPLICATE_FEED_LINES,
     "quarantine_feed_rows": QUARANTINE_FEED_ROWS,
 }
+
+DEDUPLICATED_FACTS_NO_LOAD_TIME = f"""WITH {FACTS}
+SELECT MIN(record_id) AS record_id, MIN(seq) AS seq, doc_num, doc_date, cust_code, emp_code, item_code, machine_code,
+  operation_code, department_name, designer, delivery_period, press_qty, processed_qty, produced_qty, rejected_qty,
+  today_manufactured_qty, total_qty, wo_qty, total_value, repeat_order, COUNT(*) AS n_copies
+FROM numbered GROUP BY ALL"""
+
+CODE_VARIANTS = "WITH v AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, upper(rtrim({c}, ' ')) AS folded, {c} AS variant, COUNT(*) AS n_rows "
+    f"FROM raw_manufacturing_data WHERE {c} IS NOT NULL AND {c} <> '' GROUP BY {c}"
+    for c in ["cust_code", "emp_code", "item_code", "machine_code", "operation_code", "department_name"]
+) + """)
+SELECT * FROM v WHERE (column_name, folded) IN (
+  SELECT column_name, folded FROM v GROUP BY ALL HAVING COUNT(*) >= 2)"""
+
+MACHINE_COST_PERIODS = """WITH r AS (
+  SELECT machine_code, seq, arrived_at, per_day_machine_cost AS per_day_cost,
+    lag(per_day_machine_cost) OVER (PARTITION BY machine_code ORDER BY seq) AS prev
+  FROM raw_manufacturing_data
+  WHERE machine_code IS NOT NULL AND machine_code <> '' AND per_day_machine_cost IS NOT NULL),
+s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR prev <> per_day_cost THEN 1 ELSE 0 END)
+  OVER (PARTITION BY machine_code ORDER BY seq) AS period FROM r),
+p AS (SELECT machine_code, period, arg_min(per_day_cost, seq) AS per_day_cost, MIN(arrived_at) AS valid_from,
+  COUNT(*) AS n_rows FROM s GROUP BY ALL)
+SELECT machine_code, per_day_cost, valid_from,
+  lead(valid_from) OVER (PARTITION BY machine_code ORDER BY period) AS valid_to, n_rows FROM p"""
+
+QUARTERLY_OUTPUT_TREND = f"""WITH {FACTS},
+q AS (SELECT department_name, 4 * year(doc_date) + quarter(doc_date) - 8094 AS x, CAST(SUM(produced_qty) AS DOUBLE) AS y
+  FROM facts GROUP BY ALL)
+SELECT department_name, COUNT(*) AS n_quarters, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+  regr_intercept(y, x) + regr_slope(y, x) * (MAX(x) + 1) AS forecast_next
+FROM q GROUP BY department_name HAVING COUNT(*) >= 2"""
+
+MACHINE_REJECTION_ANOMALIES = f"""WITH {FACTS},
+d AS (SELECT machine_code, doc_date AS production_date,
+  CAST(SUM(rejected_qty) AS DOUBLE) / SUM(CAST(produced_qty AS BIGINT) + rejected_qty) AS daily_rate
+  FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL HAVING SUM(CAST(produced_qty AS BIGINT) + rejected_qty) > 0),
+s AS (SELECT machine_code, AVG(daily_rate) AS m, stddev_pop(daily_rate) AS sd FROM d GROUP BY machine_code)
+SELECT d.machine_code, d.production_date, d.daily_rate, (d.daily_rate - s.m) / s.sd AS z_score
+FROM d JOIN s USING (machine_code) WHERE s.sd > 0 AND (d.daily_rate - s.m) / s.sd > 3"""
+
+ADD_ROW_IDS = f"""{WITH},
+new_depts AS (
+  SELECT department_name, MIN(date_trunc('month', arrived_at AT TIME ZONE 'UTC')) AS m FROM raw_manufacturing_data
+  WHERE department_name IS NOT NULL AND department_name <> ''
+    AND department_name NOT IN (SELECT department_name FROM department_master) GROUP BY department_name),
+departments AS (
+  SELECT CAST(department_id AS BIGINT) AS department_id FROM department_master
+  UNION ALL
+  SELECT (SELECT MAX(department_id) FROM department_master) + row_number() OVER (ORDER BY m, department_name) FROM new_depts)
+SELECT 'customers' AS table_name, row_number() OVER (ORDER BY cust_code) AS id, cust_code AS key_value FROM customers
+UNION ALL SELECT 'employees', row_number() OVER (ORDER BY emp_code), emp_code FROM employees
+UNION ALL SELECT 'items', row_number() OVER (ORDER BY item_code), item_code FROM items
+UNION ALL SELECT 'machines', row_number() OVER (ORDER BY machine_code), machine_code FROM machines
+UNION ALL SELECT 'operations', row_number() OVER (ORDER BY operation_code), operation_code FROM operations
+UNION ALL SELECT 'departments', row_number() OVER (ORDER BY department_id), CAST(department_id AS VARCHAR) FROM departments
+UNION ALL SELECT 'production_records', record_id, CAST(record_id AS VARCHAR) FROM numbered"""
+
+
+def _dim_report(table: str, key: str, master: str) -> str:
+    return f"""SELECT '{table}' AS table_name,
+  (SELECT COUNT(*) FROM {master}) AS rows_before,
+  (SELECT COUNT(DISTINCT f.{key}) FROM raw_manufacturing_data f JOIN {master} m ON f.{key} = m.{key}) AS rows_updated,
+  (SELECT COUNT(DISTINCT {key}) FROM raw_manufacturing_data WHERE {key} IS NOT NULL AND {key} <> ''
+     AND {key} NOT IN (SELECT {key} FROM {master})) AS rows_inserted,
+  (SELECT COUNT(*) FROM {master}) + (SELECT COUNT(DISTINCT {key}) FROM raw_manufacturing_data
+     WHERE {key} IS NOT NULL AND {key} <> '' AND {key} NOT IN (SELECT {key} FROM {master})) AS rows_after"""
+
+
+LOAD_STAR_INCREMENTAL = f"""WITH {FACTS}
+""" + "\nUNION ALL\n".join(
+    [_dim_report(t, k, m) for t, k, m in [
+        ("customers", "cust_code", "customer_master"), ("employees", "emp_code", "employee_master"),
+        ("items", "item_code", "item_master"), ("machines", "machine_code", "machine_master"),
+        ("operations", "operation_code", "operation_master")]]
+    + [_dim_report("departments", "department_name", "department_master").replace(
+        "(SELECT COUNT(DISTINCT f.department_name) FROM raw_manufacturing_data f JOIN department_master m ON f.department_name = m.department_name)", "0")]
+    + ["SELECT 'production_records', 0, 0, COUNT(*), COUNT(*) FROM facts"]
+)
+
+STRICT_LOAD_GATE_RULES = ["not_null", "unique", "type", "foreign_key"]
+
+EXPORT_DASHBOARD_EXTRACT = f"""WITH {FACTS}
+SELECT CAST(year(doc_date) AS INTEGER) AS production_year, CAST(month(doc_date) AS INTEGER) AS production_month,
+  COUNT(*) AS n_rows, CAST(SUM(total_value) AS DECIMAL(22,2)) AS total_value
+FROM facts GROUP BY ALL"""
+
+REFERENCE_SQL.update(
+    {
+        "code_variants": CODE_VARIANTS,
+        "machine_cost_periods": MACHINE_COST_PERIODS,
+        "quarterly_output_trend": QUARTERLY_OUTPUT_TREND,
+        "machine_rejection_anomalies": MACHINE_REJECTION_ANOMALIES,
+        "add_row_ids": ADD_ROW_IDS,
+        "load_star_incremental": LOAD_STAR_INCREMENTAL,
+        "export_dashboard_extract": EXPORT_DASHBOARD_EXTRACT,
+    }
+)
+
+# Queries whose rows carry the load time: compared without that column.
+REFERENCE_SQL_WITHOUT_LOAD_TIME = {
+    "deduplicated_facts": DEDUPLICATED_FACTS_NO_LOAD_TIME,
+    "load_production_records": "WITH " + FACTS + "\nSELECT * EXCLUDE (arrived_at) FROM numbered",
+    "load_star_full": "WITH " + FACTS + "\nSELECT * EXCLUDE (arrived_at) FROM numbered",
+}

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time; skew handling splits a hot
@@ -48,3 +48,13 @@ def checkpoint_base(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job, under the shared folder."""
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def sized(df: DataFrame, *cols: str) -> DataFrame:
+    """Let adaptive execution size the partitions of ``df`` before a write.
+
+    A rebalance shuffle splits or merges partitions to the advisory size, so a
+    small table is written as a few files and a large one as many, instead of
+    one file per upstream shuffle partition.
+    """
+    return df.hint("rebalance", *cols) if cols else df.hint("rebalance")

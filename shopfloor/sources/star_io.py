@@ -1,9 +1,8 @@
 """Writing and reading the star's tables as parquet.
 
 Facts are stored partitioned by calendar month of ``doc_date`` (column
-``doc_month``), range-partitioned on (doc_date, seq) before the write so each
-task writes a contiguous slice of days: files stay few per month and row
-groups are sorted by date, which lets date filters skip them.  Dimensions are
+``doc_month``), sorted by date within each written file, so date filters
+prune month folders and skip row groups.  Dimensions are
 small enough to write as they are.
 """
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.dates import month_start
+from shopfloor.session import sized
 from shopfloor.schema import (
     CUSTOMERS_SCHEMA,
     DEPARTMENTS_SCHEMA,
@@ -38,21 +38,23 @@ STORED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(FACT_PARTI
 
 
 def write_dimension(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+    sized(df).write.mode(mode).parquet(path)
 
 
 def write_facts(facts: DataFrame, path: str, *, mode: str = "overwrite", extra: list | None = None) -> None:
     """Write facts partitioned by document month.
 
     ``mode="overwrite"`` replaces the whole table (a full rebuild); ``append``
-    adds files.  ``extra`` names additional data columns to keep.
+    adds files.  ``extra`` names additional data columns to keep.  Facts come
+    out of the id assignment partitioned by ranges of seq, which follow arrival
+    time, so each task already holds a few neighbouring months; rows are only
+    sorted within each task before the write, without another shuffle.
     """
     cols = [*FACT_COLUMNS, *(extra or [])]
     out = (
         facts.select(*cols)
         .withColumn(FACT_PARTITION, month_start(F.col("doc_date")))
-        .repartitionByRange(F.col("doc_date"), F.col("seq"))
-        .sortWithinPartitions("doc_date", "seq")
+        .sortWithinPartitions(FACT_PARTITION, "doc_date", "seq")
     )
     (
         out.write.mode(mode)

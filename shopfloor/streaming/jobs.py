@@ -25,6 +25,7 @@ from shopfloor.operators.facts import fact_rows, quarantine_rows
 from shopfloor.operators.ids import assign_ids
 from shopfloor.operators.reports import quality_grade
 from shopfloor.schema import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
+from shopfloor.session import sized
 
 BATCH = "stream_batch"
 LATENESS_DAYS = 4
@@ -50,7 +51,7 @@ def _run(writer, *, available_now: bool = True) -> StreamingQuery:
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows so that a replay of the batch replaces them."""
     (
-        df.withColumn(BATCH, F.lit(batch_id))
+        sized(df.withColumn(BATCH, F.lit(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*(partition_by or []), BATCH)
@@ -172,7 +173,7 @@ def upsert_customers_stream(
         prev = _previous(spark, base, batch_id, master, schema)
         merged = merge_into_master(prev, latest_by_code(batch, CUSTOMERS), CUSTOMERS.key, change=None)
         path = f"{base}/snapshots/{BATCH}={batch_id:08d}"
-        merged.write.mode("overwrite").parquet(path)
+        sized(merged).write.mode("overwrite").parquet(path)
         _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/_published", batch_id)
 
     return _run(
@@ -234,7 +235,7 @@ def daily_totals_stream(
         kept = prev.join(updated.select(*keys), [prev[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
         merged = kept.unionByName(updated.select(*[f.name for f in DAILY_SCHEMA.fields]))
         path = f"{base}/snapshots/{BATCH}={batch_id:08d}"
-        merged.write.mode("overwrite").parquet(path)
+        sized(merged).write.mode("overwrite").parquet(path)
         _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/_published", batch_id)
 
     return _run(
@@ -341,7 +342,7 @@ def kpi_stream(stream: DataFrame, base: str, checkpoint: str, *, available_now:
         prev = _previous(spark, f"{base}/state", batch_id, spark.createDataFrame([], KPI_STATE_SCHEMA), KPI_STATE_SCHEMA)
         state = _merge_kpi_state(prev, _kpi_state(fact_rows(batch)))
         path = f"{base}/state/snapshots/{BATCH}={batch_id:08d}"
-        state.write.mode("overwrite").parquet(path)
+        sized(state).write.mode("overwrite").parquet(path)
         _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/state/_published", batch_id)
         row = kpi_row(spark.read.schema(KPI_STATE_SCHEMA).parquet(path))
         row.write.mode("overwrite").parquet(f"{base}/kpis/{BATCH}={batch_id:08d}")
