@@ -371,3 +371,28 @@ def late_arrivals_by_month(facts: DataFrame, late_after_days: int = 7) -> DataFr
 
 def quarter_index_col(d: str = "doc_date") -> Column:
     return quarter_index(F.col(d))
+
+
+def quarter_bounds(quarters) -> list:
+    """Inclusive date bounds of calendar quarters given as (year, quarter) pairs."""
+    import datetime as dt
+
+    out = []
+    for year, q in quarters:
+        start = dt.date(year, 3 * (q - 1) + 1, 1)
+        end = dt.date(year + (q == 4), (3 * q) % 12 + 1, 1) - dt.timedelta(days=1)
+        out.append((start, end))
+    return out
+
+
+def slice_by_quarters(facts: DataFrame, quarters) -> DataFrame:
+    """Keep facts whose document date lies in one of the given (year, quarter)s.
+
+    Written as date ranges so the bounds push down to the scan and prune
+    month partitions of stored facts.
+    """
+    cond = None
+    for start, end in quarter_bounds(quarters):
+        c = (F.col("doc_date") >= F.lit(start)) & (F.col("doc_date") <= F.lit(end))
+        cond = c if cond is None else (cond | c)
+    return facts if cond is None else facts.where(cond)

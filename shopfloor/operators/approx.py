@@ -1,8 +1,8 @@
 """Cheap approximate summaries: distinct reach, rate quantiles, heavy hitters.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
-are merged map-side, so their cost per group is a fixed-size buffer however
-many facts the group holds.
+Sketches (DataSketches HyperLogLog for distinct counts, Greenwald-Khanna for
+quantiles) are merged map-side, so their cost per group is a fixed-size
+buffer however many facts the group holds.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import month_start
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps almost
-# every estimate well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's buckets: 2^14 buckets give a relative
+# standard error near 0.8%, so a 5% error bound sits about six errors out.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_monthly(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_monthly(facts: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct customers, items, employees and documents per month."""
     return facts.groupBy(month_start("doc_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_records"),
         *[
-            F.approx_count_distinct(c, rsd).cast("double").alias(name)
+            F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double").alias(name)
             for c, name in (("cust_code", "customers"), ("item_code", "items"),
                             ("emp_code", "employees"), ("doc_num", "documents"))
         ],

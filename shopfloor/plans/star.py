@@ -73,3 +73,16 @@ def build_star(feed: DataFrame, masters: dict[str, DataFrame] | None = None, **f
 def report_facts(feed: DataFrame) -> DataFrame:
     """Facts for aggregate reports: every fact column but the id and load time."""
     return fact_rows(feed)
+
+
+def slice_star(star: Star, items: DataFrame | None = None, quarters=None) -> Star:
+    """Dashboard slicers: a star whose facts are restricted to the given item
+    codes (a one-column DataFrame, exact match) and calendar quarters
+    ((year, quarter) pairs).  Dimensions are kept whole, so every report run on
+    the sliced star sees only the chosen facts."""
+    from shopfloor.operators.analyses import slice_by_quarters, slice_facts
+
+    facts = slice_facts(star.production_records, items)
+    if quarters:
+        facts = slice_by_quarters(facts, quarters)
+    return Star(**{**star.tables(), "production_records": facts}, extra=dict(star.extra))

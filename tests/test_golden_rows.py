@@ -270,3 +270,23 @@ def test_negative_produced_gives_negative_rate_then_zero(spark, feed):
 def test_fact_rows_drop_rows_without_document(feed):
     kept = {r["seq"] for r in fact_rows(feed).collect()}
     assert kept == {1, 2, 3, 4, 5, 6, 9}
+
+
+def test_codes_compare_exactly_unless_collated(spark, feed):
+    from shopfloor.functions.text import collated
+
+    # Made-up row: the same customer code in lower case.
+    lower = feed.where(F.col("seq") == 1).withColumn("cust_code", F.lit("c1")).withColumn("seq", F.lit(100))
+    both = feed.unionByName(lower)
+    assert latest_by_code(both, CUSTOMERS).where(F.upper("cust_code") == "C1").count() == 2
+    folded = latest_by_code(collated(both, ["cust_code"]), CUSTOMERS)
+    assert folded.where(F.upper("cust_code") == "C1").count() == 1
+
+
+def test_slice_star_by_items_and_quarters(spark, feed):
+    from shopfloor.plans.star import build_star, slice_star
+
+    star = build_star(feed)
+    items = spark.createDataFrame([("I1",)], "item_code string")
+    sliced = slice_star(star, items, [(2024, 1), (2024, 2)])
+    assert sorted(r["seq"] for r in sliced.production_records.collect()) == [1, 3, 5]
