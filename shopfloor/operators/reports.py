@@ -9,7 +9,7 @@ an unknown code gets NULL attributes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import ratios as r
@@ -319,26 +319,35 @@ GRADES = [
 ]
 
 
-def quality_grade(p_col: str = P, r_col: str = R):
-    """Five-level grade on the unrounded share R/(P+R), compared exactly."""
+def rejection_share(p_col: str = P, r_col: str = R) -> Column:
+    """The unrounded share R/(P+R) as an exact decimal; NULL when P+R = 0."""
     p = r.as_int_decimal(p_col)
     rej = r.as_int_decimal(r_col)
     total = p + rej
-    grade = F.when(rej == 0, F.lit("Perfect"))
+    return F.when(total != 0, rej / total)
+
+
+def quality_grade(p_col: str = P, r_col: str = R, share: Column | None = None) -> Column:
+    """Five-level grade on the unrounded share R/(P+R), compared exactly.
+
+    Pass ``share`` as a column computed once (see :func:`rejection_share`) so
+    the division is not repeated in every branch.
+    """
+    s = share if share is not None else rejection_share(p_col, r_col)
+    grade = F.when(F.col(r_col) == 0, F.lit("Perfect"))
     for bound, name in GRADES:
-        # R/(P+R) <= b  is evaluated as a decimal division, NULL when P+R = 0.
-        share = F.when(total != 0, rej / total)
-        grade = grade.when(share <= F.lit(bound).cast("decimal(4,2)"), F.lit(name))
+        grade = grade.when(s <= F.lit(bound).cast("decimal(4,2)"), F.lit(name))
     return grade.otherwise(F.lit("Critical"))
 
 
 def quality_analysis(facts: DataFrame) -> DataFrame:
     """Per-record rejection rate R/(P+R) and grade, for facts with P > 0 or R > 0."""
-    return facts.where((F.col(P) > 0) | (F.col(R) > 0)).select(
+    shared = facts.where((F.col(P) > 0) | (F.col(R) > 0)).withColumn("_share", rejection_share())
+    return shared.select(
         "doc_date", "cust_code", "department_name", "machine_code", "operation_code", P, R,
         r.percent_if_positive(R, F.col(P).cast("long") + F.col(R).cast("long"), 2).alias(
             "rejection_rate_percent"
         ),
         "total_value",
-        quality_grade().alias("quality_grade"),
+        quality_grade(share=F.col("_share")).alias("quality_grade"),
     )
