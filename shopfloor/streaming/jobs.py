@@ -5,14 +5,18 @@ oldest file first.  Every job keeps its progress in a checkpoint folder, so a
 stopped query restarted with the same checkpoint resumes at the first
 unprocessed file.
 
-Sinks are idempotent per micro-batch: ``foreachBatch`` writers tag what they
-write with the batch id and replace that batch's partitions when Spark replays
-a batch after a failure, so no row is lost or written twice.  The graded
-record stream uses Spark's own exactly-once file sink.
+Sinks never rewrite or delete files.  A ``foreachBatch`` writer appends the
+batch's rows tagged with the batch id and a fresh attempt id, then appends one
+row to a small ``_commits`` table.  Readers keep, per batch, only the rows of
+its latest committed attempt, so a batch that Spark replays after a failure
+is counted once and the files of an interrupted attempt are never read.  The
+graded record stream uses Spark's own exactly-once file sink.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,15 +52,31 @@ def _run(writer, *, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows so that a replay of the batch replaces them."""
-    (
-        sized(df.withColumn(BATCH, F.lit(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(partition_by or []), BATCH)
-        .parquet(path)
-    )
+ATTEMPT = "stream_attempt"
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField(BATCH, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("n_facts", T.LongType()),
+        T.StructField("snapshot", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+def _new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _append(df: DataFrame, path: str, batch_id: int, attempt: str, partition_by: list[str] | None = None) -> None:
+    """Append one attempt of one micro-batch, tagged with both ids."""
+    tagged = df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
+    sized(tagged).write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+
+
+def _commit(spark: SparkSession, base: str, batch_id: int, attempt: str, *, n_facts=None, snapshot=None) -> None:
+    row = spark.createDataFrame([(batch_id, attempt, n_facts, snapshot)], T.StructType(COMMIT_SCHEMA.fields[:-1]))
+    row.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/_commits")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,11 +88,40 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def _commits(spark: SparkSession, base: str) -> DataFrame:
+    """The latest committed attempt of each batch (one row per batch)."""
+    c = _read_or_empty(spark, f"{base}/_commits", COMMIT_SCHEMA)
+    return c.groupBy(BATCH).agg(
+        F.max_by(F.struct(ATTEMPT, "n_facts", "snapshot"), "committed_at").alias("c")
+    ).select(BATCH, "c.*")
+
+
+def _committed(spark: SparkSession, path: str, base: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``path`` that belong to committed attempts.  The commit table has
+    one row per batch, so broadcasting it is bounded by the number of batches."""
+    keys = _commits(spark, base).select(BATCH, ATTEMPT)
+    return _read_or_empty(spark, path, schema).join(F.broadcast(keys), [BATCH, ATTEMPT], "left_semi")
+
+
 # --- fact ingest -----------------------------------------------------------------------
 
-ID_LOG_SCHEMA = T.StructType([T.StructField("n_facts", T.LongType()), T.StructField(BATCH, T.LongType())])
 STREAM_FACT_SCHEMA = T.StructType(
-    [*FACT_SCHEMA.fields, T.StructField("doc_month", T.DateType()), T.StructField(BATCH, T.LongType())]
+    [
+        *FACT_SCHEMA.fields,
+        T.StructField(BATCH, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("doc_month", T.DateType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+    ]
 )
 
 
@@ -82,30 +131,23 @@ def ingest_facts(
     """Append each arriving batch's kept rows as facts and its dropped or
     altered rows to the quarantine.
 
-    record_id continues in seq order from the facts of earlier batches: a small
-    log records each batch's fact count, and the batch's ids start after the
-    sum of the counts of the batches before it.  Facts are partitioned by
-    document month (and batch, so a replayed batch replaces its own files).
+    record_id continues in seq order from the facts of earlier batches: each
+    commit records its batch's fact count, and a batch's ids start after the
+    sum of the counts committed for the batches before it.  Facts are
+    partitioned by document month.
     """
     spark = stream.sparkSession
-    id_log = f"{facts_path}/_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine = quarantine_rows(batch)
-        _write_batch_partition(quarantine, quarantine_path, batch_id)
-        before = (
-            _read_or_empty(spark, id_log, ID_LOG_SCHEMA)
-            .where(F.col(BATCH) < batch_id)
-            .agg(F.sum("n_facts"))
-            .first()[0]
-            or 0
-        )
+        attempt = _new_attempt()
+        before = _commits(spark, facts_path).where(F.col(BATCH) < batch_id).agg(F.sum("n_facts")).first()[0] or 0
+        _append(quarantine_rows(batch), quarantine_path, batch_id, attempt)
         rows = fact_rows(batch).drop("arrived_at")
         n = rows.count()
         facts = assign_ids(rows, "seq", "record_id", before + 1, n_rows=n)
         facts = facts.withColumn("created_at", F.current_timestamp()).select(*FACT_COLUMNS)
-        _write_batch_partition(facts.withColumn("doc_month", month_start(F.col("doc_date"))), facts_path, batch_id, ["doc_month"])
-        _write_batch_partition(spark.createDataFrame([(n,)], "n_facts long"), id_log, batch_id)
+        _append(facts.withColumn("doc_month", month_start(F.col("doc_date"))), facts_path, batch_id, attempt, ["doc_month"])
+        _commit(spark, facts_path, batch_id, attempt, n_facts=n)
 
     return _run(
         stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), available_now=available_now
@@ -113,7 +155,11 @@ def ingest_facts(
 
 
 def read_ingested_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    return _read_or_empty(spark, facts_path, STREAM_FACT_SCHEMA).select(*FACT_COLUMNS)
+    return _committed(spark, facts_path, facts_path, STREAM_FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, facts_path: str) -> DataFrame:
+    return _committed(spark, quarantine_path, facts_path, QUARANTINE_SCHEMA).select("seq", "reason", "column_name", "value")
 
 
 # --- graded records --------------------------------------------------------------------
@@ -146,47 +192,51 @@ def grade_stream(stream: DataFrame, out: str, checkpoint: str, *, available_now:
 
 # --- customer dimension ----------------------------------------------------------------
 
-POINTER_SCHEMA = T.StructType([T.StructField("snapshot", T.StringType()), T.StructField(BATCH, T.LongType())])
+def current_snapshot(spark: SparkSession, base: str, initial: DataFrame | None = None, schema=None) -> DataFrame | None:
+    """The latest committed snapshot under ``base``, or ``initial`` before any."""
+    return _snapshot_before(spark, base, None, initial, schema)
 
 
-def current_snapshot(spark: SparkSession, base: str, initial: DataFrame | None = None, schema=None) -> DataFrame | None:
-    """The latest published snapshot under ``base``, or ``initial`` before any."""
-    ptr = _read_or_empty(spark, f"{base}/_published", POINTER_SCHEMA)
-    row = ptr.orderBy(F.col(BATCH).desc()).limit(1).collect()
+def _snapshot_before(spark, base, batch_id, initial, schema):
+    commits = _commits(spark, base)
+    if batch_id is not None:
+        commits = commits.where(F.col(BATCH) < batch_id)
+    row = commits.orderBy(F.col(BATCH).desc()).limit(1).collect()
     if not row:
         return initial
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(row[0]["snapshot"])
 
 
+def _publish(spark: SparkSession, df: DataFrame, base: str, batch_id: int) -> str:
+    """Write ``df`` as a new snapshot folder and commit it for ``batch_id``."""
+    attempt = _new_attempt()
+    path = f"{base}/snapshots/{BATCH}={batch_id:08d}-{attempt}"
+    sized(df).write.mode("errorifexists").parquet(path)
+    _commit(spark, base, batch_id, attempt, snapshot=path)
+    return path
+
+
 def upsert_customers_stream(
     stream: DataFrame, master: DataFrame, base: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the customer dimension current: after each batch, the codes of the
     batch overwrite the previous snapshot (latest seq wins, NULLs included),
     and the new snapshot is published.  Snapshots are never rewritten in place;
-    a replayed batch writes the same snapshot folder again."""
+    a replayed batch writes and commits a new folder, which then wins."""
     spark = stream.sparkSession
     schema = CUSTOMERS.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous(spark, base, batch_id, master, schema)
+        prev = _snapshot_before(spark, base, batch_id, master, schema)
         merged = merge_into_master(prev, latest_by_code(batch, CUSTOMERS), CUSTOMERS.key, change=None)
-        path = f"{base}/snapshots/{BATCH}={batch_id:08d}"
-        sized(merged).write.mode("overwrite").parquet(path)
-        _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/_published", batch_id)
+        _publish(spark, merged, base, batch_id)
 
     return _run(
         stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), available_now=available_now
     )
 
 
-def _previous(spark, base, batch_id, initial, schema):
-    ptr = _read_or_empty(spark, f"{base}/_published", POINTER_SCHEMA).where(F.col(BATCH) < batch_id)
-    row = ptr.orderBy(F.col(BATCH).desc()).limit(1).collect()
-    return initial if not row else spark.read.schema(schema).parquet(row[0]["snapshot"])
-
-
 # --- daily totals with a lateness rule -----------------------------------------------------
 
 DAILY_SCHEMA = T.StructType(
@@ -230,13 +280,10 @@ def daily_totals_stream(
     )
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        prev = _previous(spark, base, batch_id, spark.createDataFrame([], DAILY_SCHEMA), DAILY_SCHEMA)
+        prev = _snapshot_before(spark, base, batch_id, spark.createDataFrame([], DAILY_SCHEMA), DAILY_SCHEMA)
         keys = ["key", "production_date"]
         kept = prev.join(updated.select(*keys), [prev[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(updated.select(*[f.name for f in DAILY_SCHEMA.fields]))
-        path = f"{base}/snapshots/{BATCH}={batch_id:08d}"
-        sized(merged).write.mode("overwrite").parquet(path)
-        _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/_published", batch_id)
+        _publish(spark, kept.unionByName(updated.select(*[f.name for f in DAILY_SCHEMA.fields])), base, batch_id)
 
     return _run(
         agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint),
@@ -339,16 +386,10 @@ def kpi_stream(stream: DataFrame, base: str, checkpoint: str, *, available_now:
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous(spark, f"{base}/state", batch_id, spark.createDataFrame([], KPI_STATE_SCHEMA), KPI_STATE_SCHEMA)
+        empty = spark.createDataFrame([], KPI_STATE_SCHEMA)
+        prev = _snapshot_before(spark, f"{base}/state", batch_id, empty, KPI_STATE_SCHEMA)
         state = _merge_kpi_state(prev, _kpi_state(fact_rows(batch)))
-        path = f"{base}/state/snapshots/{BATCH}={batch_id:08d}"
-        sized(state).write.mode("overwrite").parquet(path)
-        _write_batch_partition(spark.createDataFrame([(path,)], "snapshot string"), f"{base}/state/_published", batch_id)
-        row = kpi_row(spark.read.schema(KPI_STATE_SCHEMA).parquet(path))
-        row.write.mode("overwrite").parquet(f"{base}/kpis/{BATCH}={batch_id:08d}")
-        _write_batch_partition(
-            spark.createDataFrame([(f"{base}/kpis/{BATCH}={batch_id:08d}",)], "snapshot string"),
-            f"{base}/_published", batch_id,
-        )
+        path = _publish(spark, state, f"{base}/state", batch_id)
+        _publish(spark, kpi_row(spark.read.schema(KPI_STATE_SCHEMA).parquet(path)), base, batch_id)
 
     return _run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), available_now=available_now)
