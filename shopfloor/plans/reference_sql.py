@@ -626,3 +626,8 @@ REFERENCE_SQL_WITHOUT_LOAD_TIME = {
     "load_production_records": "WITH " + FACTS + "\nSELECT * EXCLUDE (arrived_at) FROM numbered",
     "load_star_full": "WITH " + FACTS + "\nSELECT * EXCLUDE (arrived_at) FROM numbered",
 }
+
+# Results computed in floating point by different summation orders in Spark
+# and DuckDB; they agree to about 1e-12 but not bit for bit, so they are
+# compared with a tolerance and not offered for exact comparison.
+FLOATING_POINT_RESULTS = {"quarterly_output_trend", "machine_rejection_anomalies"}
