@@ -109,10 +109,23 @@ def _money(c: str) -> str:
     return f"CAST(SUM({c}) AS DECIMAL(22,2))"
 
 
+def _half_away(n: str, d: str) -> str:
+    """round(n / d) half away from zero, in HUGEINT; d <> 0."""
+    return f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
+
+
 def _avg_rate(n: str, d: str, positive: bool = True) -> str:
-    cond = f"{d} > 0" if positive else f"{d} <> 0"
-    other = "0" if positive else "NULL"
-    return f"round(AVG(CASE WHEN {cond} THEN 100.0 * {n} / {d} ELSE {other} END), 8)"
+    """Mean of 100 * n / d rounded to 8 places, computed exactly in integers:
+    each term to 12 places, the mean to 12 places, then to 8 places."""
+    nn, dd = f"CAST({n} AS HUGEINT)", f"CAST({d} AS HUGEINT)"
+    term = _half_away(f"{nn} * 100 * 1000000000000", dd)
+    if positive:
+        t, cnt = f"(CASE WHEN {d} > 0 THEN {term} ELSE 0 END)", "CAST(COUNT(*) AS HUGEINT)"
+    else:
+        t, cnt = f"(CASE WHEN {d} <> 0 THEN {term} END)", f"CAST(COUNT(CASE WHEN {d} <> 0 THEN 1 END) AS HUGEINT)"
+    mean12 = _half_away(f"CAST(SUM({t}) AS HUGEINT)", cnt)
+    mean8 = _half_away(mean12, "CAST(10000 AS HUGEINT)")
+    return f"(CASE WHEN {cnt} > 0 THEN CAST({mean8} AS DOUBLE) / 100000000 END)"
 
 
 RECORD_COLUMNS = f"""n.record_id, n.doc_num, n.doc_date, c.cust_name, c.buyer, e.emp_name, i.item_name,
@@ -189,7 +202,7 @@ FROM facts GROUP BY ALL ORDER BY production_date DESC"""
 CUSTOMER_ANALYSIS = f"""{WITH}
 SELECT c.cust_name, c.buyer, COUNT(*) AS total_orders, {_money('f.total_value')} AS total_revenue,
   {_sum('f.produced_qty')} AS total_units,
-  round(AVG(CASE WHEN f.produced_qty > 0 THEN 100.0 * f.rejected_qty / f.produced_qty ELSE 0 END), 8) AS avg_rejection_rate,
+  {_avg_rate('f.rejected_qty', 'f.produced_qty')} AS avg_rejection_rate,
   MAX(f.doc_date) AS last_order_date, COUNT(DISTINCT f.item_code) AS unique_items_ordered
 FROM customers c LEFT JOIN facts f ON c.cust_code = f.cust_code
 GROUP BY c.cust_code, c.cust_name, c.buyer
