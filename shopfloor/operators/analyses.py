@@ -78,24 +78,27 @@ def top_rejection_sources(facts: DataFrame, k: int = 10) -> DataFrame:
     """The k employees and the k machines with most rejected units.
 
     Ranked by total rejected descending, ties by code ascending.  Codes are
-    aggregated first; the ranking window runs per source kind over one row per
-    code, and only k rows per kind leave it.
+    aggregated first; an ordered limit then keeps the top k per kind with a
+    per-partition top-k and a merge, so no task ever sorts all codes.  The rank
+    is numbered on the k rows that remain.
     """
     parts = []
     for kind, code in (("employee", "emp_code"), ("machine", "machine_code")):
-        parts.append(
+        top = (
             facts.where(F.col(code).isNotNull())
             .groupBy(F.col(code).alias("code"))
             .agg(r.big_sum(R).alias("total_rejected"), r.big_sum(P).alias("total_produced"))
+            .orderBy(F.col("total_rejected").desc(), F.col("code"))
+            .limit(k)
             .withColumn("source_kind", F.lit(kind))
         )
-    codes = parts[0].unionByName(parts[1])
+        parts.append(top)
     w = Window.partitionBy("source_kind").orderBy(F.col("total_rejected").desc(), F.col("code"))
     return (
-        codes.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        parts[0].unionByName(parts[1])
+        .withColumn("rank", F.row_number().over(w).cast("int"))
         .select(
-            "source_kind", F.col("rank").cast("int"), "code", "total_rejected", "total_produced",
+            "source_kind", "rank", "code", "total_rejected", "total_produced",
             r.pooled_rate("total_rejected", "total_produced").alias("rejection_rate_percent"),
         )
     )
