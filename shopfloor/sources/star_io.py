@@ -8,6 +8,8 @@ small enough to write as they are.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,13 +84,17 @@ def write_star(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
     """Write the six dimension tables, then the facts, replacing earlier ones.
 
     Dimensions go first so that no reader ever sees facts whose codes are
-    missing from the published dimensions.  Returns the table paths.
+    missing from the published dimensions.  The six dimension writes are
+    independent Spark jobs, submitted together from driver threads so they
+    share the cluster; the fact write starts once all of them have finished.
+    Returns the table paths.
     """
     base = path.rstrip("/")
-    paths = {}
-    for name in TABLE_SCHEMAS:
-        paths[name] = f"{base}/{name}"
-        write_dimension(tables[name], paths[name])
+    paths = {name: f"{base}/{name}" for name in TABLE_SCHEMAS}
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        done = [pool.submit(write_dimension, tables[name], p) for name, p in paths.items()]
+        for job in done:
+            job.result()
     paths["production_records"] = f"{base}/production_records"
     write_facts(tables["production_records"], paths["production_records"])
     return paths
