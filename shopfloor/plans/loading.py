@@ -561,7 +561,9 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    star = incremental_star_tables(t.feed(), t.masters())
+    feed = t.feed()
+    # The views read the five code dimensions and the facts, not the departments.
+    star = {**merged_dimensions(feed, t.masters()), "production_records": load_production_records(feed)}
     names = register_views(spark, star)
     return view_row_counts(spark, names)
 
