@@ -102,11 +102,6 @@ def mean_money(c, places: int) -> Column:
     return mean(as_money(c), places)
 
 
-def mean_int(c, places: int) -> Column:
-    """Exact mean of an integer column rounded to ``places``."""
-    return mean(as_int_decimal(c), places)
-
-
 def big_sum(c) -> Column:
     """Sum of an integer column as a 64-bit integer; ints are widened first."""
     return F.sum(_col(c).cast("bigint"))

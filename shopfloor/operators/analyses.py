@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import ratios as r
-from shopfloor.functions.dates import month_start, quarter_index, utc_date
+from shopfloor.functions.dates import month_start, utc_date
 
 P, R, M = "produced_qty", "rejected_qty", "today_manufactured_qty"
 
@@ -372,10 +372,6 @@ def late_arrivals_by_month(facts: DataFrame, late_after_days: int = 7) -> DataFr
     )
 
 
-def quarter_index_col(d: str = "doc_date") -> Column:
-    return quarter_index(F.col(d))
-
-
 def quarter_bounds(quarters) -> list:
     """Inclusive date bounds of calendar quarters given as (year, quarter) pairs."""
     import datetime as dt

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import checks, clusters, feed_quality
-from shopfloor.operators.facts import load_production_records, quarantine_rows
+from shopfloor.operators.facts import load_production_records
+from shopfloor.plans.loading import quarantine_table
 from shopfloor.plans.star import build_star, report_facts
 from shopfloor.schema import FOREIGN_KEYS
+from shopfloor.session import work_dir
 from shopfloor.sources.feed import Tables
 
 
@@ -62,4 +64,6 @@ def customer_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_rows(Tables(spark, folder).feed())
+    """Every feed row the fact load drops or alters, with its reasons, written
+    as a table of its own (under the shared folder) and read back."""
+    return quarantine_table(spark, Tables(spark, folder).feed(), work_dir(spark, "quarantine"))

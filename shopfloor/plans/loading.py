@@ -599,5 +599,15 @@ def export_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_table(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
     """Write the quarantine rows as their own table and read them back."""
     sized(quarantine_rows(feed)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
 

@@ -170,13 +170,3 @@ STRING_LIMITS = {
     "designer": 100,
     "delivery_period": 50,
 }
-
-STAR_TABLES = [
-    "customers",
-    "employees",
-    "items",
-    "machines",
-    "operations",
-    "departments",
-    "production_records",
-]
