@@ -395,3 +395,28 @@ def slice_by_quarters(facts: DataFrame, quarters) -> DataFrame:
         c = (F.col("doc_date") >= F.lit(start)) & (F.col("doc_date") <= F.lit(end))
         cond = c if cond is None else (cond | c)
     return facts if cond is None else facts.where(cond)
+
+
+def machine_idle_days(facts: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per machine and month with facts: days the plant produced but the machine
+    did not, and their cost at the machine's current daily rate.
+
+    The plant's active days per month come from one grouped count; they are
+    joined to the machine-months on the month, one row per machine-month, so
+    no machine-by-month grid is ever built.
+    """
+    plant = facts.groupBy(month_start("doc_date").alias("month_start")).agg(
+        F.count_distinct("doc_date").alias("plant_active_days")
+    )
+    used = (
+        facts.where(F.col("machine_code").isNotNull())
+        .groupBy("machine_code", month_start("doc_date").alias("month_start"))
+        .agg(F.count_distinct("doc_date").alias("machine_active_days"))
+    )
+    idle = (F.col("plant_active_days") - F.col("machine_active_days")).cast("long")
+    j = used.join(plant, "month_start").join(machines.select("machine_code", "per_day_cost"), "machine_code", "left")
+    return j.select(
+        "machine_code", "month_start", "plant_active_days", "machine_active_days",
+        idle.alias("idle_days"), "per_day_cost",
+        (F.col("per_day_cost") * idle.cast("decimal(10,0)")).cast("decimal(20,2)").alias("idle_cost"),
+    )

@@ -172,3 +172,8 @@ def rejection_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_risk(test, model).select(
         "seq", "doc_date", *models.RISK_FEATURES, "critical", "risk_score"
     )
+
+
+def machine_idle_days(spark: SparkSession, folder: str) -> DataFrame:
+    t, feed, facts = _facts(spark, folder)
+    return an.machine_idle_days(facts, _dim(t, feed, MACHINES))

@@ -644,3 +644,15 @@ REFERENCE_SQL_WITHOUT_LOAD_TIME = {
 # and DuckDB; they agree to about 1e-12 but not bit for bit, so they are
 # compared with a tolerance and not offered for exact comparison.
 FLOATING_POINT_RESULTS = {"quarterly_output_trend", "machine_rejection_anomalies"}
+
+MACHINE_IDLE_DAYS = f"""{WITH},
+plant AS (SELECT CAST(date_trunc('month', doc_date) AS DATE) AS month_start, COUNT(DISTINCT doc_date) AS plant_active_days
+  FROM facts GROUP BY ALL),
+used AS (SELECT machine_code, CAST(date_trunc('month', doc_date) AS DATE) AS month_start,
+  COUNT(DISTINCT doc_date) AS machine_active_days FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL)
+SELECT u.machine_code, u.month_start, p.plant_active_days, u.machine_active_days,
+  p.plant_active_days - u.machine_active_days AS idle_days, m.per_day_cost,
+  CAST(m.per_day_cost * (p.plant_active_days - u.machine_active_days) AS DECIMAL(20,2)) AS idle_cost
+FROM used u JOIN plant p USING (month_start) LEFT JOIN machines m ON u.machine_code = m.machine_code"""
+
+REFERENCE_SQL["machine_idle_days"] = MACHINE_IDLE_DAYS
