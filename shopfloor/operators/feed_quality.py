@@ -23,34 +23,54 @@ CODE_AND_DEPARTMENT_COLUMNS = [
 ]
 
 
+# Common attribute slots of the five code dimensions, so one pass can carry all.
+_ATTRIBUTE_SLOTS = {
+    "customers": {"name": "cust_name", "buyer": "buyer"},
+    "employees": {"name": "emp_name"},
+    "items": {"name": "item_name"},
+    "machines": {"cost": "per_day_machine_cost"},
+    "operations": {"name": "operation_name"},
+}
+
+
 def dimension_conflicts(feed: DataFrame, dims=CODE_DIMENSIONS) -> DataFrame:
     """Codes whose feed rows carry more than one distinct attribute tuple.
 
     NULL counts as a value.  winner_seq is the largest seq, whose values the
-    dimension keeps.  Tuples are counted by grouping on (code, attributes), so
-    NULL-safe equality comes from the grouping itself.
+    dimension keeps.  One scan of the feed emits an entry per (dimension, code)
+    with its attributes in common slots; grouping on the entry counts rows per
+    distinct tuple (NULL-safe), and a second grouping per code counts tuples.
+    Both groupings combine map-side.
     """
-    parts = []
+    entries = []
     for d in dims:
-        versions = (
-            feed.where(present(d.key))
-            .groupBy(d.key, *d.feed_columns)
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_s"))
-        )
-        parts.append(
-            versions.groupBy(F.col(d.key).alias("code"))
-            .agg(
-                F.count(F.lit(1)).alias("n_versions"),
-                F.sum("_n").alias("n_rows"),
-                F.max("_s").alias("winner_seq"),
+        slots = _ATTRIBUTE_SLOTS[d.table]
+        entries.append(
+            F.when(
+                present(d.key),
+                F.struct(
+                    F.lit(d.table).alias("dimension"),
+                    F.col(d.key).alias("code"),
+                    (F.col(slots["name"]) if "name" in slots else F.lit(None).cast("string")).alias("name"),
+                    (F.col(slots["buyer"]) if "buyer" in slots else F.lit(None).cast("string")).alias("buyer"),
+                    (F.col(slots["cost"]) if "cost" in slots else F.lit(None).cast("decimal(10,2)")).alias("cost"),
+                ),
             )
-            .where(F.col("n_versions") > 1)
-            .select(F.lit(d.table).alias("dimension"), "code", "n_versions", "n_rows", "winner_seq")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    exploded = feed.select("seq", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    versions = exploded.groupBy("e.dimension", "e.code", "e.name", "e.buyer", "e.cost").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_s")
+    )
+    return (
+        versions.groupBy("dimension", "code")
+        .agg(
+            F.count(F.lit(1)).alias("n_versions"),
+            F.sum("_n").alias("n_rows"),
+            F.max("_s").alias("winner_seq"),
+        )
+        .where(F.col("n_versions") > 1)
+        .select("dimension", "code", "n_versions", "n_rows", "winner_seq")
+    )
 
 
 def fold_case_trailing(c: Column) -> Column:
@@ -59,18 +79,21 @@ def fold_case_trailing(c: Column) -> Column:
 
 
 def code_variants(feed: DataFrame, columns=CODE_AND_DEPARTMENT_COLUMNS) -> DataFrame:
-    """Spellings of a code or department that differ only in case or trailing spaces."""
-    stacked = None
-    for c in columns:
-        part = (
-            feed.where(present(c))
-            .groupBy(F.col(c).alias("variant"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(c).alias("column_name"), "variant", "n_rows")
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.withColumn("folded", fold_case_trailing(F.col("variant")))
-    # One row per distinct spelling: the window sees spellings, not feed rows.
+    """Spellings of a code or department that differ only in case or trailing spaces.
+
+    One scan emits a (column, spelling) entry per present value; spellings
+    are counted with a map-side combined grouping, and the window that finds
+    folded forms with two or more spellings sees one row per spelling.
+    """
+    entries = F.array(
+        *[F.when(present(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("variant"))) for c in columns]
+    )
+    stacked = (
+        feed.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        .groupBy("e.column_name", "e.variant")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("folded", fold_case_trailing(F.col("variant")))
+    )
     w = Window.partitionBy("column_name", "folded")
     return (
         stacked.withColumn("_k", F.count(F.lit(1)).over(w))
