@@ -100,20 +100,28 @@ def check_foreign_keys(facts: DataFrame, references: dict[str, DataFrame]) -> Da
     """Fact codes that the referenced table lacks; NULL passes.
 
     ``references`` maps a fact code column to a DataFrame holding that column.
-    Facts are reduced to distinct codes with counts before the anti join, so
-    the join sees one row per code.
+    One scan of the facts emits a (column, code) entry per non-NULL code and
+    counts them with a map-side combined grouping; one anti join against the
+    stacked reference codes then keeps the missing ones.
     """
-    parts = []
-    for col, ref in references.items():
-        codes = facts.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-        missing = codes.join(ref.select(col), col, "left_anti")
-        parts.append(
-            missing.select(
-                F.lit("production_records").alias("table_name"), F.lit("foreign_key").alias("rule"),
-                F.lit(col).alias("column_name"), F.col(col).alias("value"), F.col("n_rows").cast("long"),
-            )
-        )
-    return _union(parts, facts.sparkSession)
+    cols = list(references)
+    entries = F.array(
+        *[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in cols]
+    )
+    codes = (
+        facts.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        .groupBy("e.column_name", "e.value")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    known = None
+    for c, ref in references.items():
+        part = ref.select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+        known = part if known is None else known.unionByName(part)
+    missing = codes.join(known, ["column_name", "value"], "left_anti")
+    return missing.select(
+        F.lit("production_records").alias("table_name"), F.lit("foreign_key").alias("rule"),
+        "column_name", "value", F.col("n_rows").cast("long"),
+    )
 
 
 def check_types(feed: DataFrame, limits: dict[str, int] = STRING_LIMITS) -> DataFrame:
