@@ -1,12 +1,8 @@
-"""Connected components of customer codes linked by shared names or spellings.
+"""Clusters of customer codes linked by shared names or spellings.
 
-The graph is bipartite: codes on one side, folded tokens (a folded code or a
-folded name) on the other.  Labels start as the code itself and spread as
-minimums code -> token -> code until no label changes; the final label of a
-component is its smallest code.  Each round is two joins and two grouped
-minimums over the edge list, checkpointed so lineage stays short.  A token
-shared by many codes is reduced map-side by the grouped minimum, and its join
-partition can be split by adaptive skew handling.
+The graph has codes on one side and folded tokens (a folded code or a folded
+name) on the other.  Each code is linked to the smallest code that shares the
+token, and a cluster is a connected component of those links.
 """
 
 from __future__ import annotations
@@ -14,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.components import connected_components
 from shopfloor.operators.dimensions import present
 from shopfloor.operators.feed_quality import fold_name
-from shopfloor.session import checkpoint_base
+from shopfloor.session import stored
 
 
 def customer_link_edges(feed: DataFrame, master: DataFrame) -> DataFrame:
     """(cust_code, token) pairs: each code's folded code and folded names."""
     f = feed.where(present("cust_code")).select("cust_code", "cust_name")
     m = master.select("cust_code", "cust_name")
-    rows = f.unionByName(m)
+    rows = f.unionByName(m).distinct()
     by_code = rows.select("cust_code", F.concat(F.lit("C:"), fold_name(F.col("cust_code"))).alias("token"))
     by_name = rows.where(F.col("cust_name").isNotNull()).select(
         "cust_code", F.concat(F.lit("N:"), fold_name(F.col("cust_name"))).alias("token")
@@ -31,34 +28,11 @@ def customer_link_edges(feed: DataFrame, master: DataFrame) -> DataFrame:
     return by_code.unionByName(by_name).distinct()
 
 
-def connected_components(edges: DataFrame, node: str, token: str, *, max_rounds: int = 200) -> DataFrame:
-    """Label each node with the smallest node of its component.
-
-    Raises when the labels have not settled after ``max_rounds`` rounds, which
-    would mean a component far longer than any real name chain.
-    """
-    spark = edges.sparkSession
-    checkpoint_base(spark)
-    edges = edges.select(F.col(node).alias("_node"), F.col(token).alias("_tok")).checkpoint()
-    labels = edges.select("_node").distinct().withColumn("_label", F.col("_node")).checkpoint()
-    for _ in range(max_rounds):
-        tok = edges.join(labels, "_node").groupBy("_tok").agg(F.min("_label").alias("_tl"))
-        new = edges.join(tok, "_tok").groupBy("_node").agg(F.min("_tl").alias("_label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("_label", "_old"), "_node")
-            .where(F.col("_label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
-    raise RuntimeError("connected components did not settle")
-
-
 def customer_name_clusters(feed: DataFrame, master: DataFrame) -> DataFrame:
     """Codes in clusters of two or more, with the cluster's smallest code and size."""
-    comp = connected_components(customer_link_edges(feed, master), "cust_code", "token")
+    edges = stored(customer_link_edges(feed, master), "customer-tokens")
+    hubs = edges.groupBy("token").agg(F.min("cust_code").alias("hub"))
+    comp = connected_components(edges.join(hubs, "token"), "cust_code", "hub").withColumnRenamed("node", "cust_code")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         comp.join(sizes, "component")

@@ -2,13 +2,8 @@
 
 A global ``row_number()`` pulls every row into one task, and
 ``monotonically_increasing_id`` is neither dense nor stable across retries.
-Instead the order key is cut into buckets at approximate quantiles, rows are
-counted per bucket, the small table of counts is turned into offsets with a
-running total and broadcast, and each row's id is its bucket offset plus its
-``row_number`` inside the bucket.  Buckets are ranges of the order key, so the
-ids follow the key's order exactly; the quantiles only balance bucket sizes.
-Every step is a deterministic function of the input, so a lost task recomputes
-the same ids.
+Instead the rows are sorted into stored ranges of the key, and each row's id is
+its place in its range plus the rows of all earlier ranges.
 """
 
 from __future__ import annotations
@@ -16,44 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.ordered import ROWS_PER_BUCKET, range_buckets
+from shopfloor.operators.ordered import in_ranges
 
 
-def assign_ids(
-    df: DataFrame,
-    order_by: str,
-    name: str = "id",
-    start: int = 1,
-    *,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    n_rows: int | None = None,
-) -> DataFrame:
+def assign_ids(df: DataFrame, order_by: str, name: str = "id", start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
-    ``order_by`` must be unique and non-NULL (a sequence number or a key).
-    Ties would still get distinct ids but in an unspecified order.  ``n_rows``,
-    when the caller already knows it, saves the counting pass.
+    ``order_by`` is a column of any ordered type, best unique and non-NULL.  Ties
+    get distinct ids in an unspecified order.
     """
-    bucketed, n = range_buckets(df, order_by, "_bucket", rows_per_bucket=rows_per_bucket, n_rows=n_rows)
-    if n == 1:
-        # At most rows_per_bucket rows: one sort task is fine.
-        w = Window.orderBy(F.col(order_by))
-        return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most len(boundaries) + 1 rows: safe for one partition and a broadcast.
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))
-    ).select("_bucket", "_offset")
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_by))
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(
-            name,
-            (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("long"),
-        )
-        .drop("_bucket", "_offset")
-    )
+    rows = in_ranges(df, order_by)
+    # One row per range: small enough for one task and a broadcast.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_place") + F.lit(start).cast("long")).drop("_range", "_place", "_offset")
 
 
 def add_row_id(df: DataFrame, order_by: str, name: str = "id") -> DataFrame:

@@ -2,81 +2,44 @@
 
 A window ``partitionBy(key).orderBy(seq)`` sends all rows of a key to one
 task; when one machine or customer holds a third of the feed, that task holds
-a third of the data.  These helpers cut the order key into global ranges
-(:func:`range_buckets`) and run the window per (key, range).  The only step
-that sees a key's whole history is a window over one row per (key, range),
-whose size is bounded by the number of ranges, not by the data.
+a third of the data.  These helpers sort the rows into ranges of the order key
+(:func:`in_ranges`) and run the window per (key, range).  The only step that
+sees a key's whole history is a window over one row per (key, range), whose
+size is bounded by the number of ranges, not by the data.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows that one range (one window task) may hold.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 65_536
-
-
-def _bucket_of(order: Column, boundaries: list) -> Column:
-    """Number of ``boundaries`` (sorted) that are <= ``order``.
-
-    A binary search written as a fold over log2(n) steps, evaluated in the JVM.
-    """
-    n = len(boundaries)
-    steps = max(1, math.ceil(math.log2(n + 1)) + 1)
-    arr = F.array(*[F.lit(b) for b in boundaries])
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-
-    def step(acc, _i):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        go_right = F.element_at(arr, mid + 1) <= order
-        moved = F.when(
-            go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
-        ).otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
-        return F.when(acc["lo"] >= acc["hi"], acc).otherwise(moved)
+from shopfloor.session import stored
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
 
+def in_ranges(df: DataFrame, *order_by: str) -> DataFrame:
+    """Sort ``df`` into ranges and store it with ``_range`` and ``_place``.
 
-def range_buckets(
-    df: DataFrame, order_by: str, name: str = "_bucket", *, rows_per_bucket: int = ROWS_PER_BUCKET,
-    n_rows: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Add ``name``, a range number of ``order_by`` that grows with it.
-
-    Ranges are cut at approximate quantiles so each holds about
-    ``rows_per_bucket`` rows; the boundaries are fixed literals, so the
-    assignment is deterministic and survives task retries.  Returns the frame
-    and the number of ranges.
+    Ranges are numbered in the order of the columns ``order_by``, of any type, and
+    ``_place`` counts the rows of a range from 0.  Spark cuts the ranges by a
+    sample; the rows are stored, so that a lost task cannot cut them anew.
     """
-    if n_rows is None:
-        n_rows = df.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
-    if buckets == 1:
-        return df.withColumn(name, F.lit(0)), 1
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, buckets * 100)
-    row = df.agg(F.percentile_approx(order_by, probs, accuracy).alias("b")).first()
-    boundaries = sorted(set(row["b"] or []))
-    return df.withColumn(name, _bucket_of(F.col(order_by), boundaries)), len(boundaries) + 1
+    place = F.monotonically_increasing_id()  # the partition's number, then the row's
+    parts = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_place", place)
+    return stored(
+        parts.withColumns({"_range": F.shiftright("_place", 33).cast("int"), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)}), "ranges"
+    )
 
 
 def previous_in_order(
-    df: DataFrame, keys: list[str], order_by: str, cols: list[str], *, prefix: str = "prev_",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, keys: list[str], order_by: str, cols: list[str], *, prefix: str = "prev_"
 ) -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` on the key's previous row in
     ``order_by`` order (NULL on the key's first row).  ``order_by`` is unique."""
-    b, n = range_buckets(df, order_by, "_bucket", rows_per_bucket=rows_per_bucket)
+    b = in_ranges(df, order_by).drop("_place").withColumnRenamed("_range", "_bucket")
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_by)
     out = b.withColumn("_rn", F.row_number().over(inner))
     for c in cols:
         out = out.withColumn(prefix + c, F.lag(c).over(inner))
-    if n == 1:
-        return out.drop("_bucket", "_rn")
     last = b.groupBy(*keys, "_bucket").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("_last")
     )
@@ -96,17 +59,14 @@ def previous_in_order(
 
 
 def running_count(
-    df: DataFrame, keys: list[str], order_by: str, flag: str, name: str,
-    *, rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, keys: list[str], order_by: str, flag: str, name: str
 ) -> DataFrame:
     """Add ``name``: per key, the number of rows up to and including this one
     (in ``order_by`` order) whose boolean ``flag`` is true."""
-    b, n = range_buckets(df, order_by, "_bucket", rows_per_bucket=rows_per_bucket)
+    b = in_ranges(df, order_by).drop("_place").withColumnRenamed("_range", "_bucket")
     f = F.col(flag).cast("long")
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     out = b.withColumn("_within", F.sum(f).over(inner))
-    if n == 1:
-        return out.withColumn(name, F.col("_within")).drop("_bucket", "_within")
     totals = b.groupBy(*keys, "_bucket").agg(F.sum(f).alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

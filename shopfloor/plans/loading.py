@@ -317,7 +317,7 @@ def load_star_incremental_to(
         rows = fact_rows(part).drop("arrived_at")
         n_facts = rows.count()
         facts = (
-            assign_ids(rows, "seq", "record_id", start_id, n_rows=n_facts)
+            assign_ids(rows, "seq", "record_id", start_id)
             .withColumn("created_at", F.current_timestamp())
             .withColumn("load_batch", F.lit(batch))
             .withColumn("load_attempt", F.lit(attempt))

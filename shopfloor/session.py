@@ -50,6 +50,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it again.
+
+    Cuts the lineage: later steps read the files, whichever executors are lost.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized(df: DataFrame, *cols: str) -> DataFrame:
     """Let adaptive execution size the partitions of ``df`` before a write.
 

@@ -144,7 +144,7 @@ def ingest_facts(
         _append(quarantine_rows(batch), quarantine_path, batch_id, attempt)
         rows = fact_rows(batch).drop("arrived_at")
         n = rows.count()
-        facts = assign_ids(rows, "seq", "record_id", before + 1, n_rows=n)
+        facts = assign_ids(rows, "seq", "record_id", before + 1)
         facts = facts.withColumn("created_at", F.current_timestamp()).select(*FACT_COLUMNS)
         _append(facts.withColumn("doc_month", month_start(F.col("doc_date"))), facts_path, batch_id, attempt, ["doc_month"])
         _commit(spark, facts_path, batch_id, attempt, n_facts=n)

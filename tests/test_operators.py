@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import approx, clusters, feed_quality
+from shopfloor.operators.components import connected_components
 from shopfloor.operators.ids import assign_ids
 from shopfloor.operators.ordered import previous_in_order, running_count
 from shopfloor.plans.star import report_facts
@@ -27,18 +28,43 @@ def keyed(spark):
     return spark.createDataFrame(rows, "k string, seq long, v int"), rows
 
 
-@pytest.mark.parametrize("per_bucket", [10_000_000, 97, 1])
-def test_assign_ids_dense_in_order(spark, keyed, per_bucket):
+@pytest.fixture
+def ranges(spark, request):
+    """Sort into this many ranges."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield request.param
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("ranges", [1, 40], indirect=True)
+def test_assign_ids_to_text_keys(spark, ranges):
+    names = [f"{chr(65 + i % 26)}é{i}" for i in range(2000)]
+    got = {r["k"]: r["id"] for r in assign_ids(spark.createDataFrame([(n,) for n in names], "k string"), "k").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
+
+
+def test_long_chains_are_one_component(spark):
+    chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(300)]
+    links = spark.createDataFrame([*chain, ("x", "x"), ("y", "z"), ("y", None)], "a string, b string")
+    got = {r["node"]: r["component"] for r in connected_components(links, "a", "b").collect()}
+    assert got == {**{f"c{i:03d}": "c000" for i in range(301)}, "x": "x", "y": "y", "z": "y"}
+
+
+@pytest.mark.parametrize("ranges", [1, 40], indirect=True)
+def test_assign_ids_dense_in_order(spark, keyed, ranges):
     df, rows = keyed
-    got = {r["seq"]: r["id"] for r in assign_ids(df, "seq", "id", 5, rows_per_bucket=per_bucket).collect()}
+    got = {r["seq"]: r["id"] for r in assign_ids(df, "seq", "id", 5).collect()}
     want = {s: i + 5 for i, s in enumerate(sorted(r[1] for r in rows))}
     assert got == want
 
 
-@pytest.mark.parametrize("per_bucket", [10_000_000, 113])
-def test_previous_in_order(keyed, per_bucket):
+@pytest.mark.parametrize("ranges", [1, 40], indirect=True)
+def test_previous_in_order(keyed, ranges):
     df, rows = keyed
-    got = {r["seq"]: r["prev_v"] for r in previous_in_order(df, ["k"], "seq", ["v"], rows_per_bucket=per_bucket).collect()}
+    got = {r["seq"]: r["prev_v"] for r in previous_in_order(df, ["k"], "seq", ["v"]).collect()}
     want, last = {}, {}
     for k, s, v in sorted(rows, key=lambda t: t[1]):
         want[s] = last.get(k)
@@ -46,11 +72,11 @@ def test_previous_in_order(keyed, per_bucket):
     assert got == want
 
 
-@pytest.mark.parametrize("per_bucket", [10_000_000, 89])
-def test_running_count(keyed, per_bucket):
+@pytest.mark.parametrize("ranges", [1, 40], indirect=True)
+def test_running_count(keyed, ranges):
     df, rows = keyed
     flagged = df.withColumn("f", F.coalesce(F.col("v") == 1, F.lit(False)))
-    got = {r["seq"]: r["n"] for r in running_count(flagged, ["k"], "seq", "f", "n", rows_per_bucket=per_bucket).collect()}
+    got = {r["seq"]: r["n"] for r in running_count(flagged, ["k"], "seq", "f", "n").collect()}
     want, acc = {}, {}
     for k, s, v in sorted(rows, key=lambda t: t[1]):
         acc[k] = acc.get(k, 0) + (1 if v == 1 else 0)
