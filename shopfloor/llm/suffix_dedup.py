@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shopfloor.llm import windows
 from shopfloor.session import stored
@@ -241,3 +242,9 @@ def _cut(text: pa.Scalar, runs: pa.Scalar, length: int) -> dict:
         spans = list(zip(starts.tolist(), ends.tolist()))
         kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
     return {"n_bytes": len(data), "n_removed": len(data) - len(kept), "removed": [{"start": a, "end": b} for a, b in spans], "kept_bytes": kept}
+
+
+@F.arrow_udf(StringType())
+def whole_characters(data: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without the remains of characters that were cut in half."""
+    return pa.array([b.as_py().decode(errors="ignore") if b.is_valid else None for b in data], pa.string())
