@@ -187,7 +187,8 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     def ids(texts: pa.Array) -> pa.Array:
         return codec(model).encode(texts.fill_null("").to_pylist())
 
-    return docs.withColumn("token_ids", ids(text_col)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    # Marked so, the tokens are made once, however many columns are derived from them.
+    return docs.withColumn("token_ids", ids.asNondeterministic()(text_col)).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFrame:
@@ -195,6 +196,6 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFra
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        return pa.array([codec(model).decode(x or []) for x in ids.to_pylist()], pa.string())
+        return pa.array([codec(model).decode(x.as_py() or []) for x in ids], pa.string())
 
     return docs.withColumn("decoded", text(ids_col))
