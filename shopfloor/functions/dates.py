@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A document date is accepted only in this exact shape: ISO date, optionally
 # one space and a 24-hour time.  Leading blanks, slashes and other orders fail.
-DOC_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DOC_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def parse_doc_date(c) -> Column:

@@ -98,8 +98,12 @@ def mean(term, places: int) -> Column:
 
 
 def mean_money(c, places: int) -> Column:
-    """Exact mean of a money column rounded to ``places``."""
-    return mean(as_money(c), places)
+    """Exact mean of a money column, rounded once to ``places``.
+
+    The sum keeps two places only, which leaves the quotient enough digits.
+    """
+    money = as_money(c)
+    return F.when(F.count(money) > 0, F.round(F.sum(money).cast("decimal(22,2)") / F.count(money).cast(_INT), places).cast("double"))
 
 
 def big_sum(c) -> Column:

@@ -44,6 +44,7 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     ``fmt`` is ``parquet`` or ``csv``.  CSV exports must carry a header, quote
     strings with '"' and double inner quotes; an empty quoted field is the
     empty string and an empty unquoted field is NULL, so the two stay apart.
+    A quoted field may hold line breaks, so each file is read by one task.
     """
     if fmt == "parquet":
         return spark.read.schema(FEED_SCHEMA).parquet(path)
@@ -52,6 +53,7 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
             spark.read.schema(FEED_SCHEMA)
             .option("header", True)
             .option("mode", "FAILFAST")
+            .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", None)
