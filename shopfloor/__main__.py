@@ -2,9 +2,11 @@
 
     python -m shopfloor show department_performance /data/plant
     python -m shopfloor load-full /data/plant /warehouse/star
+    python -m shopfloor show department_performance /warehouse/star
     python -m shopfloor load-incremental /data/plant /warehouse/star-incremental
     python -m shopfloor strict-load /data/plant /warehouse/star-strict
 
+``show`` reads a feed folder, or a star that ``load-full`` stored.
 ``strict-load`` prints the rule report and exits with status 1, writing
 nothing, when any declared constraint is broken.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from shopfloor.plans import analyses, feed_checks, loading, reports
 from shopfloor.session import configure
+from shopfloor.sources import star_io
 from shopfloor.sources.feed import Tables
 
 JOB_MODULES = [reports, analyses, feed_checks, loading]
@@ -46,7 +49,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = configure(SparkSession.builder.appName("shopfloor").getOrCreate())
     if args.command == "show":
-        _job(args.job)(spark, args.folder).show(args.rows, truncate=False)
+        if args.job in loading.FINAL_VIEWS and star_io.published(spark, args.folder):
+            rows = loading.report_views(star_io.read_star(spark, args.folder))[args.job]
+        else:
+            rows = _job(args.job)(spark, args.folder)
+        rows.show(args.rows, truncate=False)
         return 0
     tables = Tables(spark, args.folder)
     feed = tables.feed()

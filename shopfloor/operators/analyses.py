@@ -387,8 +387,8 @@ def quarter_bounds(quarters) -> list:
 def slice_by_quarters(facts: DataFrame, quarters) -> DataFrame:
     """Keep facts whose document date lies in one of the given (year, quarter)s.
 
-    Written as date ranges so the bounds push down to the scan and prune
-    month partitions of stored facts.
+    Written as date ranges so the bounds push down to the scan, where they skip
+    row groups of stored facts.
     """
     cond = None
     for start, end in quarter_bounds(quarters):
@@ -398,21 +398,22 @@ def slice_by_quarters(facts: DataFrame, quarters) -> DataFrame:
 
 
 def machine_idle_days(facts: DataFrame, machines: DataFrame) -> DataFrame:
-    """Per machine and month with facts: days the plant produced but the machine
-    did not, and their cost at the machine's current daily rate.
+    """Per machine and month: days the plant produced but the machine did not,
+    and their cost at the machine's current daily rate.
 
-    The plant's active days per month come from one grouped count; they are
-    joined to the machine-months on the month, one row per machine-month, so
-    no machine-by-month grid is ever built.
+    The months are those from the machine's first to its last use in which the
+    plant produced, so a month in which the machine stood still counts in full.
     """
-    plant = facts.groupBy(month_start("doc_date").alias("month_start")).agg(
-        F.count_distinct("doc_date").alias("plant_active_days")
-    )
+    month = month_start("doc_date").alias("month_start")
+    plant = facts.groupBy(month).agg(F.count_distinct("doc_date").alias("plant_active_days"))
     used = (
         facts.where(F.col("machine_code").isNotNull())
-        .groupBy("machine_code", month_start("doc_date").alias("month_start"))
+        .groupBy("machine_code", month)
         .agg(F.count_distinct("doc_date").alias("machine_active_days"))
     )
+    months = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("interval 1 month"))
+    life = used.groupBy("machine_code").agg(months.alias("months")).select("machine_code", F.explode("months").alias("month_start"))
+    used = life.join(used, ["machine_code", "month_start"], "left").fillna(0, ["machine_active_days"])
     idle = (F.col("plant_active_days") - F.col("machine_active_days")).cast("long")
     j = used.join(plant, "month_start").join(machines.select("machine_code", "per_day_cost"), "machine_code", "left")
     return j.select(

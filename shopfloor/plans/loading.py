@@ -102,19 +102,19 @@ def upsert_operation_master(spark: SparkSession, folder: str) -> DataFrame:
 def load_star_full_to(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
     """Rebuild all seven tables at ``out`` from the feed and validate them.
 
-    Dimensions are written before facts; a re-run replaces every table.  The
-    unique-key, not-null and type reports on what was written are kept in
-    ``out/quality_report``.  Returns the facts as read back.
+    Dimensions are written before facts; a re-run publishes a new version of
+    every table.  The unique-key, not-null and type reports on what was written
+    are kept beside them in ``quality_report``.  Returns the facts as read back.
     """
     star = build_star(feed)
-    star_io.write_star(star.tables(), out)
+    version = star_io.write_star(star.tables(), out)
     written = star_io.read_star(spark, out)
     report = (
         checks.check_unique_keys(written)
         .unionByName(checks.check_required(written))
         .unionByName(checks.check_types(feed))
     )
-    sized(report).write.mode("overwrite").parquet(f"{out.rstrip('/')}/quality_report")
+    sized(report).write.parquet(f"{version}/quality_report")
     return written["production_records"]
 
 
@@ -129,6 +129,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("batch", T.IntegerType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("batch_month", T.DateType()),
+        T.StructField("max_seq", T.LongType()),
         T.StructField("max_record_id", T.LongType()),
         T.StructField("snapshot", T.StringType()),
     ]
@@ -185,13 +186,7 @@ class IncrementalState:
 
 
 def _read_log(spark: SparkSession, path: str) -> IncrementalState:
-    log_path = f"{path}/_log"
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(log_path).collect()
-    except Exception as exc:  # no batch committed yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        rows = []
+    rows = star_io.read_or_empty(spark, f"{path}/_log", LOG_SCHEMA).collect()
     return IncrementalState(path, {r["batch"]: r for r in rows})
 
 
@@ -278,10 +273,14 @@ def _current_snapshot(spark: SparkSession, state: IncrementalState, masters: dic
 
 
 def load_star_incremental_to(
-    spark: SparkSession, feed: DataFrame, masters: dict[str, DataFrame], out: str, *, max_batches: int | None = None
+    spark: SparkSession, feed: DataFrame, masters: dict[str, DataFrame], out: str
 ) -> IncrementalState:
     """Apply the feed to the masters in calendar months of arrival, oldest first.
 
+    Only rows later than the last committed one are applied, by ``seq``, which
+    follows arrival.  A later call may so pass the grown feed or its new rows
+    alone, even if the feed was cut within a month.
+
     Each batch upserts the five code dimensions, adds new department names
     (next ids, code-point order within the batch) and appends its facts with
     record ids continuing from the stored maximum.  A batch writes its six
@@ -289,23 +288,18 @@ def load_star_incremental_to(
     facts with a fresh attempt id, and commits by appending one row to the
     ``_log`` table.  Readers see only committed attempts, so a stop at any
     point leaves the star as of the last committed batch, and a re-run resumes
-    at the first uncommitted batch.  ``max_batches`` limits how many batches
-    this call applies (to stop on purpose).
+    with the first uncommitted row.
 
     Per batch the work is one snapshot write (one grouped pass over the batch
     and one join with the previous snapshot), one count and one write of
-    facts, and the log row; the month filter on ``arrived_at`` is pushed into
-    the scan.
+    facts, and the log row; the filters on ``arrived_at`` and ``seq`` are
+    pushed into the scan.
     """
     state = _read_log(spark, out)
+    if state.last is not None:
+        feed = feed.where(F.col("seq") > state.last["max_seq"])
     months = [r[0] for r in feed.select(F.trunc(utc_date("arrived_at"), "month").alias("m")).distinct().orderBy("m").collect()]
-    applied_now = 0
-    for batch, month in enumerate(months, start=1):
-        if batch in state.applied:
-            continue
-        if max_batches is not None and applied_now >= max_batches:
-            break
-        prev = state.last
+    for batch, month in enumerate(months, start=max(state.applied, default=0) + 1):
         attempt = uuid.uuid4().hex[:12]
         lo, hi = _month_bounds(month)
         part = feed.where((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
@@ -313,28 +307,22 @@ def load_star_incremental_to(
         snapshot_df = merge_stacked(current, stacked_latest(part)).unionByName(add_stacked_departments(current, part))
         snapshot = f"{out}/dimensions/batch={batch:05d}-{attempt}"
         snapshot_df.write.partitionBy("table").parquet(snapshot)
-        start_id = (prev["max_record_id"] if prev is not None else 0) + 1
-        rows = fact_rows(part).drop("arrived_at")
-        n_facts = rows.count()
+        last_id = state.last["max_record_id"] if state.last is not None else 0
+        max_seq, n_facts = part.agg(F.max("seq"), F.count_if(keep_condition())).first()
         facts = (
-            assign_ids(rows, "seq", "record_id", start_id)
+            assign_ids(fact_rows(part).drop("arrived_at"), "seq", "record_id", last_id + 1)
             .withColumn("created_at", F.current_timestamp())
             .withColumn("load_batch", F.lit(batch))
             .withColumn("load_attempt", F.lit(attempt))
         )
         star_io.write_facts(facts, f"{out}/production_records", mode="append", extra=["load_batch", "load_attempt"])
-        row = (batch, attempt, month, start_id - 1 + n_facts, snapshot)
-        spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{out}/_log")
-        state.applied[batch] = _LogRow(dict(zip(LOG_SCHEMA.fieldNames(), row)))
-        applied_now += 1
+        _commit_batch(spark, state, (batch, attempt, month, max_seq, last_id + n_facts, snapshot))
     return state
 
 
-class _LogRow(dict):
-    """A committed log row, readable like a Row."""
-
-    def asDict(self):
-        return dict(self)
+def _commit_batch(spark: SparkSession, state: IncrementalState, row: tuple) -> None:
+    spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{state.path}/_log")
+    state.applied[row[0]] = dict(zip(LOG_SCHEMA.fieldNames(), row))
 
 
 def _committed_facts(spark: SparkSession, out: str, attempts: set) -> DataFrame:
@@ -358,40 +346,37 @@ def incremental_star(spark: SparkSession, state: IncrementalState) -> dict[str,
 
 def incremental_report(feed: DataFrame, masters: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows before (in the master), updated (master keys the feed
-    carries), inserted (new keys or facts) and after (final rows).
+    carries), inserted (new keys or facts) and after (rows of the stored star).
 
-    Each dimension's figures come from one full outer join of master keys and
-    feed keys; the fact figures from the committed facts.
+    One grouping by table and key counts the rows of masters, feed and star;
+    the fact figures come from the committed facts.
     """
-    parts = []
-    for dim in CODE_DIMENSIONS:
-        m = masters[dim.master].select(dim.key, F.lit(1).alias("_m"))
-        f = latest_by_code(feed, dim).select(dim.key, F.lit(1).alias("_f"))
-        parts.append(_key_counts(dim.table, m.join(f, dim.key, "full_outer"), updates=True))
-    dm = masters["department_master"].select("department_name", F.lit(1).alias("_m"))
-    fn = department_names(feed).select("department_name", F.lit(1).alias("_f"))
-    parts.append(_key_counts("departments", dm.join(fn, "department_name", "full_outer"), updates=False))
-    fc = star["production_records"].agg(F.count(F.lit(1)).alias("n"))
-    parts.append(
-        fc.select(
-            F.lit("production_records").alias("table_name"), F.lit(0).cast("long").alias("rows_before"),
-            F.lit(0).cast("long").alias("rows_updated"), F.col("n").alias("rows_inserted"), F.col("n").alias("rows_after"),
-        )
+    key = F.when(F.col("table") == "departments", F.col("name")).otherwise(F.col("code")).alias("key")
+
+    def marked(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("table", key, *[F.lit(int(side == s)).alias(s) for s in ("before", "fed", "after")])
+
+    stored_rows = None
+    for table in SNAPSHOT_COLUMNS:
+        part = _to_snapshot(table, star[table])
+        stored_rows = part if stored_rows is None else stored_rows.unionByName(part)
+    rows = marked(_stacked_masters(masters), "before").unionByName(marked(stored_rows, "after"))
+    keys = rows.unionByName(marked(stacked_latest(feed).withColumn("department_id", F.lit(None)), "fed"))
+    keys = keys.groupBy("table", "key").agg(*[F.sum(c).alias(c) for c in ("before", "fed", "after")])
+    known = F.col("before") > 0
+    tables = keys.groupBy(F.col("table").alias("table_name")).agg(
+        F.sum("before").alias("rows_before"),
+        F.count_if(known & (F.col("fed") > 0)).alias("rows_updated"),
+        F.sum(F.when(~known, F.col("after")).otherwise(0)).alias("rows_inserted"),
+        F.sum("after").alias("rows_after"),
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _key_counts(table: str, joined: DataFrame, *, updates: bool) -> DataFrame:
-    in_both = F.col("_m").isNotNull() & F.col("_f").isNotNull()
-    return joined.agg(
-        F.count("_m").cast("long").alias("rows_before"),
-        (F.count_if(in_both) if updates else F.lit(0)).cast("long").alias("rows_updated"),
-        F.count_if(F.col("_m").isNull()).cast("long").alias("rows_inserted"),
-        F.count(F.lit(1)).cast("long").alias("rows_after"),
-    ).select(F.lit(table).alias("table_name"), "rows_before", "rows_updated", "rows_inserted", "rows_after")
+    n = F.count(F.lit(1))
+    zero = F.lit(0).cast("long")
+    facts = star["production_records"].agg(
+        F.lit("production_records").alias("table_name"), zero.alias("rows_before"), zero.alias("rows_updated"),
+        n.alias("rows_inserted"), n.alias("rows_after"),
+    )
+    return tables.unionByName(facts)
 
 
 def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,34 +545,34 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star once and publish the reports as views over its tables."""
     t = Tables(spark, folder)
-    feed = t.feed()
-    # The views read the five code dimensions and the facts, not the departments.
-    star = {**merged_dimensions(feed, t.masters()), "production_records": load_production_records(feed)}
-    names = register_views(spark, star)
-    return view_row_counts(spark, names)
+    out = work_dir(spark, "star-views")
+    star_io.write_star(build_star(t.feed(), t.masters()).tables(), out)
+    return view_row_counts(spark, register_views(spark, star_io.read_star(spark, out)))
 
 
 def export_extract(spark: SparkSession, dashboard: DataFrame, out: str) -> DataFrame:
     """Write the dashboard rows partitioned by production year and month.
 
-    Partitions present in this run replace those of an earlier run (dynamic
-    partition overwrite), so a partition never holds rows twice.  Returns one
-    row per written partition with its row count and value, read back.
+    Each run publishes a whole new extract, so months that an earlier run wrote
+    and this one lacks are gone; :func:`read_extract` reads the newest.  Adaptive
+    execution splits large months over tasks.  Returns one row per written
+    partition with its row count and value, read back.
     """
-    (
-        dashboard.repartitionByRange("production_year", "production_month", "record_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("production_year", "production_month")
-        .parquet(out)
-    )
-    back = spark.read.schema(dashboard.schema).parquet(out)
+    months = ["production_year", "production_month"]
+    star_io.publish(spark, out, dashboard.hint("rebalance", *months).write.partitionBy(*months).parquet)
+    back = read_extract(spark, out, dashboard.schema)
     return back.groupBy("production_year", "production_month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("total_value").cast("decimal(22,2)").alias("total_value")
     )
 
 
+def read_extract(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest extract at ``out``."""
+    return spark.read.schema(schema).parquet(star_io.published(spark, out)[1])
+
+
 def export_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     feed = t.feed()

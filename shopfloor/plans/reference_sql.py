@@ -649,10 +649,14 @@ MACHINE_IDLE_DAYS = f"""{WITH},
 plant AS (SELECT CAST(date_trunc('month', doc_date) AS DATE) AS month_start, COUNT(DISTINCT doc_date) AS plant_active_days
   FROM facts GROUP BY ALL),
 used AS (SELECT machine_code, CAST(date_trunc('month', doc_date) AS DATE) AS month_start,
-  COUNT(DISTINCT doc_date) AS machine_active_days FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL)
-SELECT u.machine_code, u.month_start, p.plant_active_days, u.machine_active_days,
-  p.plant_active_days - u.machine_active_days AS idle_days, m.per_day_cost,
-  CAST(m.per_day_cost * (p.plant_active_days - u.machine_active_days) AS DECIMAL(20,2)) AS idle_cost
-FROM used u JOIN plant p USING (month_start) LEFT JOIN machines m ON u.machine_code = m.machine_code"""
+  COUNT(DISTINCT doc_date) AS machine_active_days FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL),
+life AS (SELECT machine_code, MIN(month_start) AS first_month, MAX(month_start) AS last_month FROM used GROUP BY ALL),
+days AS (SELECT l.machine_code, p.month_start, p.plant_active_days, COALESCE(u.machine_active_days, 0) AS machine_active_days
+  FROM life l JOIN plant p ON p.month_start BETWEEN l.first_month AND l.last_month
+  LEFT JOIN used u ON u.machine_code = l.machine_code AND u.month_start = p.month_start)
+SELECT d.machine_code, d.month_start, d.plant_active_days, d.machine_active_days,
+  d.plant_active_days - d.machine_active_days AS idle_days, m.per_day_cost,
+  CAST(m.per_day_cost * (d.plant_active_days - d.machine_active_days) AS DECIMAL(20,2)) AS idle_cost
+FROM days d LEFT JOIN machines m ON d.machine_code = m.machine_code"""
 
 REFERENCE_SQL["machine_idle_days"] = MACHINE_IDLE_DAYS

@@ -1,13 +1,17 @@
 """Writing and reading the star's tables as parquet.
 
 Facts are stored partitioned by calendar month of ``doc_date`` (column
-``doc_month``), sorted by date within each written file, so date filters
-prune month folders and skip row groups.  Dimensions are
-small enough to write as they are.
+``doc_month``), sorted by date within each written file.  Date bounds given to
+:func:`read_facts` prune month folders; other date filters skip row groups.
+
+A rebuild writes a new version folder and publishes it when it is complete, so
+readers never see half of one, and earlier versions stay untouched.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +43,39 @@ FACT_PARTITION = "doc_month"
 STORED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(FACT_PARTITION, T.DateType())])
 
 
-def write_dimension(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    sized(df).write.mode(mode).parquet(path)
+PUBLISHED_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("path", T.StringType())])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The parquet table at ``path``, or no rows before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def published(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete version under ``base``."""
+    newest = read_or_empty(spark, f"{base.rstrip('/')}/_published", PUBLISHED_SCHEMA).agg(F.max(F.struct("version", "path"))).first()[0]
+    return newest and tuple(newest)
+
+
+def publish(spark: SparkSession, base: str, write) -> str:
+    """Call ``write(folder)`` with a new version folder under ``base``, then publish it."""
+    last = published(spark, base)
+    version = last[0] + 1 if last else 1
+    path = f"{base.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+    write(path)
+    spark.createDataFrame([(version, path)], PUBLISHED_SCHEMA).write.mode("append").parquet(f"{base.rstrip('/')}/_published")
+    return path
 
 
-def write_facts(facts: DataFrame, path: str, *, mode: str = "overwrite", extra: list | None = None) -> None:
+def write_facts(facts: DataFrame, path: str, *, mode: str = "errorifexists", extra: list | None = None) -> None:
     """Write facts partitioned by document month.
 
-    ``mode="overwrite"`` replaces the whole table (a full rebuild); ``append``
-    adds files.  ``extra`` names additional data columns to keep.  Facts come
+    ``mode="append"`` adds files to a table.  ``extra`` names additional data columns to keep.  Facts come
     out of the id assignment partitioned by ranges of seq, which follow arrival
     time, so each task already holds a few neighbouring months; rows are only
     sorted within each task before the write, without another shuffle.
@@ -58,20 +86,24 @@ def write_facts(facts: DataFrame, path: str, *, mode: str = "overwrite", extra:
         .withColumn(FACT_PARTITION, month_start(F.col("doc_date")))
         .sortWithinPartitions(FACT_PARTITION, "doc_date", "seq")
     )
-    (
-        out.write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(FACT_PARTITION)
-        .parquet(path)
-    )
+    out.write.mode(mode).partitionBy(FACT_PARTITION).parquet(path)
+
 
+def read_facts(
+    spark: SparkSession, path: str, extra: T.StructType | None = None, *, since: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Facts with their declared types; the month partition column is dropped.
 
-def read_facts(spark: SparkSession, path: str, extra: T.StructType | None = None) -> DataFrame:
-    """Facts with their declared types; the month partition column is dropped."""
+    ``since`` and ``until`` bound ``doc_date``, both included, and prune the months outside.
+    """
     schema = STORED_FACT_SCHEMA
     if extra is not None:
         schema = T.StructType([*FACT_SCHEMA.fields, *extra.fields, T.StructField(FACT_PARTITION, T.DateType())])
     df = spark.read.schema(schema).parquet(path)
+    if since is not None:
+        df = df.where((F.col(FACT_PARTITION) >= F.lit(since.replace(day=1))) & (F.col("doc_date") >= F.lit(since)))
+    if until is not None:
+        df = df.where((F.col(FACT_PARTITION) <= F.lit(until)) & (F.col("doc_date") <= F.lit(until)))
     keep = [*FACT_COLUMNS, *([f.name for f in extra.fields] if extra is not None else [])]
     return df.select(*keep)
 
@@ -80,28 +112,29 @@ def read_dimension(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def write_star(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
-    """Write the six dimension tables, then the facts, replacing earlier ones.
+def write_star(tables: dict[str, DataFrame], base: str) -> str:
+    """Write the six dimension tables and the facts as a new version, and publish it.
 
-    Dimensions go first so that no reader ever sees facts whose codes are
-    missing from the published dimensions.  The six dimension writes are
-    independent Spark jobs, submitted together from driver threads so they
-    share the cluster; the fact write starts once all of them have finished.
-    Returns the table paths.
+    The six dimension writes are independent Spark jobs, submitted together from
+    driver threads so they share the cluster; the fact write starts once all of
+    them have finished.  Returns the version's folder.
     """
-    base = path.rstrip("/")
-    paths = {name: f"{base}/{name}" for name in TABLE_SCHEMAS}
-    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
-        done = [pool.submit(write_dimension, tables[name], p) for name, p in paths.items()]
-        for job in done:
-            job.result()
-    paths["production_records"] = f"{base}/production_records"
-    write_facts(tables["production_records"], paths["production_records"])
-    return paths
-
-
-def read_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    base = path.rstrip("/")
-    out = {name: read_dimension(spark, name, f"{base}/{name}") for name in TABLE_SCHEMAS}
-    out["production_records"] = read_facts(spark, f"{base}/production_records")
+
+    def write(path: str) -> None:
+        with ThreadPoolExecutor(max_workers=len(TABLE_SCHEMAS)) as pool:
+            done = [pool.submit(sized(tables[name]).write.parquet, f"{path}/{name}") for name in TABLE_SCHEMAS]
+            for job in done:
+                job.result()
+        write_facts(tables["production_records"], f"{path}/production_records")
+
+    return publish(tables["production_records"].sparkSession, base, write)
+
+
+def read_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The seven tables of the newest version that :func:`write_star` published."""
+    newest = published(spark, base)
+    if newest is None:
+        raise ValueError(f"no star has been published at {base}")
+    out = {name: read_dimension(spark, name, f"{newest[1]}/{name}") for name in TABLE_SCHEMAS}
+    out["production_records"] = read_facts(spark, f"{newest[1]}/production_records")
     return out

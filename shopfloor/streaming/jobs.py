@@ -30,6 +30,7 @@ from shopfloor.operators.ids import assign_ids
 from shopfloor.operators.reports import quality_grade
 from shopfloor.schema import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
 from shopfloor.session import sized
+from shopfloor.sources.star_io import read_or_empty
 
 BATCH = "stream_batch"
 LATENESS_DAYS = 4
@@ -79,18 +80,9 @@ def _commit(spark: SparkSession, base: str, batch_id: int, attempt: str, *, n_fa
     row.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/_commits")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _commits(spark: SparkSession, base: str) -> DataFrame:
     """The latest committed attempt of each batch (one row per batch)."""
-    c = _read_or_empty(spark, f"{base}/_commits", COMMIT_SCHEMA)
+    c = read_or_empty(spark, f"{base}/_commits", COMMIT_SCHEMA)
     return c.groupBy(BATCH).agg(
         F.max_by(F.struct(ATTEMPT, "n_facts", "snapshot"), "committed_at").alias("c")
     ).select(BATCH, "c.*")
@@ -100,7 +92,7 @@ def _committed(spark: SparkSession, path: str, base: str, schema: T.StructType)
     """Rows of ``path`` that belong to committed attempts.  The commit table has
     one row per batch, so broadcasting it is bounded by the number of batches."""
     keys = _commits(spark, base).select(BATCH, ATTEMPT)
-    return _read_or_empty(spark, path, schema).join(F.broadcast(keys), [BATCH, ATTEMPT], "left_semi")
+    return read_or_empty(spark, path, schema).join(F.broadcast(keys), [BATCH, ATTEMPT], "left_semi")
 
 
 # --- fact ingest -----------------------------------------------------------------------

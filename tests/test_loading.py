@@ -26,25 +26,53 @@ def small(spark):
     return t.feed(), t.masters()
 
 
-def test_incremental_load_resumes_after_a_stop(spark, small):
+def _same_star(star, want):
+    for table in ["customers", "employees", "items", "machines", "operations"]:
+        ok, why = same_rows(star[table].collect(), want[table].select(*star[table].columns).collect())
+        assert ok, f"{table}: {why}"
+    ok, why = same_rows(_without_load_time(star["production_records"]), _without_load_time(want["production_records"]))
+    assert ok, why
+
+
+def test_incremental_load_resumes_after_a_stop(spark, small, monkeypatch):
     feed, masters = small
+    feed = feed.where(F.col("arrived_at") < F.lit("2023-08-10").cast("timestamp"))
     out = work_dir(spark, "test-incremental")
-    first = loading.load_star_incremental_to(spark, feed, masters, out, max_batches=3)
-    assert sorted(first.applied) == [1, 2, 3]
+    commit = loading._commit_batch
+
+    def stop_at_third(spark, state, row):
+        if row[0] == 3:
+            raise KeyboardInterrupt  # after the facts were written, before they are committed
+        commit(spark, state, row)
+
+    monkeypatch.setattr(loading, "_commit_batch", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        loading.load_star_incremental_to(spark, feed, masters, out)
+    monkeypatch.undo()
     state = loading.load_star_incremental_to(spark, feed, masters, out)
-    n_months = feed.select(F.trunc(F.to_date("arrived_at"), "month")).distinct().count()
-    assert sorted(state.applied) == list(range(1, n_months + 1))
     star = loading.incremental_star(spark, state)
     want = loading.incremental_star_tables(feed, masters)
-    for table in ["customers", "employees", "items", "machines", "operations", "departments"]:
-        ok, why = same_rows(star[table].collect(), want[table].select(*star[table].columns).collect())
-        assert ok, f"{table}: {why}"
-    ok, why = same_rows(_without_load_time(star["production_records"]), _without_load_time(want["production_records"]))
+    _same_star(star, want)
+    ok, why = same_rows(star["departments"].collect(), want["departments"].collect())
     assert ok, why
-    # A third call finds every batch committed and changes nothing.
-    again = loading.load_star_incremental_to(spark, feed, masters, out)
-    assert again.applied.keys() == state.applied.keys()
-    assert loading.incremental_star(spark, again)["production_records"].count() == star["production_records"].count()
+    # Another call finds every row committed and changes nothing.
+    assert loading.load_star_incremental_to(spark, feed, masters, out).applied.keys() == state.applied.keys()
+
+
+@pytest.mark.parametrize("new_rows_only", [False, True])
+def test_incremental_load_of_a_feed_cut_within_a_month(spark, small, new_rows_only):
+    feed, masters = small
+    cut, end = (F.lit(d).cast("timestamp") for d in ("2023-05-16", "2023-07-01"))
+    whole = feed.where(F.col("arrived_at") < end)
+    out = work_dir(spark, "test-later-feed")
+    loading.load_star_incremental_to(spark, whole.where(F.col("arrived_at") < cut), masters, out)
+    later = whole.where(F.col("arrived_at") >= cut) if new_rows_only else whole
+    star = loading.incremental_star(spark, loading.load_star_incremental_to(spark, later, masters, out))
+    _same_star(star, loading.incremental_star_tables(whole, masters))
+    report = {r["table_name"]: r for r in loading.incremental_report(whole, masters, star).collect()}
+    for table, rows in star.items():
+        r = report[table]
+        assert r["rows_after"] == rows.count() == r["rows_before"] + r["rows_inserted"], r
 
 
 def test_strict_load_writes_nothing_when_a_rule_fails(spark, small):
@@ -102,13 +130,14 @@ def test_full_rebuild_replaces_tables(spark, small):
     b = loading.load_star_full_to(spark, feed, out).drop("created_at").collect()
     ok, why = same_rows(a, b)
     assert ok, why
-    months = {p for p in os.listdir(os.path.join(out.replace("file:", ""), "production_records")) if p.startswith("doc_month=")}
-    assert months
+    version, folder = star_io.published(spark, out)
+    assert version == 2
+    assert any(p.startswith("doc_month=") for p in os.listdir(f"{folder.replace('file:', '')}/production_records"))
     written = star_io.read_star(spark, out)
     assert set(written) == {d.table for d in CODE_DIMENSIONS} | {"departments", "production_records"}
 
 
-def test_extract_reruns_replace_partitions(spark):
+def test_extract_reruns_replace_the_extract(spark):
     folder = data_dir("sf0.001")
     t = Tables(spark, folder)
     feed = t.feed()
@@ -123,6 +152,10 @@ def test_extract_reruns_replace_partitions(spark):
     ok, why = same_rows(first, second)
     assert ok, why
     assert sum(r["n_rows"] for r in second) == dash.count()
+    fewer = dash.where("production_year = 2024")
+    third = loading.export_extract(spark, fewer, out).collect()
+    assert {r["production_year"] for r in third} == {2024}
+    assert loading.read_extract(spark, out, dash.schema).count() == fewer.count()
 
 
 def test_published_views_answer_sql(spark):

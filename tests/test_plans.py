@@ -1,6 +1,8 @@
 """Physical plans: no Python in the report path, pruned scans, pushed filters,
 pruned month partitions, and held-out quality of the risk score."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,12 +48,12 @@ def test_stored_facts_prune_month_partitions(spark):
     feed = Tables(spark, data_dir("sf0.001")).feed()
     out = work_dir(spark, "test-prune")
     loading.load_star_full_to(spark, feed, out)
-    facts = star_io.read_facts(spark, f"{out}/production_records")
-    sliced = facts.where(F.col("doc_date") >= F.lit("2024-07-01").cast("date"))
-    stored = spark.read.schema(star_io.STORED_FACT_SCHEMA).parquet(f"{out}/production_records")
-    pruned = stored.where(F.col("doc_month") == F.lit("2024-07-01").cast("date"))
-    assert "PartitionFilters: [isnotnull(doc_month" in plan(pruned)
-    assert sliced.count() > 0
+    _, folder = star_io.published(spark, out)
+    bounds = {"since": dt.date(2024, 7, 5), "until": dt.date(2024, 8, 5)}
+    sliced = star_io.read_facts(spark, f"{folder}/production_records", **bounds)
+    assert "PartitionFilters: [isnotnull(doc_month" in plan(sliced)
+    whole = star_io.read_facts(spark, f"{folder}/production_records")
+    assert sliced.count() == whole.where(F.col("doc_date").between(bounds["since"], bounds["until"])).count() > 0
 
 
 def test_risk_score_ranks_held_out_records(spark):
