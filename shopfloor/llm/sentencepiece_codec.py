@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -24,11 +25,12 @@ NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
 #: Code points that are encoded at a time.
 BATCH_CHARS = 1 << 20
+#: Rows that are decoded at a time.
+DECODED_ROWS = 256
 #: Words whose tokens a worker remembers before it starts anew.
 REMEMBERED = 300_000
 _WORDS = 1 << 14
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-_BYTE = re.compile("<0x[0-9A-F]{2}>")
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -63,7 +65,7 @@ def codec(model: bytes) -> Codec:
 
 
 class Codec:
-    """Encodes and decodes texts, and remembers the tokens of words.
+    """Encodes texts, and remembers the tokens of words.
 
     Where no piece of the model reaches from one word into the next, each word
     that was not met before is encoded once.  Otherwise texts are encoded whole.
@@ -72,8 +74,6 @@ class Codec:
     def __init__(self, model: bytes):
         self.whole = tokenizer(model)
         self.prefix = _rules(model).get(3, 1)
-        tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
-        self.pieces = [bytes([int(t[3:5], 16)]) if _BYTE.fullmatch(t) else t.replace(MARK, " ").encode() for t in tokens]
         self.words = tokenizer(model) if self.whole.pre_tokenizer else None
         if self.words:
             rules = _rules(model)
@@ -90,11 +90,6 @@ class Codec:
             return pa.array(found, pa.list_(pa.int32()), size=len(texts))
         return pa.concat_arrays([self._by_word(part) for part in _batches(texts)] or [pa.array([], pa.list_(pa.int32()))])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of tokens; bytes that are not UTF-8 become replacement characters."""
-        text = b"".join(map(self.pieces.__getitem__, ids)).decode(errors="replace")
-        return text.removeprefix(" ") if self.prefix else text
-
     def _marked(self, text: str) -> str:
         if self.charsmap:
             text = self.charsmap.normalize_str(text)
@@ -115,6 +110,30 @@ class Codec:
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
+@lru_cache(maxsize=4)
+def _texts_of_tokens(model: bytes) -> pa.Array:
+    """The bytes that each token stands for, by token id."""
+    pieces = [dict(fields(value)) for number, value in fields(model) if number == 1]
+    return pa.array(
+        [bytes([int(p[1][3:5], 16)]) if p.get(3, NORMAL) == BYTE else p[1].replace(MARK.encode(), b" ") for p in pieces], pa.large_binary()
+    )
+
+
+def decode_rows(model: bytes, ids: pa.ListArray) -> pa.Array:
+    """The text of each row of tokens; bytes that are not UTF-8 become replacement characters."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)])
+    pieces = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), _texts_of_tokens(model).take(ids.flatten()))
+    found = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+    try:
+        texts = found.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([row.decode(errors="replace") for row in found.to_pylist()], pa.large_string())
+    if _rules(model).get(3, 1):
+        texts = pc.replace_substring_regex(texts, r"\A ", "")
+    return texts.cast(pa.string())
+
+
+@lru_cache(maxsize=4)
 def _rules(model: bytes) -> dict:
     """Settings of the model's normaliser."""
     return dict(fields(b"".join(v for k, v in fields(model) if k == 3)))
@@ -196,6 +215,7 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFra
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        return pa.array([codec(model).decode(x.as_py() or []) for x in ids], pa.string())
+        parts = [decode_rows(model, ids.slice(i, DECODED_ROWS)) for i in range(0, len(ids), DECODED_ROWS)]
+        return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return docs.withColumn("decoded", text(ids_col))
