@@ -23,8 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return simhash_dedup.near_duplicate_groups(docs, shingle=3).where("doc_id = component_id").select(*COLUMNS)
+    """Keep one row of each group of near duplicates: the one with the smallest id, a null id last.
+
+    Of rows with one id, a hash of their content decides, so that the choice does
+    not depend on their order; of rows equal in all columns, any one stays.
+    """
+    groups = simhash_dedup.near_duplicate_groups(docs, shingle=3).select(*COLUMNS, "component_root")
+    rows = stored(groups.withColumn("row", F.monotonically_increasing_id()), "near-duplicates")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*COLUMNS), "row")
+    first = rows.groupBy("component_root").agg(F.min(rank).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,13 +82,14 @@ def near_links(prints: DataFrame, posting: int = POSTING) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, posting: int = POSTING) -> DataFrame:
-    """``docs`` with ``fingerprint`` (16 hex digits) and ``component_id``.
+    """``docs`` with ``fingerprint`` (16 hex digits), ``component_id`` and ``component_root``.
 
     Documents are linked if their fingerprints differ in two bits at most, and
     ``component_id`` is the smallest id that links lead to, the document's own
     included.  A text without words has fingerprint zero and is linked like any
     other.  A null id is never the smallest unless a group has no other.
-    Repeated rows stay and share a group.  Input columns with the names of new
+    ``component_root`` is a fingerprint of the group as a number; it tells groups
+    apart and is never null.  Repeated rows stay and share a group.  Input columns with the names of new
     ones are replaced.
     """
     rows = fingerprints(docs, text_col, shingle)
@@ -97,6 +98,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = first.join(parts, F.col("_print") == F.col("node"), "left").select("_print", "first", F.coalesce("component", "_print").alias("root"))
     groups = stored(groups, "fingerprint-groups")
     least = groups.groupBy("root").agg(F.min("first").alias("_least"))
-    named = stored(groups.join(least, "root").select("_print", "_least"), "group-ids")
+    named = stored(groups.join(least, "root").select("_print", "_least", F.col("root").alias("_root")), "group-ids")
     out = rows.join(named, "_print")
-    return out.withColumns({"fingerprint": F.lpad(F.lower(F.hex("_print")), 16, "0"), "component_id": F.col("_least")}).drop("_print", "_least")
+    new = {"fingerprint": F.lpad(F.lower(F.hex("_print")), 16, "0"), "component_id": F.col("_least"), "component_root": F.col("_root")}
+    return out.withColumns(new).drop("_print", "_least", "_root")
