@@ -124,6 +124,10 @@ def runs(grams: np.ndarray, windows: np.ndarray, bounds: np.ndarray, length: int
     first, last = windows[at[begin]], windows[at[begin] + n - 1]
     content = mix(first + np.uint64(3) * mix(last + n.astype(np.uint64)))
     twice = gram[begin] != gram[begin + n - 1]
+    # Where places start again from zero, the leftmost of equal grams may not be the one found: count them there.
+    start, stop = at[begin], at[begin] + n - 1 + width
+    for i in np.flatnonzero(start // (int(_LOW) + 1) != (stop - 1) // (int(_LOW) + 1)):
+        twice[i] = np.count_nonzero(grams[start[i] : stop[i]] == key[begin[i]]) > 1
     return doc[begin], at[begin], n, key[begin].view(np.int64), content.view(np.int64), twice
 
 

@@ -64,6 +64,19 @@ def test_repeated_strings_match_brute_force(spark, segments, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept_bytes)) for r in got) == Counter(want)
 
 
+def test_strings_that_repeat_only_within_themselves(spark):
+    draw = random.Random(6)
+    # Lines of one sign, each across a multiple of 65,536 bytes and with another part of it before that.
+    text, want = "", []
+    for k, (sign, before) in enumerate([("=", 120), ("-", 170), ("*", 230)], 1):
+        text += "".join(draw.choices("abcdefghijklmnop", k=k * 65_536 - before - len(text)))
+        want.append((len(text), len(text) + 500))
+        text += sign * 500
+    text += "".join(draw.choices("abcdefghijklmnop", k=1000))
+    got = suffix_dedup.remove_repeated_strings(frame(spark, [(1, text)]), 400).first()
+    assert [(r.start, r.end) for r in got.removed] == want
+
+
 def test_suffix_order_and_repeats():
     draw = np.random.default_rng(3)
     for _ in range(100):
