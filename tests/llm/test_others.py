@@ -52,6 +52,18 @@ def test_fingerprints(spark):
     assert like[1].e == [] and like[2].e == list(range(31, 41))
 
 
+def test_likeness_of_shifted_and_repeated_text(spark):
+    draw = random.Random(9)
+    # Made-up texts: one long line, and one line many times over with little else.
+    long = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(400))
+    often = "the same line again\n" * 90
+    other = "\n".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=19)) for _ in range(30))
+    pairs = [(0, long, "word " + long), (1, often, often[:1350] + other[:450]), (2, long, other), (3, "é" * 700, "é" * 699), (4, "", long)]
+    docs = spark.createDataFrame(pairs, "n int, a string, b string")
+    got = {r.n: r.l for r in docs.select("n", merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("l")).collect()}
+    assert got[0] > 0.9 and 0.55 < got[1] < 0.95 and got[2] < 0.1 and 0.9 < got[3] < 1.01 and got[4] == 0
+
+
 def test_tokens_match_the_sentencepiece_library(spark):
     import sentencepiece
 
