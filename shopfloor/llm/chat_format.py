@@ -27,6 +27,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _GUARDED, "$1$4$2$5$3$6")
 
 
+def _lone() -> Column:
+    """A number for each row without a conversation id, which keeps such rows apart in a grouping."""
+    return F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("lone")
+
+
 def training_examples(conversations: DataFrame) -> DataFrame:
     """One row per assistant turn of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -36,15 +41,15 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     example without a loss span holds all turns, so that none is lost.
 
     A null text or role is empty.  Turns with one number follow each other by role
-    and text, repeated rows stay, and rows without a conversation id are one
-    conversation.  Other columns are left out.
+    and text, repeated rows stay, and each row without a conversation id is a
+    conversation of its own.  Other columns are left out.
     """
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
     turns = conversations.select(
-        "conv_id", F.struct("turn", role.alias("role"), text.alias("text"), head.alias("head")).alias("t")
+        "conv_id", _lone(), F.struct("turn", role.alias("role"), text.alias("text"), head.alias("head")).alias("t")
     )
-    whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
+    whole = turns.groupBy("conv_id", "lone").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     whole = whole.withColumn("parts", F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))))
     ends = F.transform("turns", lambda t, i: F.struct((i + 1).alias("n"), (t["role"] == "assistant").alias("reply"), F.char_length(t["text"]).alias("size")))
     last = F.size("turns")
@@ -73,15 +78,16 @@ def read_back(examples: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and of all text under the loss mask, read from the examples.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn;
-    ``loss_sha256`` the trained texts in order, with nothing between them.
+    ``loss_sha256`` the trained texts in order, with nothing between them.  An
+    example without a conversation id is a conversation of its own.
     """
     start = F.col("loss_start")
     trained = unescape(F.substring("text", start + 1, F.col("loss_end") - start))
     rows = examples.select(
-        "conv_id", F.struct("example", trained.alias("trained")).alias("reply"), F.char_length("text").cast("long").alias("chars"),
+        "conv_id", _lone(), F.struct("example", trained.alias("trained")).alias("reply"), F.char_length("text").cast("long").alias("chars"),
         F.when(start.isNull() | F.col("is_last"), F.col("text")).alias("whole"),
     )
-    each = rows.groupBy("conv_id").agg(
+    each = rows.groupBy("conv_id", "lone").agg(
         F.array_sort(F.collect_list("reply")).alias("replies"), F.element_at(F.collect_list("whole"), 1).alias("whole"),
         F.sum("chars").alias("formatted_chars"), F.count("*").alias("n_examples"),
     )

@@ -38,6 +38,14 @@ def test_chats_are_read_back(spark):
     assert first[1].text.startswith(first[0].text)
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Invented chat turns.
+    turns = [(None, 0, "assistant", "a"), (None, 0, "assistant", "a"), (None, 1, "user", "b"), (1, 0, "user", "c"), (1, 1, "assistant", "d")]
+    examples = chat_format.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert sorted((r.conv_id or 0, r.n_turns) for r in examples.collect()) == [(0, 1), (0, 1), (0, 1), (1, 2)]
+    assert sorted((r.conv_id or 0, r.n_turns, r.loss_chars) for r in chat_format.read_back(examples).collect()) == [(0, 1, 0), (0, 1, 1), (0, 1, 1), (1, 2, 1)]
+
+
 def test_fingerprints(spark):
     lines = [f"line {i} of a made-up text, with some words {i * i}" for i in range(40)]
     other = [f"quite different {i * 7} words stand here {i}" for i in range(40)]
