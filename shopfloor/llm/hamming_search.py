@@ -1,8 +1,8 @@
 """Exact top-k search over binary codes by incremental multi-index hashing.
 
-A 64-bit code is cut into four segments of 16 bits, each with a table from
-segment value to codes.  If two codes differ in fewer than 4 (r + 1) bits, some
-segment of theirs differs in r bits at most.  A search therefore looks up all
+Each 64-bit word of a code is cut into four segments of 16 bits, each with a table
+from segment value to codes.  If two codes of s segments differ in fewer than
+s (r + 1) bits, some segment of theirs differs in r bits at most.  A search therefore looks up all
 segment values within radius 0, 1, 2 and so on, verifies the codes it finds, and
 stops as soon as its k-th distance is below that bound.
 
@@ -22,14 +22,24 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import stored
 
-SEGMENTS, BITS = 4, 16
+BITS = 16
 CODES_PER_BLOCK, QUERIES_PER_BLOCK = 200_000, 20_000
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code with bit i set if dimension i is positive; null or missing dimensions are not."""
+    """A 64-bit code with bit i set if dimension i is positive; null or missing dimensions are not.
+
+    For vectors of 64 dimensions at most; ``sign_words`` takes longer ones.
+    """
     bits = F.transform(F.slice(F.coalesce(vector, F.array().cast("array<float>")), 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return F.when(F.size(vector) > 64, F.raise_error(F.lit("the vector has more than 64 dimensions"))).otherwise(code)
+
+
+def sign_words(vector: Column) -> Column:
+    """The signs of all dimensions, as an array with a ``sign_code`` for each 64 of them and one at least."""
+    starts = F.sequence(F.lit(1), F.greatest(F.coalesce(F.size(vector), F.lit(1)), F.lit(1)), F.lit(64))
+    return F.transform(starts, lambda i: sign_code(F.slice(vector, i, 64)))
 
 
 @lru_cache(maxsize=None)
@@ -38,19 +48,29 @@ def masks(radius: int) -> np.ndarray:
     return np.array([sum(1 << i for i in c) for c in combinations(range(BITS), radius)], np.int64)
 
 
+def matrix(codes: pd.Series, words: int) -> np.ndarray:
+    """One row of ``words`` numbers for each code; missing words are zero."""
+    out = np.zeros((len(codes), words), np.int64)
+    for row, code in zip(out, codes):
+        row[: len(code)] = code
+    return out
+
+
 def search(codes: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, places in ``codes`` and distances of all codes up to the k-th distance.
 
+    Both have a row for each code and a column for each 64-bit word.
     Ties with the k-th are all returned, so that the caller can order them.
     """
-    parts = codes.view(np.uint16).reshape(-1, SEGMENTS)
+    parts = codes.view(np.uint16)
+    segments = parts.shape[1]
     tables = []
-    for s in range(SEGMENTS):
+    for s in range(segments):
         order = np.argsort(parts[:, s], kind="stable")
         tables.append((order, np.concatenate([[0], np.cumsum(np.bincount(parts[:, s], minlength=1 << BITS))])))
     found = []
     for query in queries:
-        own = np.array([query]).view(np.uint16)
+        own = query.view(np.uint16)
         seen = np.zeros(len(codes), bool)
         for radius in range(BITS + 1):
             for (order, ends), value in zip(tables, own):
@@ -59,11 +79,11 @@ def search(codes: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndar
                 at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
                 seen[order[at]] = True
             places = np.flatnonzero(seen)
-            distance = np.bitwise_count((codes[places] ^ query).view(np.uint64))
+            distance = np.bitwise_count((codes[places] ^ query).view(np.uint64)).sum(axis=1, dtype=np.int64)
             # Everything below this distance has been seen by now.
-            covered = SEGMENTS * (radius + 1)
+            covered = segments * (radius + 1)
             if len(places) >= k and (kth := np.partition(distance, k - 1)[k - 1]) < covered or radius == BITS:
-                near = distance <= (kth if len(places) >= k else 64)
+                near = distance <= (kth if len(places) >= k else segments * BITS)
                 found.append((places[near], distance[near]))
                 break
     return found
@@ -72,10 +92,11 @@ def search(codes: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndar
 def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` codes nearest to each query: ``query_id``, ``rank``, ``id``, ``distance``.
 
-    Both inputs have ``id`` and ``code`` (a 64-bit number).  Ties go to the smaller
+    Both inputs have ``id`` and ``code`` (a 64-bit number, or an array of them).  Ties go to the smaller
     id.  A query does not find the row with its own id.  Null codes are left out,
     and fewer rows come back if there are fewer than ``k`` codes.
     """
+    codes, queries = (t if t.schema["code"].dataType.typeName() == "array" else t.withColumn("code", F.when(F.col("code").isNotNull(), F.array("code"))) for t in (codes, queries))
     # Of equal codes, only the smallest k + 1 ids can be among the nearest.
     salted = Window.partitionBy("code", "salt").orderBy("id")
     each = Window.partitionBy("code").orderBy("id")
@@ -93,8 +114,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         if some.empty or ask.empty:
             return pd.DataFrame({"query_id": [], "id": [], "distance": []})
         ids = some.id.to_numpy()
-        rows = []
-        for query, (places, distance) in zip(ask.id, search(some.code.to_numpy().astype(np.int64), ask.code.to_numpy().astype(np.int64), k + 1)):
+        rows, words = [], max(some.code.map(len).max(), ask.code.map(len).max())
+        for query, (places, distance) in zip(ask.id, search(matrix(some.code, words), matrix(ask.code, words), k + 1)):
             best = np.lexsort((ids[places], distance))[: k + 1]
             rows.append(pd.DataFrame({"query_id": query, "id": ids[places][best], "distance": distance[best].astype(np.int32)}))
         return pd.concat(rows)

@@ -71,7 +71,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors nearest to every fiftieth vector, by the signs of their dimensions."""
-    codes = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    codes = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), hamming_search.sign_words(F.col("embedding")).alias("code"))
     return hamming_search.nearest(codes, codes.where("id % 50 = 0"), k=10)
 
 

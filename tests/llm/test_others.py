@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -175,6 +176,18 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert few.count() == 2 and hamming_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_reads_all_dimensions(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(60, 150))
+    vectors[:, :64] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    table.write.parquet(f"{(folder := tempfile.mkdtemp())}/embeddings.parquet")
+    got = {(r.query_id, r["rank"]): (r.distance, r.id) for r in queries.nearest_embeddings(spark, folder).collect()}
+    for q in (0, 50):
+        want = sorted((int(((v > 0) != (vectors[q] > 0)).sum()), i) for i, v in enumerate(vectors) if i != q)[:10]
+        assert [got[q, n] for n in range(1, 11)] == want
+
+
 def test_sign_codes(spark):
     rows = [([0.5, -1.0, 2.0],), ([-1.0] * 63 + [1.0],), (None,), ([],)]
     got = [r[0] for r in spark.createDataFrame(rows, "v array<float>").select(hamming_search.sign_code(F.col("v"))).collect()]
