@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm import (
     hamming_search,
+    minhash_dedup,
     mixing,
     quality,
     sentencepiece_codec,
     simhash_dedup,
     substring_dedup,
     suffix_dedup,
+    token_alignment,
     toxicity,
 )
 from shopfloor.operators.ids import assign_ids
@@ -81,6 +83,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "fingerprint", "component_id")
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the smallest id of its group of texts that share 85 % of their shingles of five words."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return minhash_dedup.near_duplicate_groups(docs, shingle=5, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level tokenizer and of a SentencePiece model line up."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    pieces = sentencepiece_codec.read_model(default_model())
+    aligned = token_alignment.align(table(spark, folder, "documents").select("doc_id", "text"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    short = aligned.withColumn("groups_sha256", digest).drop("text", "groups")
+    return token_alignment.rate_links(short, byte_level, pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its tokens, and whether decoding them gives the text back."""
     model = sentencepiece_codec.read_model(default_model())
