@@ -17,18 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
 #: Code points that are encoded at a time.
-BATCH_CHARS = 1 << 20
-#: Rows that are decoded at a time.
-DECODED_ROWS = 256
-#: Words whose tokens a worker remembers before it starts anew.
-REMEMBERED = 300_000
+BATCH_CHARS = 1 << 18
+#: Bytes of words and tokens that a worker remembers before it starts anew, with what Python keeps for each.
+REMEMBERED, _EACH = 48 << 20, 200
 _WORDS = 1 << 14
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
@@ -72,17 +70,20 @@ class Codec:
     """
 
     def __init__(self, model: bytes):
-        self.whole = tokenizer(model)
-        self.prefix = _rules(model).get(3, 1)
-        self.words = tokenizer(model) if self.whole.pre_tokenizer else None
-        if self.words:
-            rules = _rules(model)
+        self.whole = self.words = None
+        built, rules = tokenizer(model), _rules(model)
+        self.prefix = rules.get(3, 1)
+        if not built.pre_tokenizer:
+            self.whole = built
+        else:
+            self.words = built
             self.extra_spaces = rules.get(4, 1)
             self.charsmap = normalizers.Precompiled(rules[2]) if rules.get(2) else None
             self.words.normalizer = normalizers.Sequence([])
             self.words.pre_tokenizer = None
             #: The tokens' ids as 32-bit numbers, end to end.
             self.known: dict[str, bytes] = {}
+            self.held = 0
 
     def encode(self, texts: list[str]) -> pa.Array:
         if not self.words:
@@ -99,12 +100,15 @@ class Codec:
 
     def _by_word(self, texts: list[str]) -> pa.Array:
         split = [_WORD.findall(self._marked(t)) for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = list({w for words in split for w in words if w not in self.known})
         for i in range(0, len(new), _WORDS):
             part = new[i : i + _WORDS]
-            self.known.update(zip(part, (array("i", e.ids).tobytes() for e in self.words.encode_batch_fast(part, add_special_tokens=False))))
+            found = [array("i", e.ids).tobytes() for e in self.words.encode_batch_fast(part, add_special_tokens=False)]
+            self.held += sum(map(len, part)) + sum(map(len, found)) + _EACH * len(part)
+            self.known.update(zip(part, found))
         rows = [b"".join(map(self.known.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
@@ -168,7 +172,7 @@ def tokenizer(model: bytes) -> Tokenizer:
 
     steps = [normalizers.Precompiled(rules[2])] if rules.get(2) else []
     if rules.get(4, 1):
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if rules.get(3, 1):
         steps.append(normalizers.Prepend(MARK))
     steps.append(normalizers.Replace(" ", MARK))
@@ -195,27 +199,39 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
         yield held
 
 
-def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def _with(docs: DataFrame, column: str, new: dict[str, T.DataType], make) -> DataFrame:
+    """``docs`` with the columns ``new``, which ``make`` returns for about ``BATCH_CHARS`` bytes of ``column`` at a time."""
+    docs = docs.drop(*(c for c in new if c != column))
+
+    def find(batches):
+        for batch in batches:
+            size = batch.column(column).nbytes // max(len(batch), 1) + 1
+            step = max(1, BATCH_CHARS // size)
+            for i in range(0, len(batch), step):
+                part = batch.slice(i, step)
+                yield pa.RecordBatch.from_arrays([*part.columns, *make(part.column(column))], [*part.schema.names, *new])
+
+    return docs.mapInArrow(find, T.StructType([*docs.schema.fields, *(T.StructField(c, t) for c, t in new.items())]))
+
+
+_IDS = {"token_ids": T.ArrayType(T.IntegerType()), "n_tokens": T.LongType()}
+
+
+def encode(docs: DataFrame, model: bytes, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` (array) and ``n_tokens``.
 
     ``model`` is the content of the model file.  A null or empty text has no
-    tokens.  Input columns with the names of new ones are replaced.
+    tokens.  With ``decoded``, a column of that name holds the text that the tokens
+    give back.  Input columns with the names of new ones are replaced.
     """
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return codec(model).encode(texts.fill_null("").to_pylist())
+    def make(texts: pa.Array) -> list[pa.Array]:
+        ids = codec(model).encode(texts.fill_null("").to_pylist())
+        return [ids, pc.list_value_length(ids).cast(pa.int64()), *([decode_rows(model, ids)] if decoded else [])]
 
-    # Marked so, the tokens are made once, however many columns are derived from them.
-    return docs.withColumn("token_ids", ids.asNondeterministic()(text_col)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return _with(docs, text_col, _IDS | ({"decoded": T.StringType()} if decoded else {}), make)
 
 
 def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with ``decoded``, the text of the tokens; null or no tokens make an empty text."""
-
-    @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        parts = [decode_rows(model, ids.slice(i, DECODED_ROWS)) for i in range(0, len(ids), DECODED_ROWS)]
-        return pa.concat_arrays(parts or [pa.array([], pa.string())])
-
-    return docs.withColumn("decoded", text(ids_col))
+    return _with(docs, ids_col, {"decoded": T.StringType()}, lambda ids: [decode_rows(model, ids)])
