@@ -55,32 +55,48 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``row``, ``id``, ``n`` and ``set`` of each document, stored."""
+def _lowest(values: np.ndarray, n: np.ndarray, size: np.ndarray, late: np.ndarray | None = None) -> pa.ListArray:
+    """The first ``size`` values of each set of ``n``, those marked ``late`` after all others."""
+    doc = np.repeat(np.arange(len(n)), n)
+    if late is not None:
+        values = values[np.lexsort((late, doc))]  # stable, so hashes stay in order
+    size = np.minimum(size, n)
+    return _lists(values[np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n) < size[doc]], size)
+
+
+#: Tells sets apart: two sums over their hashes, and their size.
+_DIGEST = ["d1", "d2", "n"]
+
+
+def _shingled(docs: DataFrame, shingle: int, name: str, kind: str, make) -> DataFrame:
+    """``id``, the set's digest and a column ``name`` that ``make`` derives from the hashes and the size of each set."""
 
     def find(batches):
         for batch in batches:
             for i, j, data, offsets in windows.text_blocks(batch):
                 values, n = shingle_sets(data, offsets, shingle)
-                own = batch.slice(i, j - i)
-                yield pa.RecordBatch.from_arrays([own.column("row"), own.column("id"), pa.array(n), _lists(values, n)], ["row", "id", "n", "set"])
+                ends = np.concatenate([[0], np.cumsum(n)])
+                sums = [np.concatenate([[0], np.cumsum(windows.mix(values.view(np.uint64) ^ np.uint64(salt)))]).astype(np.uint64) for salt in (0x5851F42D, 0x14057B7E)]
+                digest = [pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), *digest, pa.array(n), make(values, n)], ["id", *_DIGEST, name])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(find, "row long, id long, n long, set array<long>"), "shingle-sets")
+    return docs.mapInArrow(find, f"id long, d1 long, d2 long, n long, {name} {kind}")
 
 
-def _retained(n: Column, percent: int) -> Column:
-    return F.floor(n * (100 - percent) / 100) + 1
+def _retained(n: np.ndarray, percent: int) -> np.ndarray:
+    """The size of a sketch of ``n`` values."""
+    return np.where(n > 0, n * (100 - percent) // 100 + 1, 0)
 
 
-def frequent_values(sets: DataFrame, percent: int, more_than: int = LIST, most: int = FREQUENT) -> np.ndarray:
-    """The values that over ``more_than`` sketches hold, up to ``most`` of the most frequent, in ascending order.
+def _bucket(values: np.ndarray) -> np.ndarray:
+    return (values >> 32).astype(np.int32)
 
-    Twice a sketch is counted, since other values move up where frequent ones go last.
-    """
-    low = sets.select(F.explode(F.slice("set", 1, (2 * _retained(F.col("n"), percent)).cast("int"))).alias("value"))
-    counts = stored(low.groupBy("value").agg(F.count("*").alias("times")).where(F.col("times") > more_than), "frequent-values")
-    # The least number of bits of a count that leaves few enough values.
+
+def frequent_buckets(low: DataFrame, more_than: int = LIST, most: int = FREQUENT) -> np.ndarray:
+    """The buckets of values that occur over ``more_than`` times in ``low``, up to ``most`` of the most frequent, in ascending order."""
+    counts = low.select(F.explode("low").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("times"))
+    counts = stored(counts.where(F.col("times") > more_than), "frequent-values")
+    # The least number of bits of a count that leaves few enough.
     bits = F.length(F.bin("times"))
     by_bits = {r.bits: r.n for r in counts.groupBy(bits.alias("bits")).agg(F.count("*").alias("n")).collect()}
     least, total = 65, 0
@@ -89,27 +105,7 @@ def frequent_values(sets: DataFrame, percent: int, more_than: int = LIST, most:
         if total > most:
             break
         least = size
-    return np.sort(np.array([r.value for r in counts.where(bits >= least).select("value").toLocalIterator()], np.int64))
-
-
-def sketches(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``row``, ``n`` and ``sketch``, the lowest values of each set, those in ``frequent`` after all others."""
-
-    def find(batches):
-        for batch in batches:
-            column = batch.column("set")
-            values, n = column.flatten().to_numpy(), np.asarray(column.value_lengths())
-            doc = np.repeat(np.arange(len(n)), n)
-            late = np.zeros(len(values), bool)
-            if len(frequent):
-                late = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
-            order = np.lexsort((late, doc))  # stable, so hashes stay in order
-            place = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
-            size = np.where(n > 0, n * (100 - percent) // 100 + 1, 0)
-            kept = values[order][place < size[doc]]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("n"), _lists(kept, size)], ["row", "n", "sketch"])
-
-    return sets.select("row", "n", "set").mapInArrow(find, "row long, n long, sketch array<long>")
+    return np.sort(counts.where(bits >= least).select("bucket").toPandas().bucket.to_numpy(np.int32))
 
 
 def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -117,29 +113,31 @@ def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (a + b)
 
 
-def _verified(pairs: DataFrame, short: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs of rows (``a``, ``b``) whose full sets are similar enough."""
-    n, sketch = (lambda t, s: t.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))), F.size
-    both = pairs.join(n(short, "a"), "a").join(n(short, "b"), "b")
+def _verified(pairs: DataFrame, short: DataFrame, full, percent: int) -> DataFrame:
+    """The pairs of rows (``a``, ``b``) whose full sets are similar enough; ``full`` gives the sets of rows."""
+    of = lambda t, s, c: t.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col(c).alias(f"{c}_{s}"))
+    both = pairs.join(of(short, "a", "sketch"), "a").join(of(short, "b", "sketch"), "b")
     # A value that both sets hold is in both sketches, or beyond the end of the sketch that ends first.
     seen = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    most = seen + F.greatest(F.col("n_a") - sketch("sketch_a"), F.col("n_b") - sketch("sketch_b"))
+    most = seen + F.greatest(F.col("n_a") - F.size("sketch_a"), F.col("n_b") - F.size("sketch_b"))
     near = stored(both.where(_alike(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "near-pairs")
-    sets = lambda s: full.select(F.col("row").alias(s), F.col("set").alias(f"set_{s}"))
-    exact = near.join(sets("a"), "a").join(sets("b"), "b")
-    return exact.where(_alike(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+    sets = full(near.select(F.col("a").alias("row")).unionByName(near.select(F.col("b").alias("row"))).distinct())
+    exact = near.join(of(sets, "a", "set"), "a").join(of(sets, "b", "set"), "b")
+    return exact.where(_alike(F.size(F.array_intersect("set_a", "set_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
-def _links(postings: DataFrame, short: DataFrame, full: DataFrame, percent: int, most: int) -> DataFrame:
+def _links(postings: DataFrame, short: DataFrame, full, percent: int, most: int) -> DataFrame:
     """Links between rows that join all similar sets into their groups."""
-    hub = F.min_by(F.struct("row", "n"), F.xxhash64("row", "value"))
-    lists = stored(postings.groupBy("value").agg(F.count("*").alias("members"), hub.alias("hub")).where("members > 1"), "lists")
+    lists = stored(postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1"), "lists")
+    postings = stored(postings.join(lists, "value"), "shared-values")
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     side = lambda t, s, *more: t.select("value", F.col("row").alias(s), F.col("n").alias(f"n_{s}"), *more)
 
-    few = postings.join(lists.where(F.col("members") <= most).select("value"), "value")
+    few = postings.where(F.col("members") <= most)
     pairs = side(few, "a").join(side(few, "b"), "value").where("a < b").where(sized).select("a", "b")
-    crowded = stored(postings.join(lists.where(F.col("members") > most), "value").select("value", "row", "n", "hub"), "crowded-lists")
+    crowded = postings.where(F.col("members") > most)
+    hubs = crowded.groupBy("value").agg(F.min_by(F.struct("row", "n"), F.xxhash64("row", "value")).alias("hub"))
+    crowded = stored(crowded.drop("members").join(hubs, "value"), "crowded-lists")
     to_hub = crowded.select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
     to_hub = to_hub.where("a < b").where(sized).select("a", "b")
     links = stored(_verified(stored(pairs.unionByName(to_hub).distinct(), "pairs"), short, full, percent), "links")
@@ -174,20 +172,33 @@ def near_duplicate_groups(
     ``crowded`` is the length from which inverted lists are treated as crowded; it
     does not change the result.
     """
-    sets = _sets(docs, id_col, text_col, shingle)
-    # Equal sets are compared once, by the smallest row.
-    digest = [F.xxhash64("set").alias("d1"), F.hash("set").alias("d2"), "n"]
-    keys = stored(sets.select("row", "id", *digest), "set-digests")
-    kinds = stored(keys.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("row").alias("row"), F.min("id").alias("least")), "distinct-sets")
-
-    short = sketches(sets, frequent_values(sets, percent, crowded), percent).join(kinds.select("row"), "row")
-    short = stored(short, "sketches")
-    postings = short.select(F.explode("sketch").alias("value"), "row", "n")
-    links = _links(postings, short, sets, percent, crowded)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    twice = lambda values, n: _lowest(_bucket(values), n, 2 * _retained(n, percent))
+    keys = stored(_shingled(texts, shingle, "low", "array<int>", twice), "low-values")
+    # Twice a sketch is counted, since other values move up where frequent ones go last.
+    frequent = frequent_buckets(keys, crowded)
+
+    def sketch(values: np.ndarray, n: np.ndarray) -> pa.Array:
+        late = np.zeros(len(values), bool)
+        if len(frequent):
+            own = _bucket(values)
+            late = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
+        return _lowest(values, n, _retained(n, percent), late)
+
+    # Equal sets are compared once.
+    kinds = _shingled(texts, shingle, "sketch", "array<long>", sketch).where("n > 0").groupBy(*_DIGEST).agg(F.min("id").alias("least"), F.first("sketch").alias("sketch"))
+    kinds = stored(kinds.withColumn("row", F.monotonically_increasing_id()), "sketches")
+
+    def full(rows: DataFrame) -> DataFrame:
+        wanted = stored(kinds.select(*_DIGEST, "row").join(rows, "row"), "compared-sets")
+        found = _shingled(texts, shingle, "set", "array<long>", _lists).drop("id").join(wanted, _DIGEST)
+        return stored(found.groupBy("row", "n").agg(F.first("set").alias("set")), "full-sets")
+
+    links = _links(kinds.select(F.explode("sketch").alias("value"), "row", "n"), kinds, full, percent, crowded)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "row")
-    named = stored(kinds.join(parts, "row", "left").withColumn("part", F.coalesce("component", "row")), "set-groups")
+    named = kinds.select(*_DIGEST, "row", "least").join(parts, "row", "left").withColumn("part", F.coalesce("component", "row"))
+    named = stored(named.drop("row", "component"), "set-groups")
     least = named.groupBy("part").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "part").select("d1", "d2", "n", "component_id")
-    out = keys.join(named, ["d1", "d2", "n"], "left")
+    out = keys.drop("low").join(named.join(least, "part").select(*_DIGEST, "component_id"), _DIGEST, "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
