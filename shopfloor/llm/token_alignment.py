@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from shopfloor.session import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Code points that are encoded at a time.
 BATCH_CHARS = 1 << 19
+#: Frequent pairs of ids that each task looks up itself.
+KNOWN_PAIRS = 1 << 18
 _BLANK = re.compile(r"\s{1000}")
 
 
@@ -88,31 +91,33 @@ class Aligner:
         self._names = [n + end for end in (b",", b"|", b";") for n in names]
 
     def tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of both sides; none where either does not spell the text with a space before it."""
+        """The ids of both sides; none where B does not spell the text with a space before it, as A always does."""
         out = []
         for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
-            spelt = b" " + text.encode()
-            good = text and b"".join(map(self.a.bytes.__getitem__, a)) == spelt and b"".join(map(self.b.bytes.__getitem__, b)) == spelt
+            good = text and b"".join(map(self.b.bytes.__getitem__, b)) == b" " + text.encode()
             out.append((a, b) if good else ([], []))
         return out
 
     def align(self, texts: list[str]) -> pa.RecordBatch:
         found = self.tokens(texts)
         n = [np.array([len(f[s]) for f in found], np.int64) for s in (0, 1)]
-        ids = [np.fromiter((i for f in found for i in f[s]), np.int64, n[s].sum()) for s in (0, 1)]
+        ids = [np.fromiter(chain.from_iterable(f[s] for f in found), np.int64, n[s].sum()) for s in (0, 1)]
         ends = [np.cumsum(self.lengths[s][ids[s]]) for s in (0, 1)]
         last = [np.cumsum(n[s]) for s in (0, 1)]
         size = np.concatenate([[0], ends[0]])[last[0]]  # bytes up to the end of each text
 
-        # Between two neighbouring ends, of either side, lies one link.
-        cuts = np.intersect1d(*ends, assume_unique=True)
-        links = np.union1d(*ends)
-        of = [np.searchsorted(e, links) for e in ends]
-        a, b = ids[0][of[0]], ids[1][of[1]]
+        # Between two neighbouring ends, of either side, lies one link.  Ends are marked by byte.
+        marks = np.zeros((2, size[-1] + 1 if len(size) else 1), bool)
+        for mark, end in zip(marks, ends):
+            mark[end] = True
+        cuts, links = np.flatnonzero(marks[0] & marks[1]), np.flatnonzero(marks[0] | marks[1])
+        before = lambda mark: np.cumsum(mark) - mark  # how many ends lie before a byte
+        a, b = ids[0][before(marks[0])[links]], ids[1][before(marks[1])[links]]
+        groups = before(marks[0] & marks[1])
         doc = np.searchsorted(size, links)
-        group = [np.searchsorted(cuts, e) for e in ends]
+        group = [groups[e] for e in ends]
         members = [np.bincount(g, minlength=len(cuts)) for g in group]
-        at = np.searchsorted(cuts, links)
+        at = groups[links]
         plain = (members[0][at] == 1) & (members[1][at] == 1) & (self.same[a] == b)
 
         width = len(self.b.bytes)
@@ -224,35 +229,50 @@ def link_counts(rows: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     return total.join(most, F.col("pair") % width == F.col("b")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def rate_links(aligned: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def rate_links(aligned: DataFrame, byte_level: str, pieces: bytes, known: int = KNOWN_PAIRS) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum`` instead of its lists of ids.
 
     ``count_sum`` adds up, over the links of a text, how often the two ids are linked
     in all texts.  ``n_best`` counts the links whose pair is the most frequent of its
     B id, ties included.  ``aligned`` comes from ``align``; its other columns stay.
+
+    The ``known`` most frequent pairs are looked up in each task, and the others are
+    joined; the result does not depend on that number.
     """
     rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "alignments")
     counts = stored(link_counts(rows, byte_level, pieces), "rated-links")
-    both = aligner(byte_level, pieces)
-    width, same = len(both.b.bytes), both.same
+    width, same = len(aligner(byte_level, pieces).b.bytes), aligner(byte_level, pieces).same
     # As many rows as the vocabulary has ids at most.
     ids = rows.sparkSession.createDataFrame(pa.table({"pair": np.flatnonzero(same >= 0) * width + same[same >= 0]}))
+    plain = counts.join(F.broadcast(ids), "pair").toPandas()
+    top = counts.join(F.broadcast(ids), "pair", "left_anti").orderBy(F.desc("n"), "pair").limit(known).toPandas().sort_values("pair")
     times, best = np.zeros(len(same), np.int64), np.zeros(len(same), np.int64)
-    for r in counts.join(F.broadcast(ids), "pair").toLocalIterator():
-        times[r.pair // width], best[r.pair // width] = r.n, r.best
+    times[plain.pair // width], best[plain.pair // width] = plain.n, plain.best
+    pairs = np.concatenate([plain.pair, top.pair]).astype(np.int64)
+    order = np.argsort(pairs)
+    pairs, pair_times, pair_best = pairs[order], np.concatenate([plain.n, top.n])[order].astype(np.int64), np.concatenate([plain.best, top.best])[order].astype(np.int64)
 
     def weigh(batches):
         for batch in batches:
-            column = batch.column("same")
-            ids, n = column.flatten().to_numpy(), batch.column("same_n").flatten().to_numpy().astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(np.asarray(column.value_lengths()))])
-            sums = [np.concatenate([[0], np.cumsum(n * weight[ids])]) for weight in (best, times)]
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), *(pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums)], ["_row", "n_best", "count_sum"])
-
-    plain = rows.select("_row", "same", "same_n").mapInArrow(weigh, "_row long, n_best long, count_sum long")
-    each = rows.select("_row", F.explode(F.arrays_zip("pairs", "pairs_n")).alias("p")).select("_row", F.col("p.pairs").alias("pair"), F.col("p.pairs_n").alias("times"))
-    links = each.join(counts, "pair").groupBy("_row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")
+            lists = {c: batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("same", "same_n", "pairs", "pairs_n")}
+            ends = [np.concatenate([[0], np.cumsum(np.asarray(batch.column(c).value_lengths()))]) for c in ("same", "pairs")]
+            at = np.minimum(np.searchsorted(pairs, lists["pairs"]), max(len(pairs) - 1, 0))
+            found = pairs[at] == lists["pairs"] if len(pairs) else np.zeros(len(at), bool)
+            sums = []
+            for by_id, by_pair in ((best, pair_best), (times, pair_times)):
+                one = np.concatenate([[0], np.cumsum(lists["same_n"] * by_id[lists["same"]])])
+                two = np.concatenate([[0], np.cumsum(np.where(found, lists["pairs_n"] * by_pair[at], 0) if len(pairs) else np.zeros(0, np.int64))])
+                sums.append(pa.array(one[ends[0][1:]] - one[ends[0][:-1]] + two[ends[1][1:]] - two[ends[1][:-1]]))
+            left = np.concatenate([[0], np.cumsum(~found)])[ends[1]].astype(np.int32)
+            rest = [pa.ListArray.from_arrays(pa.array(left), pa.array(lists[c][~found])) for c in ("pairs", "pairs_n")]
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), *sums, *rest], ["_row", "n_best", "count_sum", "pairs", "pairs_n"])
+
+    weighed = rows.select("_row", "same", "same_n", "pairs", "pairs_n").mapInArrow(weigh, "_row long, n_best long, count_sum long, pairs array<long>, pairs_n array<long>")
+    weighed = stored(weighed, "weighed-links")
+    each = weighed.select("_row", F.explode(F.arrays_zip("pairs", "pairs_n")).alias("p")).select("_row", F.col("p.pairs").alias("pair"), F.col("p.pairs_n").alias("times"))
+    rare = each.join(counts, "pair").groupBy("_row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"), F.sum(F.col("times") * F.col("n")).alias("rare_sum")
     )
-    total = plain.unionByName(links).groupBy("_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.drop("same", "same_n", "pairs", "pairs_n").join(total, "_row").drop("_row")
+    out = rows.drop("same", "same_n", "pairs", "pairs_n").join(weighed.select("_row", "n_best", "count_sum"), "_row").join(rare, "_row", "left")
+    total = {c: F.col(c) + F.coalesce(r, F.lit(0)) for c, r in (("n_best", "rare_best"), ("count_sum", "rare_sum"))}
+    return out.withColumns(total).drop("_row", "rare_best", "rare_sum")

@@ -55,12 +55,13 @@ def made_up():
     return [*texts, *odd]
 
 
-def test_alignment_matches_brute_force(spark, files):
+@pytest.mark.parametrize("known", [1 << 18, 5])
+def test_alignment_matches_brute_force(spark, files, known):
     texts = made_up()
     want = brute_force(texts)
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, groups string").repartition(3)
     aligned = token_alignment.align(docs, *files)
-    got = {r.doc_id: r for r in token_alignment.rate_links(aligned, *files).collect()}
+    got = {r.doc_id: r for r in token_alignment.rate_links(aligned, *files, known=known).collect()}
     times = Counter(link for *_, links in want for link in links)
     most = Counter()
     for (_, j), n in times.items():
