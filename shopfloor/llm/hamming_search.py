@@ -37,9 +37,12 @@ def sign_code(vector: Column) -> Column:
 
 
 def sign_words(vector: Column) -> Column:
-    """The signs of all dimensions, as an array with a ``sign_code`` for each 64 of them and one at least."""
-    starts = F.sequence(F.lit(1), F.greatest(F.coalesce(F.size(vector), F.lit(1)), F.lit(1)), F.lit(64))
-    return F.transform(starts, lambda i: sign_code(F.slice(vector, i, 64)))
+    """The signs of all dimensions, as an array with a ``sign_code`` for each 64 of them and one at least.
+
+    Null for a null vector, which a search leaves out.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(vector), F.lit(1)), F.lit(64))
+    return F.when(vector.isNotNull(), F.transform(starts, lambda i: sign_code(F.slice(vector, i, 64))))
 
 
 @lru_cache(maxsize=None)

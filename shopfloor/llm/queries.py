@@ -105,7 +105,7 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its tokens, and whether decoding them gives the text back."""
     model = sentencepiece_codec.read_model(default_model())
-    out = sentencepiece_codec.decode(sentencepiece_codec.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    out = sentencepiece_codec.encode(table(spark, folder, "documents").select("doc_id", "text"), model, decoded=True)
     return out.select("doc_id", "n_tokens", "token_ids", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

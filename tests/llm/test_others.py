@@ -92,7 +92,7 @@ def test_whole_texts_give_the_same_tokens():
     codec = sentencepiece_codec.Codec(model)
     texts = ["some  words, some words", "", "ünï▁ x\n\ty"]
     words = codec.encode(texts).to_pylist()
-    codec.words = None
+    codec.words, codec.whole = None, sentencepiece_codec.tokenizer(model)
     assert codec.encode(texts).to_pylist() == words
 
 
@@ -180,12 +180,15 @@ def test_search_reads_all_dimensions(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(60, 150))
     vectors[:, :64] = 1
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    # A row without a vector is nobody's neighbour and asks for none.
+    rows = [*((i, v.tolist()) for i, v in enumerate(vectors)), (100, None), (101, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     table.write.parquet(f"{(folder := tempfile.mkdtemp())}/embeddings.parquet")
     got = {(r.query_id, r["rank"]): (r.distance, r.id) for r in queries.nearest_embeddings(spark, folder).collect()}
     for q in (0, 50):
         want = sorted((int(((v > 0) != (vectors[q] > 0)).sum()), i) for i, v in enumerate(vectors) if i != q)[:10]
         assert [got[q, n] for n in range(1, 11)] == want
+    assert {q for q, _ in got} == {0, 50}
 
 
 def test_sign_codes(spark):
