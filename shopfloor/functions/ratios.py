@@ -113,3 +113,20 @@ def big_sum(c) -> Column:
 
 def money_sum(c) -> Column:
     return F.sum(_col(c)).cast(_MONEY)
+
+
+def exact_percent(num, den, places: int) -> Column:
+    """100 * num / den of whole numbers, rounded half away from zero once, as a double; NULL when den = 0.
+
+    The division is done on whole numbers, so no intermediate rounding can tip a value.
+    """
+    n, d = as_int_decimal(num), as_int_decimal(den)
+    twice = F.abs(d) * 2
+    top = F.abs(n) * F.lit(2 * 100 * 10**places).cast("decimal(12,0)") + F.abs(d)
+    whole = (top - top % twice) / twice
+    return F.when(d != 0, F.signum(n) * F.signum(d) * whole.cast("double") / float(10**places))
+
+
+def cents(c) -> Column:
+    """Money as a whole number of cents."""
+    return (as_money(c) * 100).cast(_INT)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import analyses as an
-from shopfloor.operators import approx, models
+from shopfloor.operators import approx, comparisons, models
 from shopfloor.operators.dimensions import latest_by_code, merge_into_master
 from shopfloor.operators.reports import department_scorecard
 from shopfloor.plans.star import report_facts
@@ -177,3 +177,21 @@ def rejection_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def machine_idle_days(spark: SparkSession, folder: str) -> DataFrame:
     t, feed, facts = _facts(spark, folder)
     return an.machine_idle_days(facts, _dim(t, feed, MACHINES))
+
+
+def work_order_margin(spark: SparkSession, folder: str) -> DataFrame:
+    _, feed, facts = _facts(spark, folder)
+    return comparisons.work_order_margin(feed, facts)
+
+
+def matched_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.matched_rejection_rates(_facts(spark, folder)[2])
+
+
+def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.customer_concentration(_facts(spark, folder)[2])
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    _, feed, facts = _facts(spark, folder)
+    return comparisons.dashboard_cube(facts, latest_by_code(feed, ITEMS))

@@ -660,3 +660,78 @@ SELECT d.machine_code, d.month_start, d.plant_active_days, d.machine_active_days
 FROM days d LEFT JOIN machines m ON d.machine_code = m.machine_code"""
 
 REFERENCE_SQL["machine_idle_days"] = MACHINE_IDLE_DAYS
+
+WORK_ORDER_MARGIN = f"""WITH {FACTS},
+known AS (SELECT machine_code, seq, arrived_at, per_day_machine_cost AS cost FROM raw_manufacturing_data
+  WHERE machine_code IS NOT NULL AND per_day_machine_cost IS NOT NULL),
+first_cost AS (SELECT machine_code, arg_min(cost, seq) AS cost FROM known GROUP BY ALL),
+days AS (SELECT machine_code, doc_date, COUNT(*) AS n FROM facts WHERE machine_code IS NOT NULL GROUP BY ALL),
+in_force AS (SELECT d.machine_code, d.doc_date, arg_max(k.cost, k.seq) AS cost FROM days d JOIN known k
+  ON k.machine_code = d.machine_code AND epoch_us(k.arrived_at) < epoch_us(CAST(d.doc_date + INTERVAL 1 DAY AS TIMESTAMP)) GROUP BY ALL),
+rated AS (SELECT d.machine_code, d.doc_date, d.n, CAST(100 * COALESCE(i.cost, f.cost) AS HUGEINT) AS cents
+  FROM days d JOIN first_cost f USING (machine_code) LEFT JOIN in_force i ON i.machine_code = d.machine_code AND i.doc_date = d.doc_date),
+shares AS (SELECT machine_code, doc_date, sign(cents) * ((2 * abs(cents) * 10000 + n) // (2 * n)) AS millionths FROM rated),
+orders AS (SELECT doc_num, COUNT(*) AS n_records, COUNT(*) - COUNT(millionths) AS n_uncosted, SUM(total_value) AS revenue,
+  CAST(CAST(COALESCE(SUM(millionths), 0) AS DECIMAL(28,0)) * CAST(0.000001 AS DECIMAL(6,6)) AS DECIMAL(28,6)) AS machine_cost
+  FROM facts LEFT JOIN shares USING (machine_code, doc_date) GROUP BY doc_num)
+SELECT doc_num, n_records, n_uncosted, CAST(revenue AS DECIMAL(22,2)) AS revenue, machine_cost,
+  CAST(revenue - machine_cost AS DECIMAL(28,6)) AS margin FROM orders"""
+
+MATCHED_REJECTION_RATES = f"""WITH {FACTS},
+used AS (SELECT seq, emp_code, machine_code, {_exact('rejected_qty', 'CAST(produced_qty AS BIGINT) + rejected_qty', 8)} AS rate FROM facts
+  WHERE emp_code IS NOT NULL AND machine_code IS NOT NULL AND produced_qty >= 0 AND rejected_qty >= 0
+    AND CAST(produced_qty AS BIGINT) + rejected_qty > 0),
+by_employee AS (SELECT f.seq, f.emp_code, any_value(f.rate) AS rate, AVG(p.rate) AS peers FROM used f
+  JOIN used p ON p.machine_code = f.machine_code AND p.emp_code <> f.emp_code GROUP BY f.seq, f.emp_code),
+by_machine AS (SELECT f.seq, f.machine_code, any_value(f.rate) AS rate, AVG(p.rate) AS peers FROM used f
+  JOIN used p ON p.emp_code = f.emp_code AND p.machine_code <> f.machine_code GROUP BY f.seq, f.machine_code)
+SELECT 'employee' AS source_kind, emp_code AS code, COUNT(*) AS n_records, AVG(rate) AS rate_percent, AVG(peers) AS peer_rate_percent FROM by_employee GROUP BY emp_code
+UNION ALL
+SELECT 'machine', machine_code, COUNT(*), AVG(rate), AVG(peers) FROM by_machine GROUP BY machine_code"""
+
+_CENTS = "CAST(100 * {} AS HUGEINT)"
+
+CUSTOMER_CONCENTRATION = f"""WITH {FACTS},
+plant AS (SELECT SUM(total_value) AS value, SUM(rejected_qty) AS rejects FROM facts),
+items AS (SELECT cust_code, item_code, SUM(total_value) AS revenue, SUM(rejected_qty) AS rejected_qty FROM facts WHERE cust_code IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER so_far AS item_rank, SUM(revenue) OVER so_far AS top_value, SUM(rejected_qty) OVER so_far AS top_rejects,
+    SUM(revenue) OVER own AS own_value, SUM(rejected_qty) OVER own AS own_rejects
+  FROM items WINDOW own AS (PARTITION BY cust_code),
+    so_far AS (PARTITION BY cust_code ORDER BY revenue DESC, item_code NULLS LAST ROWS UNBOUNDED PRECEDING))
+SELECT cust_code, item_code, item_rank, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(rejected_qty AS BIGINT) AS rejected_qty,
+  {pct(_CENTS.format('top_value'), _CENTS.format('own_value'), 4)} AS top_revenue_percent, {pct('top_rejects', 'own_rejects', 4)} AS top_rejected_percent,
+  {pct(_CENTS.format('own_value'), _CENTS.format('plant.value'), 4)} AS customer_revenue_percent, {pct('own_rejects', 'plant.rejects', 4)} AS customer_rejected_percent
+FROM ranked, plant"""
+
+DASHBOARD_CUBE = f"""WITH {FACTS},
+items AS ({_latest('item_code', ['item_name'])}),
+named AS (SELECT f.*, COALESCE(NULLIF(trim(regexp_extract(i.item_name, '^[^0-9]*')), ''), 'Unknown') AS category,
+    CAST(date_trunc('quarter', doc_date) AS DATE) AS quarter_start
+  FROM facts f LEFT JOIN items i USING (item_code))
+SELECT GROUPING(category) = 1 AS all_categories, category, GROUPING(quarter_start) = 1 AS all_quarters, quarter_start,
+  GROUPING(department_name) = 1 AS all_departments, department_name, COUNT(*) AS n_records, COUNT(DISTINCT cust_code) AS n_customers,
+  CAST(SUM(today_manufactured_qty) AS BIGINT) AS manufactured_qty, CAST(SUM(processed_qty) AS BIGINT) AS processed_qty,
+  CAST(SUM(rejected_qty) AS BIGINT) AS rejected_qty,
+  CAST(SUM(greatest(CAST(processed_qty AS BIGINT) - produced_qty - rejected_qty, 0)) AS BIGINT) AS wastage_qty,
+  CAST(SUM(total_value) AS DECIMAL(22,2)) AS revenue
+FROM named GROUP BY CUBE (category, quarter_start, department_name)"""
+
+REPORT_REVISIONS = f"""WITH {FACTS},
+added AS (SELECT CAST(date_trunc('month', CAST(arrived_at AS TIMESTAMP)) AS DATE) AS batch_month, CAST(date_trunc('month', doc_date) AS DATE) AS month_start,
+    department_name, COUNT(*) AS n_facts, SUM(produced_qty) AS p, SUM(rejected_qty) AS r, SUM(total_value) AS v FROM facts GROUP BY ALL)
+SELECT batch_month, month_start, department_name, n_facts,
+  CAST(SUM(p) OVER earlier AS BIGINT) AS produced_before, CAST(SUM(p) OVER so_far AS BIGINT) AS produced_after,
+  CAST(SUM(r) OVER earlier AS BIGINT) AS rejected_before, CAST(SUM(r) OVER so_far AS BIGINT) AS rejected_after,
+  CAST(SUM(v) OVER earlier AS DECIMAL(22,2)) AS revenue_before, CAST(SUM(v) OVER so_far AS DECIMAL(22,2)) AS revenue_after
+FROM added WINDOW
+  earlier AS (PARTITION BY month_start, department_name ORDER BY batch_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  so_far AS (PARTITION BY month_start, department_name ORDER BY batch_month ROWS UNBOUNDED PRECEDING)"""
+
+REFERENCE_SQL |= {
+    "work_order_margin": WORK_ORDER_MARGIN,
+    "matched_rejection_rates": MATCHED_REJECTION_RATES,
+    "customer_concentration": CUSTOMER_CONCENTRATION,
+    "dashboard_cube": DASHBOARD_CUBE,
+    "report_revisions": REPORT_REVISIONS,
+}
+FLOATING_POINT_RESULTS.add("matched_rejection_rates")
