@@ -15,17 +15,21 @@ graded record stream uses Spark's own exactly-once file sink.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.functions import ratios as r
-from shopfloor.functions.dates import before_day_start, month_start
+from shopfloor.functions.dates import before_day_start, month_start, parse_doc_date
 from shopfloor.operators.dimensions import latest_by_code, merge_into_master
-from shopfloor.operators.facts import fact_rows, quarantine_rows
+from shopfloor.operators.facts import CODE_COLUMNS, fact_rows, keep_condition, quarantine_rows
 from shopfloor.operators.ids import assign_ids
 from shopfloor.operators.reports import quality_grade
 from shopfloor.schema import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
@@ -174,12 +178,8 @@ def graded_records(stream: DataFrame) -> DataFrame:
 
 
 def grade_stream(stream: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Append graded records to parquet files at ``out`` through Spark's file
-    sink, whose commit log makes each record appear exactly once."""
-    return _run(
-        graded_records(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out),
-        available_now=available_now,
-    )
+    """Append graded records to parquet files at ``out``, each exactly once."""
+    return append_stream(graded_records(stream), out, checkpoint, available_now=available_now)
 
 
 # --- customer dimension ----------------------------------------------------------------
@@ -229,58 +229,61 @@ def upsert_customers_stream(
     )
 
 
-# --- daily totals with a lateness rule -----------------------------------------------------
-
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("production_date", T.DateType()),
-        T.StructField("n_records", T.LongType()),
-        T.StructField("produced_qty", T.LongType()),
-        T.StructField("rejected_qty", T.LongType()),
-    ]
-)
+# --- days that close ------------------------------------------------------------------------
 
+#: How far rows may arrive out of order before a day closes too early for them.
+DISORDER = "1 hour"
+_DAY_STATE = "n_records long, produced_qty long, rejected_qty long"
+_DAY = f"key string, production_date date, {_DAY_STATE}"
 
-def counted_facts(stream: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Facts whose feed row arrived before 00:00 UTC of doc_date + ``lateness_days``."""
-    return fact_rows(stream).where(before_day_start("arrived_at", "doc_date", lateness_days))
 
+def heartbeat(spark: SparkSession, at: dt.datetime) -> DataFrame:
+    """A feed row that holds nothing but its time of arrival.
 
-def daily_totals_stream(
-    stream: DataFrame, key: str, base: str, checkpoint: str, *, lateness_days: int = LATENESS_DAYS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Per ``key`` value and document date: counted facts, produced and rejected
-    units, kept in the streaming state store and published after each batch.
-
-    Late facts are dropped by the rule of :func:`counted_facts`, so a day can
-    change only until 00:00 UTC of its date + ``lateness_days``; after that its
-    row is final.  The state holds one row per key and day, whatever the data
-    volume.  Each batch's updated rows replace their keys in a new published
-    snapshot.
+    Sent to a stream, it tells that time has passed, so that days close while the
+    plant stands still.
     """
-    spark = stream.sparkSession
-    agg = (
-        counted_facts(stream, lateness_days)
-        .groupBy(F.col(key).alias("key"), F.col("doc_date").alias("production_date"))
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.sum(F.col("produced_qty").cast("long")).alias("produced_qty"),
-            F.sum(F.col("rejected_qty").cast("long")).alias("rejected_qty"),
-        )
-    )
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in FEED_SCHEMA.fields])
+    return spark.createDataFrame([tuple(at if f.name == "arrived_at" else None for f in schema.fields)], schema)
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        prev = _snapshot_before(spark, base, batch_id, spark.createDataFrame([], DAILY_SCHEMA), DAILY_SCHEMA)
-        keys = ["key", "production_date"]
-        kept = prev.join(updated.select(*keys), [prev[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
-        _publish(spark, kept.unionByName(updated.select(*[f.name for f in DAILY_SCHEMA.fields])), base, batch_id)
 
-    return _run(
-        agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint),
-        available_now=available_now,
-    )
+def closed_days(stream: DataFrame, key: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per ``key`` value and document date, the facts and units of each day that has closed, once.
+
+    A day closes at 00:00 UTC of its date + ``lateness_days``; facts that arrive later
+    are left out.  An open day is three numbers in the state store with a timer on the
+    time of arrival.  When the timer fires, the day's row is emitted and its state
+    removed, so the state holds the open days only.
+    """
+    keep, in_time = keep_condition(), before_day_start("arrived_at", parse_doc_date("doc_date"), lateness_days)
+    beat = F.col("seq").isNull() & F.col("doc_num").isNull()
+    value = F.when(F.col(key) != "", F.col(key)) if key in CODE_COLUMNS else F.col(key)
+    units = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("produced_qty", "rejected_qty")]
+    rows = stream.withWatermark("arrived_at", DISORDER).where((keep & in_time) | beat)
+    rows = rows.select(value.alias("key"), parse_doc_date("doc_date").alias("production_date"), "arrived_at", *units)
+
+    def follow(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        day = group[1]
+        if state.hasTimedOut:
+            total = state.get
+            state.remove()
+            yield pd.DataFrame([(*group, *total)], columns=["key", "production_date", "n_records", "produced_qty", "rejected_qty"])
+            return
+        if day is None:  # heartbeats
+            return
+        n, produced, rejected = state.get if state.exists else (0, 0, 0)
+        for part in parts:
+            n, produced, rejected = n + len(part), produced + int(part.produced_qty.sum()), rejected + int(part.rejected_qty.sum())
+        state.update((n, produced, rejected))
+        state.setTimeoutTimestamp(((day - dt.date(1970, 1, 1)).days + lateness_days) * 86_400_000)
+
+    return rows.groupBy("key", "production_date").applyInPandasWithState(follow, _DAY, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def append_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Append a stream's rows to parquet files at ``out`` through Spark's file
+    sink, whose commit log makes each row appear exactly once."""
+    return _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out), available_now=available_now)
 
 
 def daily_kpis(totals: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stream jobs on small made-up files: exactly-once facts across a restart and
-an interrupted attempt, and the lateness rule of the daily totals."""
+an interrupted attempt, and days that close once."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -37,15 +38,24 @@ def test_ingest_is_exactly_once_across_restart_and_lost_attempt(spark, feed):  #
     assert ok, why
 
 
-def test_daily_totals_drop_late_rows(spark, feed):  # noqa: F811
+def test_days_close_once_across_restarts(spark, feed):  # noqa: F811
     root = tempfile.mkdtemp(prefix="stream-daily-")
-    src, base, ckpt = (os.path.join(root, d) for d in ("src", "base", "ckpt"))
-    # All made-up rows arrive on 2025-02-01, long after their document dates,
-    # except a copy of row 9 (dated 2025-01-03) re-timed to arrive on time.
-    on_time = feed.where(F.col("seq") == 9).withColumn("seq", F.lit(99)).withColumn(
-        "arrived_at", F.lit("2025-01-04 12:00:00").cast("timestamp")
-    )
-    _stage(feed.unionByName(on_time), src, [1, 2, 3, 4, 5, 6, 7, 8, 9, 99], "a")
-    jobs.daily_totals_stream(jobs.feed_stream(spark, f"{src}/*/*.parquet"), "department_name", base, ckpt).awaitTermination()
-    rows = jobs.current_snapshot(spark, base, None, jobs.DAILY_SCHEMA).collect()
-    assert [(r["key"], r["production_date"].isoformat(), r["n_records"]) for r in rows] == [("", "2025-01-03", 1)]
+    src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
+    # Copies of one made-up row, dated 2025-01-03, that arrive at other times.
+    row = feed.where(F.col("seq") == 9)
+    at = lambda seq, time: row.withColumns({"seq": F.lit(seq), "arrived_at": F.lit(time).cast("timestamp")})
+
+    def send(name, *rows):
+        part = rows[0]
+        for other in rows[1:]:
+            part = part.unionByName(other)
+        part.coalesce(1).write.parquet(os.path.join(src, name))
+        stream = jobs.closed_days(jobs.feed_stream(spark, f"{src}/*/*.parquet"), "department_name")
+        jobs.append_stream(stream, out, ckpt).awaitTermination()
+        return [(r["key"], r["production_date"].isoformat(), r["n_records"]) for r in spark.read.schema(stream.schema).parquet(out).collect()]
+
+    assert send("a", at(99, "2025-01-04 12:00:00")) == []
+    assert send("b", at(100, "2025-01-06 23:59:59")) == []
+    # The last of these is late by one second; the day is closed by then, as the heartbeat tells.
+    assert send("c", at(101, "2025-01-07 00:00:00"), jobs.heartbeat(spark, dt.datetime(2025, 1, 8))) == [("", "2025-01-03", 2)]
+    assert send("d", feed) == [("", "2025-01-03", 2)]
