@@ -27,7 +27,11 @@ from shopfloor.operators.components import connected_components
 from shopfloor.session import stored
 
 #: Sets in a list whose pairs are compared at once; sets of longer lists meet a hub first.
-LIST = 40
+LIST = 4
+#: How often a value occurs before it counts as frequent.
+OFTEN = 40
+#: Sets to compare up to which their digests, of 32 bytes each, are sent to all tasks.
+FEW_SETS = 500_000
 #: Values that come last in the order, at most: the most frequent ones.  They decide how long lists get, not what is found.
 FREQUENT = 200_000
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -92,7 +96,7 @@ def _bucket(values: np.ndarray) -> np.ndarray:
     return (values >> 32).astype(np.int32)
 
 
-def frequent_buckets(low: DataFrame, more_than: int = LIST, most: int = FREQUENT) -> np.ndarray:
+def frequent_buckets(low: DataFrame, more_than: int = OFTEN, most: int = FREQUENT) -> np.ndarray:
     """The buckets of values that occur over ``more_than`` times in ``low``, up to ``most`` of the most frequent, in ascending order."""
     counts = low.select(F.explode("low").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("times"))
     counts = stored(counts.where(F.col("times") > more_than), "frequent-values")
@@ -108,25 +112,25 @@ def frequent_buckets(low: DataFrame, more_than: int = LIST, most: int = FREQUENT
     return np.sort(counts.where(bits >= least).select("bucket").toPandas().bucket.to_numpy(np.int32))
 
 
-def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of ``a`` and ``b`` values that share ``shared`` are similar enough."""
-    return (100 + percent) * shared >= percent * (a + b)
+def _verified(pairs: DataFrame, levels: list, percent: int) -> DataFrame:
+    """The pairs of rows (``a``, ``b``) whose full sets are similar enough.
 
-
-def _verified(pairs: DataFrame, short: DataFrame, full, percent: int) -> DataFrame:
-    """The pairs of rows (``a``, ``b``) whose full sets are similar enough; ``full`` gives the sets of rows."""
-    of = lambda t, s, c: t.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col(c).alias(f"{c}_{s}"))
-    both = pairs.join(of(short, "a", "sketch"), "a").join(of(short, "b", "sketch"), "b")
-    # A value that both sets hold is in both sketches, or beyond the end of the sketch that ends first.
-    seen = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    most = seen + F.greatest(F.col("n_a") - F.size("sketch_a"), F.col("n_b") - F.size("sketch_b"))
-    near = stored(both.where(_alike(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "near-pairs")
-    sets = full(near.select(F.col("a").alias("row")).unionByName(near.select(F.col("b").alias("row"))).distinct())
-    exact = near.join(of(sets, "a", "set"), "a").join(of(sets, "b", "set"), "b")
-    return exact.where(_alike(F.size(F.array_intersect("set_a", "set_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-
-
-def _links(postings: DataFrame, short: DataFrame, full, percent: int, most: int) -> DataFrame:
+    ``levels`` are functions that give the sets of rows: first their sketches, then
+    more of their values, at last all.
+    """
+    for held in levels:
+        sets = held(pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct())
+        of = lambda s: sets.select(F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col("set").alias(f"set_{s}"))
+        both = pairs.join(of("a"), "a").join(of("b"), "b")
+        # A value that both sets have is in both parts, or beyond the end of the part that ends first.
+        # Values of one set that fell into one bucket count as shared, to be safe.
+        beyond = F.greatest(*[F.col(f"n_{s}") - F.size(F.array_distinct(f"set_{s}")) for s in "ab"])
+        most = F.size(F.array_intersect("set_a", "set_b")) + beyond
+        pairs = stored(both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "near-pairs")
+    return pairs
+
+
+def _links(postings: DataFrame, levels: list, percent: int, most: int) -> DataFrame:
     """Links between rows that join all similar sets into their groups."""
     lists = stored(postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1"), "lists")
     postings = stored(postings.join(lists, "value"), "shared-values")
@@ -136,11 +140,11 @@ def _links(postings: DataFrame, short: DataFrame, full, percent: int, most: int)
     few = postings.where(F.col("members") <= most)
     pairs = side(few, "a").join(side(few, "b"), "value").where("a < b").where(sized).select("a", "b")
     crowded = postings.where(F.col("members") > most)
-    hubs = crowded.groupBy("value").agg(F.min_by(F.struct("row", "n"), F.xxhash64("row", "value")).alias("hub"))
+    hubs = crowded.groupBy("value").agg(F.min(F.struct("row", "n")).alias("hub"))
     crowded = stored(crowded.drop("members").join(hubs, "value"), "crowded-lists")
     to_hub = crowded.select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
     to_hub = to_hub.where("a < b").where(sized).select("a", "b")
-    links = stored(_verified(stored(pairs.unionByName(to_hub).distinct(), "pairs"), short, full, percent), "links")
+    links = _verified(stored(pairs.unionByName(to_hub).distinct(), "pairs"), levels, percent)
     if crowded.isEmpty():
         return links
 
@@ -152,7 +156,7 @@ def _links(postings: DataFrame, short: DataFrame, full, percent: int, most: int)
     others = side(members, "b", F.col("part").alias("part_b"), "main")
     left = strays.join(others, "value").where("part_a != part_b and (part_b = main or a < b)").where(sized)
     left = stored(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "stray-pairs")
-    return links.unionByName(_verified(left, short, full, percent))
+    return links.unionByName(_verified(left, levels, percent))
 
 
 def near_duplicate_groups(
@@ -176,7 +180,7 @@ def near_duplicate_groups(
     twice = lambda values, n: _lowest(_bucket(values), n, 2 * _retained(n, percent))
     keys = stored(_shingled(texts, shingle, "low", "array<int>", twice), "low-values")
     # Twice a sketch is counted, since other values move up where frequent ones go last.
-    frequent = frequent_buckets(keys, crowded)
+    frequent = frequent_buckets(keys)
 
     def sketch(values: np.ndarray, n: np.ndarray) -> pa.Array:
         late = np.zeros(len(values), bool)
@@ -189,12 +193,18 @@ def near_duplicate_groups(
     kinds = _shingled(texts, shingle, "sketch", "array<long>", sketch).where("n > 0").groupBy(*_DIGEST).agg(F.min("id").alias("least"), F.first("sketch").alias("sketch"))
     kinds = stored(kinds.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
-    def full(rows: DataFrame) -> DataFrame:
-        wanted = stored(kinds.select(*_DIGEST, "row").join(rows, "row"), "compared-sets")
-        found = _shingled(texts, shingle, "set", "array<long>", _lists).drop("id").join(wanted, _DIGEST)
-        return stored(found.groupBy("row", "n").agg(F.first("set").alias("set")), "full-sets")
+    def values(source: DataFrame, column: str):
+        """The values that ``source`` has of the sets of given rows."""
+
+        def held(rows: DataFrame) -> DataFrame:
+            wanted = stored(kinds.select(*_DIGEST, "row").join(rows, "row"), "compared-sets")
+            found = source.drop("id").join(F.broadcast(wanted) if wanted.count() <= FEW_SETS else wanted, _DIGEST)
+            return stored(found.groupBy("row", "n").agg(F.first(column).alias("set")), "values-of-sets")
+
+        return held
 
-    links = _links(kinds.select(F.explode("sketch").alias("value"), "row", "n"), kinds, full, percent, crowded)
+    levels = [lambda rows: kinds.select("row", "n", F.col("sketch").alias("set")), values(keys, "low"), values(_shingled(texts, shingle, "set", "array<long>", _lists), "set")]
+    links = _links(kinds.select(F.explode("sketch").alias("value"), "row", "n"), levels, percent, crowded)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "row")
     named = kinds.select(*_DIGEST, "row", "least").join(parts, "row", "left").withColumn("part", F.coalesce("component", "row"))
     named = stored(named.drop("row", "component"), "set-groups")
