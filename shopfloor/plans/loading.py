@@ -552,25 +552,33 @@ def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     return view_row_counts(spark, register_views(spark, star_io.read_star(spark, out)))
 
 
-def export_extract(spark: SparkSession, dashboard: DataFrame, out: str) -> DataFrame:
+def export_extract(spark: SparkSession, dashboard: DataFrame, out: str, name: str | None = None) -> DataFrame:
     """Write the dashboard rows partitioned by production year and month.
 
-    Each run publishes a whole new extract, so months that an earlier run wrote
-    and this one lacks are gone; :func:`read_extract` reads the newest.  Adaptive
-    execution splits large months over tasks.  Returns one row per written
+    Each run writes a whole new folder under ``out`` (:func:`newest_extract`), which any
+    parquet reader can read by itself; months that an earlier run wrote and this one
+    lacks are gone from it.  ``name`` is a view that always shows the newest folder.
+    Adaptive execution splits large months over tasks.  Returns one row per written
     partition with its row count and value, read back.
     """
     months = ["production_year", "production_month"]
-    star_io.publish(spark, out, dashboard.hint("rebalance", *months).write.partitionBy(*months).parquet)
+    folder = star_io.publish(spark, out, dashboard.hint("rebalance", *months).write.partitionBy(*months).parquet)
+    if name:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(dashboard.columns)} FROM parquet.`{folder}`")
     back = read_extract(spark, out, dashboard.schema)
     return back.groupBy("production_year", "production_month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("total_value").cast("decimal(22,2)").alias("total_value")
     )
 
 
+def newest_extract(spark: SparkSession, out: str) -> str:
+    """The folder of the newest extract under ``out``."""
+    return star_io.published(spark, out)[1]
+
+
 def read_extract(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest extract at ``out``."""
-    return spark.read.schema(schema).parquet(star_io.published(spark, out)[1])
+    return spark.read.schema(schema).parquet(newest_extract(spark, out))
 
 
 def export_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_names_show_a_further_load(spark):
 def test_unpublished_location(spark):
     with pytest.raises(ValueError):
         catalog.open_star(spark, work_dir(spark, "nothing"), "plant_nothing")
+
+
+def test_extract_is_read_by_name_and_by_folder(spark):
+    schema = "production_year int, production_month int, total_value decimal(12,2), doc_num string"
+    # Made-up rows; the second run lacks a month that the first one wrote.
+    first = spark.createDataFrame([(2024, 1, 1, "a"), (2024, 2, 2, "b")], "production_year int, production_month int, v int, doc_num string")
+    first = first.selectExpr("production_year", "production_month", "cast(v as decimal(12,2)) total_value", "doc_num")
+    out = work_dir(spark, "extract-test")
+    for rows in (first, first.where("production_month = 2")):
+        loading.export_extract(spark, rows, out, name="dashboard_extract_test")
+        want = rows.collect()
+        plain = spark.read.parquet(loading.newest_extract(spark, out)).select(*rows.columns)
+        for got in (plain, spark.newSession().table("dashboard_extract_test")):
+            ok, why = same_rows(got.collect(), want)
+            assert ok, why
+        assert spark.read.schema(schema).parquet(loading.newest_extract(spark, out)).count() == len(want)
