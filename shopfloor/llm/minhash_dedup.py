@@ -7,8 +7,9 @@ least s percent, two sets of n values share all but (100 - s) percent of them, s
 their sketches of ``n * (100 - s) // 100 + 1`` values have one in common.  Inverted
 lists of the retained values therefore find every pair.
 
-What two sketches share bounds the overlap of their sets, which drops most pairs;
-the exact similarity of the full sets decides about the others.
+What two sketches share bounds the overlap of their sets, which drops most pairs,
+and sketches of twice the size drop more; the exact similarity of the full sets
+decides about the others.
 
 Pairs would grow with the square of a list.  In a crowded list each set first
 meets one hub.  Then only sets that are not yet linked to most of the list meet
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import windows
