@@ -735,3 +735,82 @@ REFERENCE_SQL |= {
     "report_revisions": REPORT_REVISIONS,
 }
 FLOATING_POINT_RESULTS.add("matched_rejection_rates")
+
+
+def _fold(c: str) -> str:
+    """Composed characters, upper case, single spaces, no outer spaces; NULL for ''."""
+    return f"NULLIF(trim(upper(regexp_replace(nfc_normalize({c}), '[\\s\\p{{Z}}\\x0b\\x{{85}}]+', ' ', 'g')), ' '), '')"
+
+
+_TRIMMED = "regexp_replace(doc_date, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')"
+_TIME = "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+_REPAIRED = f"""CAST(CASE WHEN regexp_matches({_TRIMMED}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_TIME}') THEN try_strptime({_TRIMMED}[:10], '%Y-%m-%d')
+    WHEN regexp_matches({_TRIMMED}, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}{_TIME}') THEN try_strptime({_TRIMMED}[:10], '%Y/%m/%d')
+    WHEN regexp_matches({_TRIMMED}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}{_TIME}') THEN try_strptime({_TRIMMED}[:10], '%d/%m/%Y') END AS DATE)"""
+_CODES = ["cust_code", "emp_code", "item_code", "machine_code", "operation_code"]
+_QUANTITIES = ["press_qty", "processed_qty", "produced_qty", "rejected_qty", "today_manufactured_qty", "total_qty", "wo_qty"]
+
+CLEANED = f"""repaired AS (SELECT seq, {_fold('doc_num')} AS doc_num, {_REPAIRED} AS doc_date, {', '.join(f'{_fold(c)} AS {c}' for c in _CODES)},
+    {_fold('department_name')} AS folded, designer, delivery_period, {', '.join(f'COALESCE({c}, 0) AS {c}' for c in _QUANTITIES)},
+    CAST(COALESCE(total_value, 0) AS DECIMAL(12,2)) AS total_value, COALESCE(repeat_flag = 1, false) AS repeat_order FROM raw_manufacturing_data),
+departments AS (SELECT {_fold('department_name')} AS folded, arg_min(department_name, department_id) AS master_name FROM department_master GROUP BY 1),
+cleaned AS (SELECT seq, doc_num, doc_date, {', '.join(_CODES)}, COALESCE(master_name, folded) AS department_name, designer, delivery_period,
+    {', '.join(_QUANTITIES)}, total_value, repeat_order
+  FROM repaired LEFT JOIN departments USING (folded) WHERE doc_num IS NOT NULL AND doc_date IS NOT NULL),
+kept AS (SELECT MIN(seq) AS seq, * EXCLUDE (seq), COUNT(*) AS n_copies FROM cleaned GROUP BY ALL)"""
+
+CLEANED_PRODUCTION_RECORDS = f"WITH {CLEANED} SELECT * FROM kept"
+
+CLEANING_RECONCILIATION = f"""WITH {FACTS}, {CLEANED},
+rows AS (SELECT r.seq, f.seq IS NOT NULL AS in_load, c.seq IS NOT NULL AS in_clean, k.seq IS NOT NULL AS is_kept,
+    CAST(date_trunc('month', f.doc_date) AS DATE) AS m0, f.department_name AS d0, CAST(date_trunc('month', c.doc_date) AS DATE) AS m1, c.department_name AS d1,
+    COALESCE(r.produced_qty, 0) AS p, COALESCE(r.rejected_qty, 0) AS x, COALESCE(r.total_value, 0) AS v
+  FROM raw_manufacturing_data r LEFT JOIN facts f USING (seq) LEFT JOIN cleaned c USING (seq) LEFT JOIN kept k USING (seq)),
+entries AS (
+  SELECT m0 AS m, d0 AS d, 'loaded' AS step, 1 AS n, p, x, v FROM rows WHERE in_load
+  UNION ALL SELECT m0, d0, 'rejected', -1, p, x, v FROM rows WHERE in_load AND NOT in_clean
+  UNION ALL SELECT m1, d1, 'recovered', 1, p, x, v FROM rows WHERE in_clean AND NOT in_load
+  UNION ALL SELECT m0, d0, 'respelled', -1, p, x, v FROM rows WHERE in_load AND in_clean AND (m0 <> m1 OR d0 IS DISTINCT FROM d1)
+  UNION ALL SELECT m1, d1, 'respelled', 1, p, x, v FROM rows WHERE in_load AND in_clean AND (m0 <> m1 OR d0 IS DISTINCT FROM d1)
+  UNION ALL SELECT m1, d1, 'copies', -1, p, x, v FROM rows WHERE in_clean AND NOT is_kept
+  UNION ALL SELECT m1, d1, 'cleaned', 1, p, x, v FROM rows WHERE is_kept)
+SELECT m AS month_start, d AS department_name, step, CAST(SUM(n) AS BIGINT) AS n_records, CAST(SUM(n * p) AS BIGINT) AS produced_qty,
+  CAST(SUM(n * x) AS BIGINT) AS rejected_qty, CAST(SUM(n * v) AS DECIMAL(22,2)) AS revenue
+FROM entries GROUP BY m, d, step"""
+
+_NAMED = [("cust_code", "cust_name", "customer_master"), ("emp_code", "emp_name", "employee_master"),
+          ("item_code", "item_name", "item_master"), ("operation_code", "operation_name", "operation_master")]
+_FED = " UNION ALL ".join(f"SELECT seq, '{c}' AS column_name, {n} AS name, {c} AS code FROM raw_manufacturing_data" for c, n, _ in _NAMED)
+_KNOWN = " UNION ALL ".join(f"SELECT NULL, '{c}', {n}, {c} FROM {m}" for c, n, m in _NAMED)
+
+RECOVER_MISSING_CODES = f"""WITH fed AS ({_FED}),
+known AS (SELECT column_name, {_fold('name')} AS folded, COUNT(DISTINCT {_fold('code')}) AS n_codes, MIN({_fold('code')}) AS code
+  FROM (SELECT * FROM fed UNION ALL {_KNOWN}) GROUP BY ALL)
+SELECT f.seq, f.column_name, f.name, COALESCE(k.n_codes, 0) AS n_codes, CASE WHEN k.n_codes = 1 THEN k.code END AS code
+FROM (SELECT *, {_fold('name')} AS folded FROM fed WHERE {_fold('code')} IS NULL) f LEFT JOIN known k USING (column_name, folded)"""
+
+# Customers of one folded name or code reach each other in any number of steps; the
+# smallest code that reaches a code names its customer.
+CONSOLIDATED_CUSTOMERS = f"""WITH RECURSIVE {FACTS},
+spellings AS (SELECT DISTINCT cust_code, cust_name FROM raw_manufacturing_data WHERE cust_code <> '' UNION SELECT cust_code, cust_name FROM customer_master),
+tokens AS (SELECT cust_code, 'C' || COALESCE({_fold('cust_code')}, '') AS token FROM spellings
+  UNION SELECT cust_code, 'N' || COALESCE({_fold('cust_name')}, '') FROM spellings WHERE cust_name IS NOT NULL),
+links AS (SELECT DISTINCT a.cust_code AS a, b.cust_code AS b FROM tokens a JOIN tokens b USING (token)),
+reached AS (SELECT DISTINCT a AS old_code, a AS other FROM links UNION SELECT r.old_code, l.b FROM reached r JOIN links l ON l.a = r.other),
+codes AS (SELECT old_code, MIN(other) AS merged FROM reached GROUP BY old_code),
+sizes AS (SELECT merged, COUNT(*) AS n_codes FROM codes GROUP BY merged),
+fed AS (SELECT merged, arg_max({{'n': cust_name, 'b': buyer}}, seq) AS fed FROM raw_manufacturing_data JOIN codes ON cust_code = old_code
+  WHERE cust_name IS NOT NULL GROUP BY merged),
+stored AS (SELECT merged, arg_min({{'n': cust_name, 'b': buyer}}, cust_code) AS stored FROM customer_master JOIN codes ON cust_code = old_code GROUP BY merged),
+business AS (SELECT merged, COUNT(*) AS n, COUNT(DISTINCT item_code) AS items, SUM(produced_qty) AS p, SUM(rejected_qty) AS r, SUM(total_value) AS v,
+    MAX(doc_date) AS last_day FROM facts JOIN codes ON cust_code = old_code GROUP BY merged)
+SELECT merged AS cust_code, n_codes, COALESCE(fed, stored).n AS cust_name, COALESCE(fed, stored).b AS buyer, COALESCE(n, 0) AS n_records, COALESCE(items, 0) AS n_items,
+  CAST(COALESCE(p, 0) AS BIGINT) AS produced_qty, CAST(COALESCE(r, 0) AS BIGINT) AS rejected_qty, CAST(COALESCE(v, 0) AS DECIMAL(22,2)) AS revenue, last_day AS last_order_date
+FROM sizes LEFT JOIN fed USING (merged) LEFT JOIN stored USING (merged) LEFT JOIN business USING (merged)"""
+
+REFERENCE_SQL |= {
+    "cleaned_production_records": CLEANED_PRODUCTION_RECORDS,
+    "cleaning_reconciliation": CLEANING_RECONCILIATION,
+    "recover_missing_codes": RECOVER_MISSING_CODES,
+    "consolidated_customers": CONSOLIDATED_CUSTOMERS,
+}

@@ -2,12 +2,12 @@
 
 import pytest
 
-from shopfloor.plans import analyses, feed_checks, loading, reports, revisions
+from shopfloor.plans import analyses, cleaning, feed_checks, loading, reports, revisions
 from shopfloor.plans.reference_sql import REFERENCE_SQL
 from tests.compare import duck, same_rows
 from tests.conftest import data_dir
 
-JOB_MODULES = [reports, analyses, feed_checks, loading, revisions]
+JOB_MODULES = [reports, analyses, feed_checks, loading, revisions, cleaning]
 
 
 def job(name):
