@@ -8,12 +8,14 @@ data size; no group's rows are ever collected.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import quarter_index
 from shopfloor.operators.reports import quality_grade
+from shopfloor.session import stored
 
 # Quarter index origin: 2023 Q2 is x = 0.
 QUARTER_ORIGIN = 8094
@@ -106,8 +108,8 @@ def _logit(p: float) -> float:
 def score_risk(records: DataFrame, model: dict, features=RISK_FEATURES) -> DataFrame:
     """Add ``risk_score``, the model's probability of a critical grade.
 
-    Unknown values contribute nothing.  Each feature table has one row per
-    value, so the joins are lookups the optimizer may broadcast.
+    Unknown values and combinations contribute nothing.  Each feature table has
+    one row per value, so the joins are lookups the optimizer may broadcast.
     """
     out = records
     base = F.lit(float(_logit(model["_prior"])))
@@ -116,7 +118,82 @@ def score_risk(records: DataFrame, model: dict, features=RISK_FEATURES) -> DataF
         out = out.join(model[f], f, "left")
         total = total + F.coalesce(F.col(f"_w_{f}"), F.lit(0.0))
     out = out.withColumn("risk_score", 1 / (1 + F.exp(-total)))
-    return out.drop(*[f"_w_{f}" for f in features])
+    out = out.drop(*[f"_w_{f}" for f in features])
+    for pair, effects in model.get("_pairs", {}).items():
+        out = _with_effect(out, pair, effects)
+    return out
+
+
+def _score_logit() -> Column:
+    p = F.greatest(F.least("risk_score", F.lit(1 - 1e-12)), F.lit(1e-12))
+    return F.log(p / (1 - p))
+
+
+def _pair_effects(scored: DataFrame, pair: tuple[str, str], prior: float, prior_weight: float) -> DataFrame:
+    """Per combination of two codes, the log-odds by which its records exceed their ``risk_score``.
+
+    Found and expected critical records are both shrunk toward the overall rate, so a
+    rare combination has next to no effect.
+    """
+    k, n, expected = F.sum("critical"), F.count("*"), F.sum("risk_score")
+    odds = lambda found: F.log((found + prior_weight * prior) / (n - found + prior_weight * (1 - prior)))
+    known = scored.where(" and ".join(f"{c} is not null" for c in pair))
+    return known.groupBy(*pair).agg(n.alias("n_records"), k.alias("n_critical"), (odds(k) - odds(expected)).alias("effect"))
+
+
+def _with_effect(scored: DataFrame, pair: tuple[str, str], effects: DataFrame) -> DataFrame:
+    """``scored`` with the effects of one pair of codes added to ``risk_score``."""
+    joined = scored.join(effects.select(*pair, "effect"), list(pair), "left")
+    risk = 1 / (1 + F.exp(-(_score_logit() + F.coalesce("effect", F.lit(0.0)))))
+    return joined.withColumn("risk_score", F.when(F.col("effect").isNull(), F.col("risk_score")).otherwise(risk)).select(*scored.columns)
+
+
+def _log_loss(effect: Column | float = 0.0) -> Column:
+    """Mean log loss of ``risk_score`` with ``effect`` added to its log-odds."""
+    logit = _score_logit() + effect
+    return F.avg(F.log1p(F.exp(F.when(F.col("critical") == 1, -logit).otherwise(logit))))
+
+
+def choose_pairs(
+    train: DataFrame, held: DataFrame, features=RISK_FEATURES, prior_weight: float = 20.0, least_gain: float = 1e-4
+) -> list[tuple[str, str]]:
+    """The pairs of codes whose combinations predict critical grades beyond the single codes.
+
+    Takes, one after another, the pair that lowers the log loss of ``held`` most, and
+    stops when none lowers it by the part ``least_gain``.  ``train`` and ``held`` have no
+    records in common.
+    """
+    columns = [*features, "critical"]
+    model = fit_risk_model(train, features, prior_weight)
+    known = stored(score_risk(train.select(*columns), model, features), "risk-known")
+    held = stored(score_risk(held.select(*columns), model, features), "risk-held")
+    chosen, left = [], list(combinations(features, 2))
+    while left:
+        effects = [stored(_pair_effects(known, pair, model["_prior"], prior_weight), "risk-effects") for pair in left]
+        tried = held
+        for i, (pair, effect) in enumerate(zip(left, effects)):
+            tried = tried.join(effect.select(*pair, F.col("effect").alias(f"_e{i}")), list(pair), "left")
+        now, *losses = tried.agg(_log_loss(), *[_log_loss(F.coalesce(f"_e{i}", F.lit(0.0))) for i in range(len(left))]).first()
+        if now is None or min(losses) > now * (1 - least_gain):
+            break
+        best = losses.index(min(losses))
+        known = stored(_with_effect(known, left[best], effects[best]), "risk-known")
+        held = stored(_with_effect(held, left[best], effects[best]), "risk-held")
+        chosen.append(left.pop(best))
+    return chosen
+
+
+def fit_pair_risk_model(train: DataFrame, pairs: list[tuple[str, str]], features=RISK_FEATURES, prior_weight: float = 20.0) -> dict:
+    """The additive model with effects for the combinations of ``pairs``, each fitted to what the terms before it leave.
+
+    ``model["_pairs"]`` holds, per pair, a readable table: the two codes, ``n_records``,
+    ``n_critical`` and ``effect`` in log-odds.
+    """
+    model = fit_risk_model(train, features, prior_weight) | {"_pairs": {}}
+    for pair in pairs:
+        scored = score_risk(train.select(*features, "critical"), model, features)
+        model["_pairs"][pair] = stored(_pair_effects(scored, pair, model["_prior"], prior_weight), "risk-effects")
+    return model
 
 
 def auc(scored: DataFrame, label: str = "critical", score: str = "risk_score") -> float:

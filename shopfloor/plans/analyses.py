@@ -158,7 +158,9 @@ def machine_rejection_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the critical-grade risk model on the older facts and score the newest
-    quarter of document dates, which the fit has not seen."""
+    quarter of document dates, which the fit has not seen.
+
+    The quarter before it decides which combinations of codes the model uses."""
     _t, _feed, facts = _facts(spark, folder)
     graded = models.critical_flag(facts)
     last = graded.agg(F.max("doc_date").alias("d")).first()["d"]
@@ -168,7 +170,9 @@ def rejection_risk_model(spark: SparkSession, folder: str) -> DataFrame:
         cutoff = (dt.date(last.year, 3 * ((last.month - 1) // 3) + 1, 1))
     train = graded.where(F.col("doc_date") < F.lit(cutoff))
     test = graded.where(F.col("doc_date") >= F.lit(cutoff))
-    model = models.fit_risk_model(train)
+    recent = F.col("doc_date") >= F.add_months(F.lit(cutoff), -3)
+    pairs = models.choose_pairs(train.where(~recent), train.where(recent))
+    model = models.fit_pair_risk_model(train, pairs)
     return models.score_risk(test, model).select(
         "seq", "doc_date", *models.RISK_FEATURES, "critical", "risk_score"
     )
