@@ -21,7 +21,7 @@ from shopfloor.operators import reports as rep
 from shopfloor.operators.dimensions import add_departments, department_names, latest_by_code, merge_into_master
 from shopfloor.operators.facts import CODE_COLUMNS, fact_rows, keep_condition, load_production_records, quarantine_rows
 from shopfloor.operators.ids import add_row_id, assign_ids
-from shopfloor.plans.star import build_star, merged_dimensions
+from shopfloor.plans.star import build_star, merged_dimensions, stored_dimensions
 from shopfloor.schema import CODE_DIMENSIONS, CUSTOMERS, EMPLOYEES, ITEMS, MACHINES, OPERATIONS
 from shopfloor.session import sized, work_dir
 from shopfloor.sources import star_io
@@ -584,7 +584,7 @@ def read_extract(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 def export_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     feed = t.feed()
-    dims = merged_dimensions(feed, t.masters())
+    dims = stored_dimensions(feed, t.masters())
     dashboard = rep.manufacturing_dashboard(load_production_records(feed), dims)
     return export_extract(spark, dashboard, work_dir(spark, "dashboard-extract"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import reports as rep
-from shopfloor.plans.star import merged_dimensions, report_facts
+from shopfloor.plans.star import merged_dimensions, report_facts, stored_dimensions
 from shopfloor.operators.facts import load_production_records
 from shopfloor.sources.feed import Tables
 
@@ -30,12 +30,12 @@ def _dims(t: Tables, feed: DataFrame, *names: str) -> dict[str, DataFrame]:
 
 def manufacturing_dashboard_nullable(spark: SparkSession, folder: str) -> DataFrame:
     t, feed, facts = _inputs(spark, folder, ids=True)
-    return rep.manufacturing_dashboard_nullable(facts, _dims(t, feed))
+    return rep.manufacturing_dashboard_nullable(facts, stored_dimensions(feed, t.masters()))
 
 
 def manufacturing_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     t, feed, facts = _inputs(spark, folder, ids=True)
-    return rep.manufacturing_dashboard(facts, _dims(t, feed))
+    return rep.manufacturing_dashboard(facts, stored_dimensions(feed, t.masters()))
 
 
 def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfloor.operators.dimensions import add_departments, latest_by_code, merge_into_master
 from shopfloor.operators.facts import fact_rows, load_production_records
 from shopfloor.schema import CODE_DIMENSIONS
+from shopfloor.session import sized, stored
+
+#: Rows up to which a stored dimension is sent to all tasks, about 100 bytes each.
+SENT_ROWS = 2_000_000
 
 
 @dataclass
@@ -54,6 +59,19 @@ def merged_dimensions(feed: DataFrame, masters: dict[str, DataFrame]) -> dict[st
     }
 
 
+def stored_dimensions(feed: DataFrame, masters: dict[str, DataFrame], sent_rows: int = SENT_ROWS) -> dict[str, DataFrame]:
+    """The merged dimensions, stored, for views that show their names beside every fact.
+
+    A dimension of up to ``sent_rows`` rows is sent to all tasks, so that the much
+    wider facts are not shuffled to meet it; a larger one is joined by its code.
+    """
+    out = {}
+    for name, dim in merged_dimensions(feed, masters).items():
+        dim = stored(sized(dim), name)
+        out[name] = F.broadcast(dim) if dim.count() <= sent_rows else dim
+    return out
+
+
 def build_star(feed: DataFrame, masters: dict[str, DataFrame] | None = None, **fact_opts) -> Star:
     """The star of one feed: dimensions from the feed (merged into ``masters``
     when given) and facts numbered in seq order."""

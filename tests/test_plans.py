@@ -64,3 +64,14 @@ def test_risk_score_ranks_held_out_records(spark):
     auc = models.auc(models.score_risk(test, model))
     # Better than chance on records the fit never saw.
     assert auc > 0.52, auc
+
+
+def test_facts_are_not_shuffled_to_meet_small_dimensions(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (reports.manufacturing_dashboard, reports.manufacturing_dashboard_nullable):
+            text = plan(job(spark, data_dir("sf0.001")))
+            assert "SortMergeJoin" not in text, text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
