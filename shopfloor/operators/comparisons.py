@@ -16,6 +16,7 @@ from shopfloor.functions import ratios as r
 from shopfloor.functions.dates import quarter_start, utc_date
 from shopfloor.operators.analyses import wastage
 from shopfloor.operators.ordered import in_ranges
+from shopfloor.session import stored
 
 
 def machine_day_rates(feed: DataFrame, days: DataFrame) -> DataFrame:
@@ -125,6 +126,8 @@ def dashboard_cube(facts: DataFrame, items: DataFrame) -> DataFrame:
     Facts are read once and reduced per item, quarter, department and customer.  The
     settings are then formed with the customer as one more key, so that exact counts
     of distinct customers need no second pass and no customer's rows meet in one task.
+    Each choice of slicers is grouped by itself: a task then holds the groups of one
+    choice, not of all eight.
     """
     slicers = {"category": "all_categories", "quarter_start": "all_quarters", "department_name": "all_departments"}
     sums = ["manufactured_qty", "processed_qty", "rejected_qty", "wastage_qty"]
@@ -133,10 +136,14 @@ def dashboard_cube(facts: DataFrame, items: DataFrame) -> DataFrame:
         r.big_sum("rejected_qty").alias("rejected_qty"), F.sum(wastage()).alias("wastage_qty"), r.money_sum("total_value").alias("revenue"),
     )
     small = small.join(items.select("item_code", "item_name"), "item_code", "left").withColumn("category", item_category(F.col("item_name")))
-    sets = [[*chosen, "cust_code"] for size in range(4) for chosen in combinations(slicers, size)]
+    small = stored(small.select(*slicers, "cust_code", "n_records", *sums, "revenue"), "cube-cells")
     total = lambda: [F.sum(c).alias(c) for c in ("n_records", *sums, "revenue")]
-    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in slicers.items()]
-    each = small.groupingSets([[F.col(c) for c in s] for s in sets], *slicers, "cust_code").agg(*flags, *total())
+    each = None
+    for chosen in (set(c) for size in range(4) for c in combinations(slicers, size)):
+        named = small.groupBy(*[c for c in slicers if c in chosen], "cust_code").agg(*total())
+        left_out = {c: F.lit(None).cast(small.schema[c].dataType) for c in slicers if c not in chosen}
+        named = named.withColumns({**left_out, **{flag: F.lit(c not in chosen) for c, flag in slicers.items()}})
+        each = named if each is None else each.unionByName(named)
     keys = [k for c, flag in slicers.items() for k in (flag, c)]
     return each.groupBy(*keys).agg(F.count("cust_code").alias("n_customers"), *total()).select(
         *keys, "n_records", "n_customers", *sums, F.col("revenue").cast("decimal(22,2)").alias("revenue")

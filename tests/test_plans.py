@@ -75,3 +75,8 @@ def test_facts_are_not_shuffled_to_meet_small_dimensions(spark):
             assert "SortMergeJoin" not in text, text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_cube_groups_each_choice_of_slicers_by_itself(spark):
+    text = plan(analyses.dashboard_cube(spark, data_dir("sf0.001")))
+    assert "Expand" not in text, text
