@@ -21,16 +21,19 @@ def present(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def latest_by_code(feed: DataFrame, dim: Dimension) -> DataFrame:
-    """One row per non-empty code with the attributes of its largest-seq row."""
+def latest_by_code(feed: DataFrame, dim: Dimension, *by: str) -> DataFrame:
+    """One row per non-empty code with the attributes of its largest-seq row.
+
+    With columns ``by``, one row for each of their values and each code.
+    """
     attrs = F.struct(
         *[F.col(src).alias(dst) for src, dst in zip(dim.feed_columns, dim.columns)]
     )
     return (
         feed.where(present(dim.key))
-        .groupBy(dim.key)
+        .groupBy(*by, dim.key)
         .agg(F.max_by(attrs, F.col("seq")).alias("_w"))
-        .select(dim.key, *[F.col(f"_w.{c}").alias(c) for c in dim.columns])
+        .select(*by, dim.key, *[F.col(f"_w.{c}").alias(c) for c in dim.columns])
     )
 
 

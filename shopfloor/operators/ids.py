@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from shopfloor.operators.ordered import in_ranges
 
 
-def assign_ids(df: DataFrame, order_by: str, name: str = "id", start: int = 1) -> DataFrame:
+def assign_ids(df: DataFrame, order_by: str | list[str], name: str = "id", start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
-    ``order_by`` is a column of any ordered type, best unique and non-NULL.  Ties
+    ``order_by`` is a column of any ordered type, or several, best unique and non-NULL.  Ties
     get distinct ids in an unspecified order.
     """
-    rows = in_ranges(df, order_by)
+    rows = in_ranges(df, *([order_by] if isinstance(order_by, str) else order_by))
     # One row per range: small enough for one task and a broadcast.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -7,7 +7,6 @@ write under a new folder inside the shared checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from shopfloor.operators.facts import CODE_COLUMNS, fact_rows, keep_condition, l
 from shopfloor.operators.ids import add_row_id, assign_ids
 from shopfloor.plans.star import build_star, merged_dimensions, stored_dimensions
 from shopfloor.schema import CODE_DIMENSIONS, CUSTOMERS, EMPLOYEES, ITEMS, MACHINES, OPERATIONS
-from shopfloor.session import sized, work_dir
+from shopfloor.session import sized, stored, work_dir
 from shopfloor.sources import star_io
 from shopfloor.sources.feed import Tables
 
@@ -135,6 +134,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Month of arrival, which makes a row's batch.
+BATCH_MONTH = "batch_month"
+
 # One snapshot folder per batch holds all six dimension tables, partitioned by
 # table name, so a batch publishes its dimensions with a single write.
 SNAPSHOT_SCHEMA = T.StructType(
@@ -158,13 +160,13 @@ SNAPSHOT_COLUMNS = {
 }
 
 
-def _to_snapshot(table: str, df: DataFrame) -> DataFrame:
+def _to_snapshot(table: str, df: DataFrame, *by: str) -> DataFrame:
     mapping = SNAPSHOT_COLUMNS[table]
     cols = []
     for field in SNAPSHOT_SCHEMA.fields[:-1]:
         src = next((c for c, dst in mapping.items() if dst == field.name), None)
         cols.append((F.col(src) if src else F.lit(None)).cast(field.dataType).alias(field.name))
-    return df.select(*cols, F.lit(table).alias("table"))
+    return df.select(*by, *cols, F.lit(table).alias("table"))
 
 
 def _from_snapshot(snapshot: DataFrame, table: str) -> DataFrame:
@@ -190,12 +192,6 @@ def _read_log(spark: SparkSession, path: str) -> IncrementalState:
     return IncrementalState(path, {r["batch"]: r for r in rows})
 
 
-def _month_bounds(month):
-    start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
-    nxt = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
-    return start, nxt
-
-
 def _stacked_masters(masters: dict[str, DataFrame]) -> DataFrame:
     parts = [_to_snapshot(d.table, masters[d.master]) for d in CODE_DIMENSIONS]
     parts.append(
@@ -210,33 +206,17 @@ def _stacked_masters(masters: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def stacked_latest(feed: DataFrame) -> DataFrame:
-    """The five code dimensions of a feed in snapshot layout, from one pass.
+def stacked_latest(feed: DataFrame, *by: str) -> DataFrame:
+    """The five code dimensions of a feed in snapshot layout.
 
-    Each feed row contributes one entry per non-empty code; one grouped
-    ``max_by`` over (table, code) then keeps the latest-arriving entry, with
-    map-side combining, for all five dimensions at once.
+    With columns ``by``, one set of dimensions for each of their values.  Each
+    dimension is grouped by itself and reads its own columns only.
     """
-    entries = []
+    out = None
     for d in CODE_DIMENSIONS:
-        mapping = SNAPSHOT_COLUMNS[d.table]
-        src = dict(zip(d.columns, d.feed_columns))
-        fields = []
-        for f in SNAPSHOT_SCHEMA.fields[1:-1]:
-            dim_col = next((c for c, dst in mapping.items() if dst == f.name and c != d.key), None)
-            col = F.col(src[dim_col]) if dim_col else F.lit(None)
-            fields.append(col.cast(f.dataType).alias(f.name))
-        entries.append(
-            F.when(
-                F.col(d.key).isNotNull() & (F.col(d.key) != ""),
-                F.struct(F.lit(d.table).alias("table"), F.col(d.key).alias("code"), F.struct(*fields).alias("attrs")),
-            )
-        )
-    exploded = feed.select("seq", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    latest = exploded.groupBy(F.col("e.table").alias("table"), F.col("e.code").alias("code")).agg(
-        F.max_by("e.attrs", "seq").alias("a")
-    )
-    return latest.select("code", "a.*", "table")
+        part = _to_snapshot(d.table, latest_by_code(feed, d, *by), *by)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def merge_stacked(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -290,36 +270,53 @@ def load_star_incremental_to(
     point leaves the star as of the last committed batch, and a re-run resumes
     with the first uncommitted row.
 
-    Per batch the work is one snapshot write (one grouped pass over the batch
-    and one join with the previous snapshot), one count and one write of
-    facts, and the log row; the filters on ``arrived_at`` and ``seq`` are
-    pushed into the scan.
+    The feed is read for all batches together: its facts are numbered and stored
+    in order of arrival month and ``seq``, and the codes and department names of
+    each month are stored by month.  Per batch there remain one join of the month's
+    codes with the previous snapshot, one write of its facts, and the log row.
     """
     state = _read_log(spark, out)
     if state.last is not None:
         feed = feed.where(F.col("seq") > state.last["max_seq"])
-    months = [r[0] for r in feed.select(F.trunc(utc_date("arrived_at"), "month").alias("m")).distinct().orderBy("m").collect()]
-    for batch, month in enumerate(months, start=max(state.applied, default=0) + 1):
+    month = F.trunc(utc_date("arrived_at"), "month")
+    feed = feed.withColumn(BATCH_MONTH, month)
+    batches = feed.groupBy(BATCH_MONTH).agg(F.max("seq").alias("max_seq")).orderBy(BATCH_MONTH).collect()
+    if not batches:
+        return state
+    last_id = state.last["max_record_id"] if state.last is not None else 0
+    codes = _stored_by_month(stacked_latest(feed, BATCH_MONTH), "batch-codes")
+    names = stored(feed.select(BATCH_MONTH, "department_name").distinct(), "batch-departments")
+    rows = fact_rows(feed).withColumn(BATCH_MONTH, month).drop("arrived_at")
+    numbered = assign_ids(rows, [BATCH_MONTH, "seq"], "record_id", last_id + 1)
+    n_facts = {r[BATCH_MONTH]: r["count"] for r in numbered.groupBy(BATCH_MONTH).count().collect()}
+    for batch, arrived in enumerate(batches, start=max(state.applied, default=0) + 1):
         attempt = uuid.uuid4().hex[:12]
-        lo, hi = _month_bounds(month)
-        part = feed.where((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
+        in_batch = F.col(BATCH_MONTH).eqNullSafe(F.lit(arrived[BATCH_MONTH]).cast("date"))
         current = _current_snapshot(spark, state, masters)
-        snapshot_df = merge_stacked(current, stacked_latest(part)).unionByName(add_stacked_departments(current, part))
+        snapshot_df = merge_stacked(current, codes.where(in_batch)).unionByName(
+            add_stacked_departments(current, names.where(in_batch))
+        )
         snapshot = f"{out}/dimensions/batch={batch:05d}-{attempt}"
         snapshot_df.write.partitionBy("table").parquet(snapshot)
-        last_id = state.last["max_record_id"] if state.last is not None else 0
-        max_seq, n_facts = part.agg(F.max("seq"), F.count_if(keep_condition())).first()
         facts = (
-            assign_ids(fact_rows(part).drop("arrived_at"), "seq", "record_id", last_id + 1)
+            numbered.where(in_batch)
             .withColumn("created_at", F.current_timestamp())
             .withColumn("load_batch", F.lit(batch))
             .withColumn("load_attempt", F.lit(attempt))
         )
         star_io.write_facts(facts, f"{out}/production_records", mode="append", extra=["load_batch", "load_attempt"])
-        _commit_batch(spark, state, (batch, attempt, month, max_seq, last_id + n_facts, snapshot))
+        last_id += n_facts.get(arrived[BATCH_MONTH], 0)
+        _commit_batch(spark, state, (batch, attempt, arrived[BATCH_MONTH], arrived["max_seq"], last_id, snapshot))
     return state
 
 
+def _stored_by_month(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` in a folder per arrival month, so that a batch reads its own only."""
+    path = work_dir(rows.sparkSession, name)
+    sized(rows, BATCH_MONTH).write.partitionBy(BATCH_MONTH).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _commit_batch(spark: SparkSession, state: IncrementalState, row: tuple) -> None:
     spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{state.path}/_log")
     state.applied[row[0]] = dict(zip(LOG_SCHEMA.fieldNames(), row))
@@ -361,7 +358,8 @@ def incremental_report(feed: DataFrame, masters: dict[str, DataFrame], star: dic
         part = _to_snapshot(table, star[table])
         stored_rows = part if stored_rows is None else stored_rows.unionByName(part)
     rows = marked(_stacked_masters(masters), "before").unionByName(marked(stored_rows, "after"))
-    keys = rows.unionByName(marked(stacked_latest(feed).withColumn("department_id", F.lit(None)), "fed"))
+    fed = stacked_latest(feed).select("table", "code", F.lit(None).cast("string").alias("name"))
+    keys = rows.unionByName(marked(fed, "fed"))
     keys = keys.groupBy("table", "key").agg(*[F.sum(c).alias(c) for c in ("before", "fed", "after")])
     known = F.col("before") > 0
     tables = keys.groupBy(F.col("table").alias("table_name")).agg(

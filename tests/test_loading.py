@@ -75,6 +75,21 @@ def test_incremental_load_of_a_feed_cut_within_a_month(spark, small, new_rows_on
         assert r["rows_after"] == rows.count() == r["rows_before"] + r["rows_inserted"], r
 
 
+def test_incremental_load_reads_only_the_rows_of_each_month_per_batch(spark, small, monkeypatch):
+    feed, masters = small
+    feed = feed.where(F.col("arrived_at") < F.lit("2023-06-10").cast("timestamp"))
+    merge, read = loading.merge_stacked, []
+
+    def merged(current, batch):
+        read.append({r[0] for r in batch.select(F.input_file_name()).distinct().collect()})
+        return merge(current, batch)
+
+    monkeypatch.setattr(loading, "merge_stacked", merged)
+    loading.load_star_incremental_to(spark, feed, masters, work_dir(spark, "test-batches"))
+    assert len(read) == 3 and all(read)
+    assert len(set.union(*read)) == sum(map(len, read))  # no file serves two months
+
+
 def test_strict_load_writes_nothing_when_a_rule_fails(spark, small):
     feed, _ = small
     out = work_dir(spark, "test-strict")
