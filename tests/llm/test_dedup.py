@@ -4,13 +4,15 @@ All texts are made up for the tests.
 """
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from shopfloor.llm import simhash_dedup, substring_dedup, suffix_dedup
+from shopfloor.llm import simhash_dedup, substring_dedup, suffix_dedup, windows
 
 ODD = [(900, None), (901, ""), (902, " \t\n"), (903, "one"), (904, "é" * 700), (905, "ab " * 900), (906, "ab " * 900), (907, "a b \x1c c")]
 
@@ -126,3 +128,17 @@ def test_empty_tables(spark):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
     assert suffix_dedup.remove_repeated_strings(none).count() == 0
     assert simhash_dedup.near_duplicate_groups(none).count() == 0
+
+
+def test_memory_of_a_task_does_not_follow_its_batch():
+    # Made-up texts of 1 kB, 4 MB of them in one batch.
+    draw = random.Random(5)
+    texts = pa.array(["".join(draw.choices("abcdefgh ", k=1000)) for _ in range(4000)])
+    unit = windows.Bytes(400, 150)
+    tracemalloc.start()
+    for _, _, data, offsets in windows.text_blocks(pa.record_batch({"text": texts})):
+        grams, hashes, bounds = unit.hashes(data, offsets)
+        windows.runs(grams, hashes, bounds, unit.length)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 48 << 20
