@@ -5,7 +5,9 @@ order: by hash, but with the values that very many texts share after all others.
 The sketch of a set is its lowest values in that order.  With a similarity of at
 least s percent, two sets of n values share all but (100 - s) percent of them, so
 their sketches of ``n * (100 - s) // 100 + 1`` values have one in common.  Inverted
-lists of the retained values therefore find every pair.
+lists of the retained values therefore find every pair.  The first value that two
+sets share has all others behind it in both, so a pair is listed only where enough
+values are left behind the shared one.
 
 What two sketches share bounds the overlap of their sets, which drops most pairs,
 and sketches of twice the size drop more; the exact similarity of the full sets
@@ -132,14 +134,19 @@ def _verified(pairs: DataFrame, levels: list, percent: int) -> DataFrame:
 
 
 def _links(postings: DataFrame, levels: list, percent: int, most: int) -> DataFrame:
-    """Links between rows that join all similar sets into their groups."""
+    """Links between rows that join all similar sets into their groups.
+
+    ``postings`` has each value of a row's sketch with its place ``at`` in the order.
+    """
     lists = stored(postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1"), "lists")
     postings = stored(postings.join(lists, "value"), "shared-values")
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    side = lambda t, s, *more: t.select("value", F.col("row").alias(s), F.col("n").alias(f"n_{s}"), *more)
+    # Values from the shared one on; true at the first value that two similar sets share.
+    enough = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    side = lambda t, s, *more: t.select("value", F.col("row").alias(s), F.col("n").alias(f"n_{s}"), F.col("at").alias(f"at_{s}"), *more)
 
     few = postings.where(F.col("members") <= most)
-    pairs = side(few, "a").join(side(few, "b"), "value").where("a < b").where(sized).select("a", "b")
+    pairs = side(few, "a").join(side(few, "b"), "value").where("a < b").where(enough).select("a", "b")
     crowded = postings.where(F.col("members") > most)
     hubs = crowded.groupBy("value").agg(F.min(F.struct("row", "n")).alias("hub"))
     crowded = stored(crowded.drop("members").join(hubs, "value"), "crowded-lists")
@@ -155,7 +162,7 @@ def _links(postings: DataFrame, levels: list, percent: int, most: int) -> DataFr
     members = crowded.join(main.where("parts > 1"), "value")
     strays = side(members.where("part != main"), "a", F.col("part").alias("part_a"))
     others = side(members, "b", F.col("part").alias("part_b"), "main")
-    left = strays.join(others, "value").where("part_a != part_b and (part_b = main or a < b)").where(sized)
+    left = strays.join(others, "value").where("part_a != part_b and (part_b = main or a < b)").where(enough)
     left = stored(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "stray-pairs")
     return links.unionByName(_verified(left, levels, percent))
 
@@ -205,7 +212,7 @@ def near_duplicate_groups(
         return held
 
     levels = [lambda rows: kinds.select("row", "n", F.col("sketch").alias("set")), values(keys, "low"), values(_shingled(texts, shingle, "set", "array<long>", _lists), "set")]
-    links = _links(kinds.select(F.explode("sketch").alias("value"), "row", "n"), levels, percent, crowded)
+    links = _links(kinds.select(F.posexplode("sketch").alias("at", "value"), "row", "n"), levels, percent, crowded)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "row")
     named = kinds.select(*_DIGEST, "row", "least").join(parts, "row", "left").withColumn("part", F.coalesce("component", "row"))
     named = stored(named.drop("row", "component"), "set-groups")

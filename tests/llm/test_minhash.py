@@ -70,3 +70,10 @@ def test_chain_of_near_copies_in_a_crowded_list(spark):
 
 def test_no_documents(spark):
     assert minhash_dedup.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pairs_with_too_few_values_left_are_not_listed(spark):
+    # Two pairs of sets of 100 values: one shares its value at place 5, the other at place 12.
+    postings = [(1, 100, 5, 7), (2, 100, 5, 7), (3, 100, 12, 8), (4, 100, 12, 8)]
+    postings = spark.createDataFrame(postings, "row long, n long, at int, value long")
+    assert [tuple(r) for r in minhash_dedup._links(postings, [], percent=85, most=4).collect()] == [(1, 2)]
