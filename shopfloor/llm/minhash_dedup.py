@@ -1,7 +1,9 @@
 """MinHash near-duplicate groups over bottom-k sketches from one hash function.
 
 A text is the set of the hashes of its word shingles.  All sets are sorted in one
-order: by hash, but with the values that very many texts share after all others.
+order: by hash, but with the values that many texts share after all others, the
+most frequent last.  All values of all sets are counted for that: in a group of near
+copies most values are frequent, and the few others must come first.
 The sketch of a set is its lowest values in that order.  With a similarity of at
 least s percent, two sets of n values share all but (100 - s) percent of them, so
 their sketches of ``n * (100 - s) // 100 + 1`` values have one in common.  Inverted
@@ -10,11 +12,12 @@ sets share has all others behind it in both, so a pair is listed only where enou
 values are left behind the shared one.
 
 What two sketches share bounds the overlap of their sets, which drops most pairs,
-and sketches of twice the size drop more; the exact similarity of the full sets
+and halves of all their hashes drop more; the exact similarity of the full sets
 decides about the others.
 
 Pairs would grow with the square of a list.  In a crowded list each set first
-meets one hub.  Then only sets that are not yet linked to most of the list meet
+meets one hub: the set that has most in common with others, as the original of many
+edited copies does.  Then only sets that are not yet linked to most of the list meet
 the others, which leaves the groups as they are.
 """
 
@@ -32,7 +35,9 @@ from shopfloor.session import stored
 #: Sets in a list whose pairs are compared at once; sets of longer lists meet a hub first.
 LIST = 4
 #: How often a value occurs before it counts as frequent.
-OFTEN = 40
+OFTEN = 8
+#: Values that one group counts, about, as a power of two.
+COUNTED_BITS = 18
 #: Sets to compare up to which their digests, of 32 bytes each, are sent to all tasks.
 FEW_SETS = 500_000
 #: Values that come last in the order, at most: the most frequent ones.  They decide how long lists get, not what is found.
@@ -62,11 +67,10 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
-def _lowest(values: np.ndarray, n: np.ndarray, size: np.ndarray, late: np.ndarray | None = None) -> pa.ListArray:
-    """The first ``size`` values of each set of ``n``, those marked ``late`` after all others."""
+def _lowest(values: np.ndarray, n: np.ndarray, size: np.ndarray, late: np.ndarray) -> pa.ListArray:
+    """The first ``size`` values of each set of ``n``, in ascending order of ``late``, then by hash."""
     doc = np.repeat(np.arange(len(n)), n)
-    if late is not None:
-        values = values[np.lexsort((late, doc))]  # stable, so hashes stay in order
+    values = values[np.lexsort((late, doc))]  # stable, so hashes stay in order
     size = np.minimum(size, n)
     return _lists(values[np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n) < size[doc]], size)
 
@@ -99,27 +103,46 @@ def _bucket(values: np.ndarray) -> np.ndarray:
     return (values >> 32).astype(np.int32)
 
 
-def frequent_buckets(low: DataFrame, more_than: int = OFTEN, most: int = FREQUENT) -> np.ndarray:
-    """The buckets of values that occur over ``more_than`` times in ``low``, up to ``most`` of the most frequent, in ascending order."""
-    counts = low.select(F.explode("low").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("times"))
-    counts = stored(counts.where(F.col("times") > more_than), "frequent-values")
+def frequent_buckets(sets: DataFrame, more_than: int = OFTEN, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur over ``more_than`` times in all ``buckets`` of ``sets``, and the number of bits of each one's count.
+
+    Up to ``most`` of the most frequent, in ascending order.
+    """
+    # Equal buckets meet in one group; groups get more numerous with the input, not larger.
+    groups = ((sets.agg(F.sum("n")).first()[0] or 0) >> COUNTED_BITS).bit_length()
+
+    def deal(batches):
+        for batch in batches:
+            found = np.sort(batch.column("buckets").flatten().to_numpy())
+            part = (found.astype(np.int64) + (1 << 31)) >> (32 - groups)
+            begin = np.flatnonzero(np.diff(part, prepend=-1))
+            yield pa.RecordBatch.from_arrays([pa.array(part[begin].astype(np.int32)), _lists(found, np.diff(np.append(begin, len(found))))], ["part", "buckets"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        found, times = np.unique(rows.column("buckets").combine_chunks().flatten().to_numpy(), return_counts=True)
+        often = times > more_than
+        return pa.table({"bucket": found[often], "times": times[often]})
+
+    dealt = sets.select("buckets").mapInArrow(deal, "part int, buckets array<int>")
+    counts = stored(dealt.groupBy("part").applyInArrow(count, "bucket int, times long"), "frequent-values")
     # The least number of bits of a count that leaves few enough.
-    bits = F.length(F.bin("times"))
-    by_bits = {r.bits: r.n for r in counts.groupBy(bits.alias("bits")).agg(F.count("*").alias("n")).collect()}
+    counts = counts.select("bucket", F.length(F.bin("times")).alias("bits"))
+    by_bits = {r.bits: r.n for r in counts.groupBy("bits").agg(F.count("*").alias("n")).collect()}
     least, total = 65, 0
     for size in sorted(by_bits, reverse=True):
         total += by_bits[size]
         if total > most:
             break
         least = size
-    return np.sort(counts.where(bits >= least).select("bucket").toPandas().bucket.to_numpy(np.int32))
+    found = counts.where(F.col("bits") >= least).toPandas().sort_values("bucket")
+    return found.bucket.to_numpy(np.int32), found.bits.to_numpy(np.int8)
 
 
 def _verified(pairs: DataFrame, levels: list, percent: int) -> DataFrame:
     """The pairs of rows (``a``, ``b``) whose full sets are similar enough.
 
     ``levels`` are functions that give the sets of rows: first their sketches, then
-    more of their values, at last all.
+    halves of all their hashes, at last all.
     """
     for held in levels:
         sets = held(pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct())
@@ -147,8 +170,9 @@ def _links(postings: DataFrame, levels: list, percent: int, most: int) -> DataFr
 
     few = postings.where(F.col("members") <= most)
     pairs = side(few, "a").join(side(few, "b"), "value").where("a < b").where(enough).select("a", "b")
+    common = postings.groupBy("row").agg((F.sum("members") / F.first("n")).alias("common"))
     crowded = postings.where(F.col("members") > most)
-    hubs = crowded.groupBy("value").agg(F.min(F.struct("row", "n")).alias("hub"))
+    hubs = crowded.join(common, "row").groupBy("value").agg(F.max_by(F.struct("row", "n"), F.struct("common", "row")).alias("hub"))
     crowded = stored(crowded.drop("members").join(hubs, "value"), "crowded-lists")
     to_hub = crowded.select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
     to_hub = to_hub.where("a < b").where(sized).select("a", "b")
@@ -185,16 +209,15 @@ def near_duplicate_groups(
     does not change the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    twice = lambda values, n: _lowest(_bucket(values), n, 2 * _retained(n, percent))
-    keys = stored(_shingled(texts, shingle, "low", "array<int>", twice), "low-values")
-    # Twice a sketch is counted, since other values move up where frequent ones go last.
-    frequent = frequent_buckets(keys)
+    keys = stored(_shingled(texts, shingle, "buckets", "array<int>", lambda values, n: _lists(_bucket(values), n)), "buckets-of-sets")
+    frequent, bits = frequent_buckets(keys)
 
     def sketch(values: np.ndarray, n: np.ndarray) -> pa.Array:
-        late = np.zeros(len(values), bool)
+        late = np.zeros(len(values), np.int8)
         if len(frequent):
             own = _bucket(values)
-            late = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
+            at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+            late = np.where(frequent[at] == own, bits[at], 0)
         return _lowest(values, n, _retained(n, percent), late)
 
     # Equal sets are compared once.
@@ -211,12 +234,12 @@ def near_duplicate_groups(
 
         return held
 
-    levels = [lambda rows: kinds.select("row", "n", F.col("sketch").alias("set")), values(keys, "low"), values(_shingled(texts, shingle, "set", "array<long>", _lists), "set")]
+    levels = [lambda rows: kinds.select("row", "n", F.col("sketch").alias("set")), values(keys, "buckets"), values(_shingled(texts, shingle, "set", "array<long>", _lists), "set")]
     links = _links(kinds.select(F.posexplode("sketch").alias("at", "value"), "row", "n"), levels, percent, crowded)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "row")
     named = kinds.select(*_DIGEST, "row", "least").join(parts, "row", "left").withColumn("part", F.coalesce("component", "row"))
     named = stored(named.drop("row", "component"), "set-groups")
     least = named.groupBy("part").agg(F.min("least").alias("component_id"))
-    out = keys.drop("low").join(named.join(least, "part").select(*_DIGEST, "component_id"), _DIGEST, "left")
+    out = keys.drop("buckets").join(named.join(least, "part").select(*_DIGEST, "component_id"), _DIGEST, "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

@@ -77,3 +77,23 @@ def test_pairs_with_too_few_values_left_are_not_listed(spark):
     postings = [(1, 100, 5, 7), (2, 100, 5, 7), (3, 100, 12, 8), (4, 100, 12, 8)]
     postings = spark.createDataFrame(postings, "row long, n long, at int, value long")
     assert [tuple(r) for r in minhash_dedup._links(postings, [], percent=85, most=4).collect()] == [(1, 2)]
+
+
+def test_pairs_of_many_edited_copies_do_not_grow_with_their_square(spark, monkeypatch):
+    # A made-up text and 150 copies with 1 to 30 new words each; only those with few are similar, mostly to the first text alone.
+    draw = random.Random(4)
+    text = [f"w{i}" for i in range(200)]
+    rows = [(999, " ".join(text))]
+    for i in range(150):
+        new = set(draw.sample(range(200), 1 + i % 30))
+        rows.append((i, " ".join(f"v{i}-{j}" if j in new else w for j, w in enumerate(text))))
+    compared, verified = [], minhash_dedup._verified
+
+    def counted(pairs, levels, percent):
+        compared.append(pairs.count())
+        return verified(pairs, levels, percent)
+
+    monkeypatch.setattr(minhash_dedup, "_verified", counted)
+    got = minhash_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == brute_force(rows, 5, 85)
+    assert sum(compared) < 3 * len(rows)
